@@ -1,0 +1,67 @@
+"""Feature hashing index of a term, as the classifier's term-count stage computes it.
+
+The stage hashes the UTF-8 bytes of each term with the standard 32-bit
+MurmurHash3 (x86 variant, seed 42) and takes the result non-negatively
+modulo the feature width. Spark SQL's ``hash`` function mixes trailing
+bytes differently, so it cannot stand in; this module holds a small
+helper used inside an Arrow-batched pandas UDF.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HASH_SEED = 42
+NUM_FEATURES = 262_144
+
+_MASK = 0xFFFFFFFF
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = _rotl(k, 15)
+    return (k * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """Signed 32-bit MurmurHash3 (x86) of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        h ^= _mix_k(int.from_bytes(data[i : i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[full:]
+    if tail:
+        h ^= _mix_k(int.from_bytes(tail, "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_index(term: str, num_features: int = NUM_FEATURES) -> int:
+    """Feature index of ``term``: its hash, non-negatively modulo the width."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def feature_index(term: Column, num_features: int = NUM_FEATURES) -> Column:
+    """Column of feature indices for a column of terms (null stays null)."""
+
+    @F.pandas_udf("int")
+    def _index(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: None if t is None else term_index(t, num_features)).astype("Int32")
+
+    return _index(term)
