@@ -43,52 +43,45 @@ def tokenize(text: Column) -> Column:
 def _score_hits(scored: DataFrame, hits: str, out: str) -> DataFrame:
     """Add ``out``, the normalised score of each row's lexicon ``hits``.
 
-    Each step is its own projection so that shared values (the first
-    contrast position, each valence's booster and negation) are computed
-    once per row instead of being repeated inside one large expression.
+    The hits are sorted by position. Positions are unique, so a booster
+    directly before a valence word can only be the previous hit, and a
+    negator within three tokens only one of the three previous hits: each
+    valence looks at a fixed number of neighbours, and a text with many
+    hits is scored in linear time. Shared values get their own projection
+    so that they are computed once per row.
     """
-    h = F.col(hits)
-    step1 = scored.withColumn(
-        "_contrast", F.array_min(F.transform(F.filter(h, lambda x: x["kind"] == "contrast"), lambda x: x["pos"]))
-    ).withColumn(
-        "_valence",
-        F.transform(
-            F.filter(h, lambda x: x["kind"] == "valence"),
-            lambda v: F.struct(
-                v["pos"].alias("pos"),
-                v["weight"].alias("base"),
-                F.aggregate(
-                    F.filter(h, lambda b: (b["kind"] == "booster") & (b["pos"] == v["pos"] - 1)),
-                    F.lit(0.0),
-                    lambda acc, b: acc + b["weight"],
-                ).alias("boost"),
-                F.exists(
-                    h,
-                    lambda n: (n["kind"] == "negator")
-                    & (n["pos"] >= v["pos"] - NEGATION_REACH)
-                    & (n["pos"] < v["pos"]),
-                ).alias("negated"),
-            ),
-        ),
+    step1 = scored.withColumn("_sorted", F.array_sort(F.col(hits))).withColumn(
+        "_contrast",
+        F.array_min(F.transform(F.filter(F.col(hits), lambda x: x["kind"] == "contrast"), lambda x: x["pos"])),
     )
-
-    def value(v: Column) -> Column:
-        boosted = F.when(v["base"] < 0, v["base"] - v["boost"]).otherwise(v["base"] + v["boost"])
-        negated = F.when(v["negated"], F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+    sorted_hits = F.col("_sorted")
+
+    def value(h: Column, i: Column) -> Column:
+        prev = [F.get(sorted_hits, i - k) for k in range(1, NEGATION_REACH + 1)]
+        boost = F.when(
+            (prev[0]["kind"] == "booster") & (prev[0]["pos"] == h["pos"] - 1), prev[0]["weight"]
+        ).otherwise(F.lit(0.0))
+        boosted = F.when(h["weight"] < 0, h["weight"] - boost).otherwise(h["weight"] + boost)
+        negated = F.lit(False)
+        for p in prev:
+            negated = negated | F.coalesce(
+                (p["kind"] == "negator") & (p["pos"] >= h["pos"] - NEGATION_REACH), F.lit(False)
+            )
         fc = F.col("_contrast")
         contrast = (
             F.when(fc.isNull(), F.lit(1.0))
-            .when(v["pos"] < fc, F.lit(BEFORE_CONTRAST))
+            .when(h["pos"] < fc, F.lit(BEFORE_CONTRAST))
             .otherwise(F.lit(AFTER_CONTRAST))
         )
-        return boosted * negated * contrast
+        v = boosted * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)) * contrast
+        return F.when(h["kind"] == "valence", v)
 
     step2 = step1.withColumn(
-        "_sum", F.aggregate(F.transform(F.col("_valence"), value), F.lit(0.0), lambda acc, x: acc + x)
-    )
+        "_values", F.filter(F.transform(sorted_hits, value), lambda v: v.isNotNull())
+    ).withColumn("_sum", F.aggregate(F.col("_values"), F.lit(0.0), lambda acc, x: acc + x))
     s = F.col("_sum")
-    score = F.when(F.size("_valence") == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + NORMALISATION_ALPHA))
-    return step2.withColumn(out, score).drop("_contrast", "_valence", "_sum")
+    score = F.when(F.size("_values") == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + NORMALISATION_ALPHA))
+    return step2.withColumn(out, score).drop("_sorted", "_contrast", "_values", "_sum")
 
 
 def lexicon_scores(
