@@ -13,11 +13,13 @@ capitals or punctuation left, so the rules that apply are:
 * the sum ``s`` is normalised to ``s / sqrt(s^2 + 15)``; no valence word
   gives 0.0.
 
-Plan: tokens are exploded with their positions and joined to the
-lexicon, which is broadcast after a size check; the lexicon hits of each
-text are gathered in one grouped ``collect_list`` and scored with array
-functions. All tokens of one text sit in the same task, so map-side
-partial aggregation already collapses them to one row per text.
+Plan: a lexicon of at most ``MAP_LOOKUP_LIMIT`` entries (checked by
+counting) becomes one map literal, and each text's tokens are looked up
+in it row by row, so scoring adds no shuffle at all. A larger lexicon is
+joined instead: tokens are exploded with their positions, joined to the
+broadcast (size-checked) lexicon, and gathered back per text under a
+compact generated id. Either way each text's lexicon hits, in position
+order, are scored with array functions in one pass.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import clean_comment
-from newsflow.sources.sizing import broadcast_if_small
+from newsflow.sources.sizing import broadcast_if_small, spread
 
 NEGATION_FACTOR = -0.74
 NEGATION_REACH = 3
@@ -34,6 +36,9 @@ BEFORE_CONTRAST = 0.5
 AFTER_CONTRAST = 1.5
 NORMALISATION_ALPHA = 15.0
 
+# Largest lexicon (entries) looked up through a map literal inside the plan.
+MAP_LOOKUP_LIMIT = 5_000
+
 
 def tokenize(text: Column) -> Column:
     """Whitespace-separated tokens, empty tokens dropped."""
@@ -80,51 +85,98 @@ def _score_hits(scored: DataFrame, hits: str, out: str) -> DataFrame:
         "_values", F.filter(F.transform(sorted_hits, value), lambda v: v.isNotNull())
     ).withColumn("_sum", F.aggregate(F.col("_values"), F.lit(0.0), lambda acc, x: acc + x))
     s = F.col("_sum")
-    score = F.when(F.size("_values") == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + NORMALISATION_ALPHA))
+    empty = F.coalesce(F.size("_values"), F.lit(0)) == 0
+    score = F.when(empty, F.lit(0.0)).otherwise(s / F.sqrt(s * s + NORMALISATION_ALPHA))
     return step2.withColumn(out, score).drop("_sorted", "_contrast", "_values", "_sum")
 
 
-def lexicon_scores(
-    texts: DataFrame,
-    keys: list[str],
-    text_col: str,
-    lexicon: DataFrame,
-    carry: list[str] | None = None,
-    score_col: str = "score",
-) -> DataFrame:
-    """Score ``text_col`` for each distinct ``keys`` value.
+def lexicon_map(lexicon: DataFrame, limit: int = MAP_LOOKUP_LIMIT) -> Column | None:
+    """The lexicon as a ``token -> struct(kind, weight)`` map literal, or None
+    if it has more than ``limit`` entries. The first row of a repeated
+    token wins; null tokens are skipped."""
+    rows = lexicon.select("token", "kind", "weight").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    entries: dict[str, tuple[str, float]] = {}
+    for r in rows:
+        if r["token"] is not None and r["token"] not in entries:
+            entries[r["token"]] = (r["kind"], 0.0 if r["weight"] is None else float(r["weight"]))
+
+    def text(v: str | None) -> str:
+        if v is None:
+            return "CAST(NULL AS STRING)"
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    keys = ", ".join(text(t) for t in entries)
+    values = ", ".join(
+        f"named_struct('kind', {text(k)}, 'weight', CAST('{w!r}' AS DOUBLE))" for k, w in entries.values()
+    )
+    kind = "map<string,struct<kind:string,weight:double>>"
+    if not entries:
+        return F.expr(f"CAST(map() AS {kind})")
+    # One SQL expression keeps building the literal to a single call.
+    return F.expr(f"CAST(map_from_arrays(array({keys}), array({values})) AS {kind})")
+
+
+def _hits_by_lookup(tokens: Column, lex: Column) -> Column:
+    looked = F.transform(tokens, lambda w: F.try_element_at(lex, w))
+    tagged = F.transform(
+        looked,
+        lambda e, i: F.when(
+            e.isNotNull(), F.struct(i.alias("pos"), e["kind"].alias("kind"), e["weight"].alias("weight"))
+        ),
+    )
+    return F.filter(tagged, lambda x: x.isNotNull())
 
-    ``keys`` must identify the rows of ``texts``; ``carry`` columns (which
-    depend on the keys) are passed through. Null or empty text scores 0.0.
-    """
-    carry = carry or []
+
+def _hits_by_join(texts: DataFrame, keep: list[str], text_col: str, lexicon: DataFrame) -> DataFrame:
+    ids = texts.select(*keep, F.col(text_col).alias("_text")).withColumn("_id", F.monotonically_increasing_id())
     lex = lexicon.select(
         F.col("token").alias("_token"),
         F.col("kind").alias("_kind"),
         F.coalesce(F.col("weight"), F.lit(0.0)).cast("double").alias("_weight"),
     )
-    toks = texts.select(
-        *keys, *carry, F.posexplode_outer(tokenize(F.col(text_col))).alias("_pos", "_tok")
-    )
+    toks = ids.select("_id", *keep, F.posexplode_outer(tokenize(F.col("_text"))).alias("_pos", "_tok"))
     joined = toks.join(broadcast_if_small(lex), F.col("_tok") == F.col("_token"), "left")
     hit = F.when(
         F.col("_kind").isNotNull(),
         F.struct(F.col("_pos").alias("pos"), F.col("_kind").alias("kind"), F.col("_weight").alias("weight")),
     )
-    grouped = joined.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carry], F.collect_list(hit).alias("_hits")
-    )
-    return _score_hits(grouped, "_hits", score_col).select(*keys, *carry, score_col)
+    return joined.groupBy("_id").agg(*[F.first(c).alias(c) for c in keep], F.collect_list(hit).alias("_hits"))
+
+
+def lexicon_scores(
+    texts: DataFrame,
+    keys: list[str],
+    text_col: str,
+    lexicon: DataFrame,
+    carry: list[str] | None = None,
+    score_col: str = "score",
+    map_limit: int = MAP_LOOKUP_LIMIT,
+) -> DataFrame:
+    """Score ``text_col`` on every row of ``texts``.
+
+    Returns the ``keys`` and ``carry`` columns with the score, one row per
+    input row. Null or empty text scores 0.0. Lexicons above ``map_limit``
+    entries take the join path.
+    """
+    keep = list(dict.fromkeys([*keys, *(carry or [])]))
+    lex = lexicon_map(lexicon, map_limit)
+    if lex is not None:
+        with_hits = texts.select(*keep, _hits_by_lookup(tokenize(F.col(text_col)), lex).alias("_hits"))
+    else:
+        with_hits = _hits_by_join(texts, keep, text_col, lexicon)
+    return _score_hits(with_hits, "_hits", score_col).select(*keep, score_col)
 
 
 def distinct_comment_scores(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per distinct cleaned text of the non-null comment bodies.
 
-    Spam repeats collapse in the ``distinct`` before any token work, and
-    scoring reuses its partitioning, so the plan shuffles once.
+    Spam repeats collapse in the ``distinct`` before any token work; the
+    ``distinct`` is the plan's only shuffle.
     """
     texts = (
-        comments.where(F.col("comment_body").isNotNull())
+        spread(comments.where(F.col("comment_body").isNotNull()))
         .select(clean_comment("comment_body").alias("cleaned_comment"))
         .distinct()
     )
@@ -134,25 +186,21 @@ def distinct_comment_scores(comments: DataFrame, lexicon: DataFrame) -> DataFram
 def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every comment with a non-null body, its cleaned text and its score.
 
-    Rows have no key, so each gets a generated id that is stable for a
-    given input split; each comment crosses the shuffle once.
+    Scoring is row-local, so the job is a scan, a filter and a projection.
     """
-    rows = comments.where(F.col("comment_body").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_row"),
+    rows = spread(comments.where(F.col("comment_body").isNotNull())).select(
         "stock_symbol",
         "timestamp_utc",
         "comment_body",
         clean_comment("comment_body").alias("cleaned_comment"),
     )
-    scored = lexicon_scores(
+    return lexicon_scores(
         rows,
-        ["_row"],
+        ["stock_symbol", "timestamp_utc", "comment_body", "cleaned_comment"],
         "cleaned_comment",
         lexicon,
-        carry=["stock_symbol", "timestamp_utc", "comment_body", "cleaned_comment"],
         score_col="sentiment_score",
     )
-    return scored.drop("_row")
 
 
 def comment_sentiment_by_symbol(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -162,7 +210,7 @@ def comment_sentiment_by_symbol(comments: DataFrame, lexicon: DataFrame) -> Data
     spam is scored once per symbol and weighted by its count.
     """
     pairs = (
-        comments.where(F.col("comment_body").isNotNull() & F.col("stock_symbol").isNotNull())
+        spread(comments.where(F.col("comment_body").isNotNull() & F.col("stock_symbol").isNotNull()))
         .groupBy("stock_symbol", clean_comment("comment_body").alias("cleaned_comment"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )

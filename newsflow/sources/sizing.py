@@ -18,3 +18,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin before heavy per-row work when the input
+    arrives in fewer partitions than the cluster has cores.
+
+    A table landed as one file with one row group is read by one task;
+    a large table split into many files already has its parallelism and
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

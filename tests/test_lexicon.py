@@ -63,17 +63,19 @@ def brute_force(text, lexicon):
     return 0.0 if not any_valence else s / (s * s + 15) ** 0.5
 
 
-def test_documented_scores(spark, lex):
+@pytest.mark.parametrize("map_limit", [L.MAP_LOOKUP_LIMIT, 0], ids=["map-lookup", "join"])
+def test_documented_scores(spark, lex, map_limit):
     texts = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "id long, t string")
-    got = {r["id"]: r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex).collect()}
+    got = {r["id"]: r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex, map_limit=map_limit).collect()}
     for i, (t, expected) in enumerate(CASES):
         assert round(got[i], 4) == expected, t
         assert abs(got[i] - brute_force(t, LEXICON)) < 1e-12, t
 
 
-def test_null_text_scores_zero(spark, lex):
-    texts = spark.createDataFrame([(1, None)], "id long, t string")
-    assert L.lexicon_scores(texts, ["id"], "t", lex).first()["score"] == 0.0
+@pytest.mark.parametrize("map_limit", [L.MAP_LOOKUP_LIMIT, 0], ids=["map-lookup", "join"])
+def test_null_text_scores_zero(spark, lex, map_limit):
+    texts = spark.createDataFrame([(1, None), (2, "")], "id long, t string")
+    assert [r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex, map_limit=map_limit).collect()] == [0.0, 0.0]
 
 
 def test_score_comments_keeps_repeats_and_drops_null_bodies(spark, lex):
@@ -87,14 +89,16 @@ def test_score_comments_keeps_repeats_and_drops_null_bodies(spark, lex):
     assert [(r["stock_symbol"], r["comments"]) for r in by] == [("AAA", 2)]
 
 
-def test_random_texts_match_brute_force(spark, lex):
+@pytest.mark.parametrize("map_limit", [L.MAP_LOOKUP_LIMIT, 0], ids=["map-lookup", "join"])
+def test_random_texts_match_brute_force(spark, lex, map_limit):
     import random
 
     rng = random.Random(7)
     vocab = [t for t, _, _ in LEXICON] + ["x", "y", "z"]
     texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) for _ in range(300)]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
-    got = {r["id"]: r["score"] for r in L.lexicon_scores(df, ["id"], "t", lex).collect()}
+    got = {r["id"]: r["score"] for r in L.lexicon_scores(df, ["id"], "t", lex, map_limit=map_limit).collect()}
+    assert len(got) == len(texts)
     for i, t in enumerate(texts):
         assert abs(got[i] - brute_force(t, LEXICON)) < 1e-9, t
 
@@ -105,3 +109,15 @@ def test_plan_has_no_python_udf_and_one_exchange(spark, lex, sf001):
     plan = comments.lexicon_score(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+    per_row = comments.score_comments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in per_row
+
+
+def test_map_literal_escapes_tokens(spark):
+    lex = spark.createDataFrame(
+        [("it's", "valence", 2.0), ("back\\slash", "valence", -2.0), ("it's", "valence", 9.0)],
+        "token string, kind string, weight double",
+    )
+    texts = spark.createDataFrame([(1, "it's"), (2, "back\\slash"), (3, "its")], "id long, t string")
+    got = {r["id"]: round(r["score"], 4) for r in L.lexicon_scores(texts, ["id"], "t", lex).collect()}
+    assert got == {1: 0.4588, 2: -0.4588, 3: 0.0}
