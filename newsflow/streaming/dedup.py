@@ -37,35 +37,28 @@ _STATE_SCHEMA = T.StructType([T.StructField("emitted_us", T.LongType())])
 
 
 def _first_arrival(delay_us: int):
+    columns = [f.name for f in FIRST_ARRIVAL_SCHEMA.fields]
+
     def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        best = None
+        best_id = best_us = None
         for pdf in batches:
-            if pdf.empty:
+            ids = pdf["row_id"].to_numpy()
+            if ids.size == 0:
                 continue
-            row = pdf.loc[pdf["row_id"].idxmin()]
-            if best is None or row["row_id"] < best["row_id"]:
-                best = row
-        if best is None:
+            j = int(ids.argmin())
+            if best_id is None or ids[j] < best_id:
+                best_id = int(ids[j])
+                best_us = int(pdf["ingestion_us"].to_numpy()[j])
+        if best_id is None:
             return
-        held = state.get[0] if state.exists else None
-        arrived = int(best["ingestion_us"])
-        if held is not None and arrived <= held + delay_us:
+        if state.exists and best_us <= state.get[0] + delay_us:
             return
-        state.update((arrived,))
-        expiry_ms = (arrived + delay_us) // 1000
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            {
-                "row_id": [int(best["row_id"])],
-                "stock_symbol": [key[0]],
-                "url": [key[1]],
-                "headline": [key[2]],
-                "published_at": [key[3]],
-            }
-        )
+        state.update((best_us,))
+        state.setTimeoutTimestamp(max((best_us + delay_us) // 1000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame([[best_id, *key]], columns=columns)
 
     return emit
 
