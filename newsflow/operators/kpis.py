@@ -158,6 +158,26 @@ def top_sources(news: DataFrame, as_of: datetime, span: timedelta = WEEK, k: int
     )
 
 
+def source_sentiment_mix(news: DataFrame, as_of: datetime, span: timedelta = WEEK) -> DataFrame:
+    """Per news source: window rows and the share of each exact label.
+
+    Shares are over all the source's window rows (null or unknown labels
+    included), so outlets whose tone differs from the rest stand out.
+    """
+    win = trailing(news, as_of, span).where(F.col("source").isNotNull())
+    counts = win.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("stock_symbol").alias("symbols_approx"),
+        *[_label_count(lbl).alias(lbl) for lbl in LABELS],
+    )
+    return counts.select(
+        "source",
+        "rows",
+        "symbols_approx",
+        *[(F.col(lbl) / F.col("rows")).alias(f"{lbl}_share") for lbl in LABELS],
+    )
+
+
 def preview(df: DataFrame, n: int = 5, columns: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in no set order, for a quick look."""
     out = df.select(*columns) if columns else df

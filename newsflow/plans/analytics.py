@@ -133,3 +133,10 @@ def sentiment_shifts(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
 def alert_messages(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """One alert line per firing volume spike or sentiment shift."""
     return alerts.alert_messages(alerts.alert_board(news_at(spark, data_dir, as_of), as_of))
+
+
+def source_sentiment_mix(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Per news source: rows and sentiment shares over the last 7 days."""
+    return kpis.source_sentiment_mix(news_at(spark, data_dir, as_of), as_of).select(
+        "source", "rows", "positive_share", "neutral_share", "negative_share"
+    )

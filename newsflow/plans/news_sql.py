@@ -234,3 +234,11 @@ SELECT 'sentiment_shift' AS kind, stock_symbol,
   printf('Sentiment shift detected for %s: Positive ratio changed from %.2f to %.2f', stock_symbol, round(prev_ratio, 2), round(last_ratio, 2)) AS message
 FROM flags WHERE is_shift
 """
+
+SOURCE_SENTIMENT_MIX_SQL = NEWS_SQL + f"""
+SELECT source, CAST(count(*) AS BIGINT) AS rows,
+  count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share,
+  count(*) FILTER (WHERE sentiment = 'neutral') / count(*) AS neutral_share,
+  count(*) FILTER (WHERE sentiment = 'negative') / count(*) AS negative_share
+FROM news WHERE source IS NOT NULL AND event_time >= {_WEEK} GROUP BY source
+"""

@@ -41,6 +41,7 @@ CASES = [
     (analytics.positive_ratio, news_sql.POSITIVE_RATIO_SQL),
     (analytics.sentiment_shifts, news_sql.SENTIMENT_SHIFTS_SQL),
     (analytics.alert_messages, news_sql.ALERT_MESSAGES_SQL),
+    (analytics.source_sentiment_mix, news_sql.SOURCE_SENTIMENT_MIX_SQL),
     (history.dedup_news, history_sql.DEDUP_NEWS_SQL),
     (history.resend_inflation, history_sql.RESEND_INFLATION_SQL),
     (history.dedup_symbol_overview, history_sql.DEDUP_SYMBOL_OVERVIEW_SQL),
