@@ -15,15 +15,27 @@ from newsflow.operators import alerts, kpis, series
 from newsflow.operators.news import visible_at, with_times
 from newsflow.plans import REPORT_AS_OF
 from newsflow.session import use_utc
+from newsflow.sources import scored_store
 from newsflow.sources.tables import read_table
 
 
 def news_at(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    """The typed news rows stored at or before ``as_of``."""
+    """The typed news rows stored at or before ``as_of``, from the stored text table."""
     use_utc(spark)
     return visible_at(with_times(read_table(spark, data_dir, "scored_news")), as_of)
 
 
+def stored_news_at(spark: SparkSession, table: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The same rows from the typed, ``event_date``-partitioned scored table.
+
+    Its times are typed columns, so the ``as_of`` bound pushes into the
+    Parquet scan, and trailing windows prune whole ``event_date``
+    partitions. Every report operator accepts this frame unchanged.
+    """
+    use_utc(spark)
+    return visible_at(with_times(scored_store.read_scored_table(spark, table)), as_of)
+
+
 def symbol_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Per symbol: 24-hour headline count, sentiment mix and newest headline."""
     return kpis.symbol_overview(news_at(spark, data_dir, as_of), as_of)

@@ -16,6 +16,7 @@ from pyspark.storagelevel import StorageLevel
 
 from newsflow.operators import classifier as clf
 from newsflow.session import checkpoint_root, use_utc
+from newsflow.sources.sizing import spread
 from newsflow.sources.tables import read_table
 
 
@@ -97,7 +98,7 @@ def train_headline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every cleaned corpus row with the saved model."""
     model = saved_model(spark, data_dir)
-    scored = clf.predict(model, corpus(spark, data_dir).select("sentiment", "text"))
+    scored = clf.predict(model, spread(corpus(spark, data_dir).select("sentiment", "text")))
     return scored.select(
         "sentiment", "text", F.col("predicted").alias("prediction"), "p_positive", "p_neutral", "p_negative"
     )
@@ -118,9 +119,11 @@ def fit_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 def rescore_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: how often the current model disagrees with stored sentiment."""
     model = saved_model(spark, data_dir)
-    rows = read_table(spark, data_dir, "scored_news").where(
-        F.col("headline").isNotNull() & F.col("stock_symbol").isNotNull()
-    ).select("stock_symbol", "headline", "sentiment")
+    rows = spread(
+        read_table(spark, data_dir, "scored_news")
+        .where(F.col("headline").isNotNull() & F.col("stock_symbol").isNotNull())
+        .select("stock_symbol", "headline", "sentiment")
+    )
     scored = clf.predict(model, rows, text_col="headline")
     differs = F.coalesce(F.col("sentiment") != F.col("predicted"), F.lit(True))
     return (

@@ -46,7 +46,9 @@ def ingestion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_symbol_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The 24-hour per-symbol overview counting each article once."""
-    visible = visible_at(_news(spark, data_dir), as_of)
+    visible = visible_at(_news(spark, data_dir), as_of).select(
+        "row_id", *dedup.ARTICLE_KEY, "ingestion_ts", "sentiment", "event_time"
+    )
     once = dedup.first_copies(visible)
     return kpis.sentiment_shares(once, as_of)
 

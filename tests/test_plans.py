@@ -33,3 +33,16 @@ def test_typed_table_window_prunes_partitions(spark, sf001):
     n_all = scored_store.read_scored_table(spark, target).count()
     assert df.count() < n_all
     assert kpis.symbol_overview(typed, dt.datetime(2026, 3, 27, 18)).count() > 0
+
+
+def test_reports_on_typed_table_equal_text_table(spark, sf001):
+    from newsflow.plans.analytics import news_at, stored_news_at
+
+    target = run_dir(spark, "typed_reports")
+    scored_store.append_scored(scored_store.to_scored_rows(history.read_table(spark, sf001, "scored_news")), target)
+    as_of = dt.datetime(2026, 3, 27, 18)
+    typed = kpis.symbol_overview(stored_news_at(spark, target, as_of), as_of)
+    text = kpis.symbol_overview(news_at(spark, sf001, as_of), as_of)
+    assert typed.exceptAll(text).count() == 0 and text.exceptAll(typed).count() == 0
+    plan = plan_of(stored_news_at(spark, target, as_of))
+    assert "PushedFilters: [IsNotNull(ingestion_timestamp), LessThanOrEqual(ingestion_timestamp" in plan
