@@ -32,10 +32,19 @@ def name_corpus_columns(df: DataFrame) -> DataFrame:
     return df.toDF("sentiment", "text", *rest)
 
 
+def drop_incomplete(corpus: DataFrame) -> DataFrame:
+    """Drop rows with a null in any column; an empty text is not null."""
+    return corpus.na.drop(how="any")
+
+
+def keep_labels(corpus: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
+    """Keep rows whose label is exactly one of ``labels`` (no trimming or case folding)."""
+    return corpus.where(F.col("sentiment").isin(*labels))
+
+
 def clean_corpus(df: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
     """Complete rows whose label is exactly one of ``labels``; repeats stay."""
-    named = name_corpus_columns(df)
-    return named.na.drop(how="any").where(F.col("sentiment").isin(*labels))
+    return keep_labels(drop_incomplete(name_corpus_columns(df)), labels)
 
 
 def label_index(corpus: DataFrame) -> DataFrame:
@@ -104,6 +113,16 @@ def split_corpus(
     return train, test
 
 
+def keyed_split(corpus: DataFrame, key: F.Column | None = None, folds: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Deterministic train / held-out split that ignores partitioning.
+
+    Rows whose ``pmod(key, folds)`` is 0 are held out; the default key is
+    a hash of the text, so repeated texts always land on the same side.
+    """
+    k = F.pmod(key if key is not None else F.xxhash64("text"), F.lit(folds))
+    return corpus.where(k != 0), corpus.where(k == 0)
+
+
 def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER) -> Pipeline:
     """The six-stage classifier pipeline, unfitted."""
     return Pipeline(
@@ -125,6 +144,16 @@ def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_
     return pipeline(num_features, max_iter).fit(train)
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Persist the fitted pipeline, replacing any model saved at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline; load it once, before scoring starts."""
+    return PipelineModel.load(path)
+
+
 def model_labels(model: PipelineModel) -> list[str]:
     """The fitted label list; index i is class i."""
     return list(model.stages[0].labels)

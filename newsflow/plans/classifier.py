@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from newsflow.operators import classifier as clf
-from newsflow.session import checkpoint_root, use_utc
+from newsflow.session import checkpoint_root, path_exists, use_utc
 from newsflow.sources.sizing import spread
 from newsflow.sources.tables import read_table
 
@@ -36,18 +36,16 @@ def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, D
     rows = corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = clf.split_corpus(rows)
     model = clf.fit(train)
-    model.write().overwrite().save(model_path(spark, data_dir))
+    clf.save_model(model, model_path(spark, data_dir))
     return model, train, test
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Load the saved model, training and saving it first if there is none."""
     path = model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         train_and_save(spark, data_dir)
-        return PipelineModel.load(path)
+    return clf.load_model(path)
 
 
 def corpus_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,36 @@ from newsflow.session import run_dir, use_utc
 from newsflow.sources.tables import read_table
 
 
+NEWS_TOPIC = "stock_news"
+
+
 def publish_messages(news: DataFrame, folder: str) -> None:
     """Write one JSON message per row as UTF-8 text lines under ``folder``.
 
-    This is the offline form of the topic; with the Kafka connector on the
-    classpath the same ``value`` column goes to ``write.format("kafka")``.
+    This is the offline form of the news topic.
     """
     news.selectExpr("message AS value").write.mode("errorifexists").text(folder)
 
 
+def publish_to_kafka(news: DataFrame, bootstrap_servers: str, topic: str = NEWS_TOPIC) -> None:
+    """Send one unkeyed JSON message per row to ``topic``.
+
+    Needs the Kafka connector on the classpath. Every replica acknowledges
+    each write, failed sends are retried five times, and the producer waits
+    up to 100 ms to batch messages.
+    """
+    (
+        news.selectExpr("CAST(message AS BINARY) AS value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("kafka.acks", "all")
+        .option("kafka.retries", "5")
+        .option("kafka.linger.ms", "100")
+        .save()
+    )
+
+
 def collect_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate fetched articles, publish a message per kept row, and read
     the published messages back as the six fields and the message."""

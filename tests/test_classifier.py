@@ -113,3 +113,12 @@ def test_term_frequencies_sum_to_token_counts(spark, sf001):
     assert per_text.exceptAll(tokens).count() == 0
     sample = tf.limit(50).collect()
     assert all(r["feature_index"] == term_index(r["term"]) for r in sample)
+
+
+def test_keyed_split_is_stable_and_disjoint(spark, sf001):
+    rows = jobs.corpus_clean(spark, sf001)
+    train, test = clf.keyed_split(rows)
+    again_train, again_test = clf.keyed_split(rows.repartition(3))
+    assert train.count() + test.count() == rows.count()
+    assert test.exceptAll(again_test).count() == 0 and again_test.exceptAll(test).count() == 0
+    assert train.select("text").intersect(test.select("text")).count() == 0
