@@ -7,7 +7,7 @@ from newsflow.operators import classifier as clf
 from newsflow.plans import classifier as jobs
 
 
-def test_term_index_matches_hashing_stage():
+def test_term_index_matches_hashing_stage(spark):
     tf = HashingTF(numFeatures=262144)
     terms = ["profit", "rises", "falls", "gain", "", "café", "a", "ab", "abc", "abcd", "abcde", "münchen", "🚀"]
     assert [term_index(t) for t in terms] == [tf.indexOf(t) for t in terms]
