@@ -76,3 +76,51 @@ def test_dedup_state_across_batches(spark, tmp_path):
         q.awaitTermination()
     emitted = sorted(r["row_id"] for r in spark.read.parquet(f"{out}/t").collect())
     assert emitted[0] == 1 and 2 not in emitted and 3 not in emitted
+
+
+def _two_rounds(rows, split_col):
+    """Split ``rows`` on the median of a non-null ``split_col`` for landing in two rounds."""
+    cut = rows.approxQuantile(split_col, [0.5], 0.0)[0]
+    return rows.where(F.col(split_col) <= cut), rows.where(F.col(split_col) > cut)
+
+
+def test_running_totals_resume_with_new_data(spark, sf001, tmp_path):
+    from newsflow.streaming import counts
+    from newsflow.streaming.sinks import read_latest
+
+    table = read_table(spark, sf001, "scored_news")
+    land = str(tmp_path / "scored")
+    first, rest = _two_rounds(table, "row_id")
+    out = run_dir(spark, "totals_resume")
+    for part in (first, rest):
+        part.write.mode("append").parquet(land)
+        q = counts.start_update_query(
+            counts.symbol_counts(read_table_stream(spark, land, SCORED_TEXT_SCHEMA)), f"{out}/t", f"{out}/c"
+        )
+        q.awaitTermination()
+    got = read_latest(spark, f"{out}/t", ["stock_symbol", "sentiment"], counts.SYMBOL_COUNT_SCHEMA)
+    exact = table.groupBy("stock_symbol", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    assert got.exceptAll(exact).count() == 0 and exact.exceptAll(got).count() == 0
+
+
+def test_collection_resume_neither_loses_nor_repeats(spark, sf001, tmp_path):
+    from newsflow.sources.tables import ARTICLE_SCHEMA
+    from newsflow.streaming import collect
+
+    articles = read_table(spark, sf001, "articles")
+    land = str(tmp_path / "articles")
+    cut = articles.approxQuantile("datetime", [0.5], 0.0)[0]
+    first = articles.where(F.col("datetime") <= cut)
+    rest = articles.where(~(F.col("datetime") <= cut) | F.col("datetime").isNull())
+    out = run_dir(spark, "collect_resume")
+    watchlist = read_table(spark, sf001, "watchlist")
+    for part in (first, rest):
+        part.write.mode("append").parquet(land)
+        collect.start_collection(
+            read_table_stream(spark, land, ARTICLE_SCHEMA), watchlist, f"{out}/topic", f"{out}/c"
+        ).awaitTermination()
+    from newsflow.operators import ingest as ops
+
+    streamed = ops.from_messages(spark.read.text(f"{out}/topic"))
+    batch = ingest.collect_news(spark, sf001)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
