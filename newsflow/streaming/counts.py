@@ -68,3 +68,18 @@ def start_update_query(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_finalised_query(
+    counts: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append each window once the watermark has closed it, through an
+    exactly-once Parquet file sink: the table of finalised hours."""
+    writer = (
+        counts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path)

@@ -61,16 +61,25 @@ def stream_collect_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per symbol and sentiment, maintained incrementally."""
+    """Hourly counts per symbol and sentiment, maintained incrementally.
+
+    Two queries share the aggregation: an update-mode one keeps the live
+    counts of every hour (read back here), and an append-mode one writes
+    each hour to ``finalised`` once the 49-hour watermark has closed it.
+    """
     use_utc(spark)
     base = run_dir(spark, "stream_hourly_counts")
-    _run_twice(
-        lambda: counts.start_update_query(
-            counts.hourly_counts(read_table_stream(spark, table_path(data_dir, "scored_news"), SCORED_TEXT_SCHEMA)),
-            f"{base}/table",
-            f"{base}/checkpoint",
-        )
-    )
+    source = table_path(data_dir, "scored_news")
+
+    def start():
+        live = counts.hourly_counts(read_table_stream(spark, source, SCORED_TEXT_SCHEMA))
+        final = counts.hourly_counts(read_table_stream(spark, source, SCORED_TEXT_SCHEMA))
+        return [
+            counts.start_update_query(live, f"{base}/table", f"{base}/checkpoint/live"),
+            counts.start_finalised_query(final, f"{base}/finalised", f"{base}/checkpoint/finalised"),
+        ]
+
+    _run_twice(start)
     return read_latest(spark, f"{base}/table", ["stock_symbol", "hour", "sentiment"], counts.HOURLY_COUNT_SCHEMA)
 
 

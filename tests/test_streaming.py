@@ -124,3 +124,21 @@ def test_collection_resume_neither_loses_nor_repeats(spark, sf001, tmp_path):
     streamed = ops.from_messages(spark.read.text(f"{out}/topic"))
     batch = ingest.collect_news(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_finalised_hours_agree_with_live_counts(spark, sf001):
+    from newsflow.sources.tables import table_path
+    from newsflow.streaming import counts
+
+    out = run_dir(spark, "finalised_test")
+    stream = counts.hourly_counts(read_table_stream(spark, table_path(sf001, "scored_news"), SCORED_TEXT_SCHEMA))
+    q = counts.start_finalised_query(stream, f"{out}/final", f"{out}/c")
+    q.awaitTermination()
+    watermark = q.lastProgress["eventTime"].get("watermark")
+    final = spark.read.parquet(f"{out}/final")
+    live = jobs.stream_hourly_counts(spark, sf001)
+    assert final.count() > 0
+    assert final.exceptAll(live).count() == 0
+    latest_final = final.agg(F.max("hour")).first()[0]
+    wm = dt.datetime.strptime(watermark[:19], "%Y-%m-%dT%H:%M:%S")
+    assert latest_final + dt.timedelta(hours=1) <= wm
