@@ -56,6 +56,7 @@ def test_clean_comment_chain(spark):
 
 
 def test_message_round_trip_keeps_nulls(spark):
+    # A news item made up for the test.
     rows = [("AAPL", "Up 5%", None, "2024-01-01T10:00:00Z", None, "https://x.example/1")]
     df = spark.createDataFrame(rows, "stock_symbol string, headline string, source string, "
                                      "published_at string, summary string, url string")

@@ -10,7 +10,8 @@ from newsflow.operators.news import HOUR, visible_at, with_times
 AS_OF = dt.datetime(2024, 3, 10, 12, 30, 0)
 INGESTED = "2024-03-10 12:20:00.000000"
 
-# (row_id, symbol, sentiment, source, published_at); headline is h<row_id>.
+# Rows made up for the test: (row_id, symbol, sentiment, source, published_at);
+# the headline is h<row_id>.
 ROWS = [
     (1, "AAA", "neutral", "wire", "2024-03-10T08:10:00Z"),
     (2, "AAA", "positive", "wire", "2024-03-10T10:30:00Z"),
