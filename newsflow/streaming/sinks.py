@@ -47,3 +47,20 @@ def read_latest(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def jdbc_append_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each non-empty micro-batch to a
+    database table over JDBC.
+
+    Executors write their partitions directly; nothing passes through the
+    driver. A replayed micro-batch is appended again (at-least-once), so
+    prefer the file sinks where exactly-once matters.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch.write.jdbc(url, table, mode="append", properties=properties)
+
+    return write
