@@ -201,7 +201,7 @@ def confusion_counts(spark: SparkSession, predictions: DataFrame, labels: tuple[
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Non-zero coefficients and all intercepts of the fitted classifier.
 
-    The coefficient matrix is a model parameter held by the driver; its
+    The coefficient matrix is a model parameter held by the Spark driver; its
     size is fixed by the feature width and class count, not by the data.
     """
     lr = model.stages[-1]

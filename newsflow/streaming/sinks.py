@@ -54,7 +54,7 @@ def jdbc_append_writer(url: str, table: str, properties: dict[str, str]) -> Call
     database table over JDBC.
 
     Executors write their partitions directly; nothing passes through the
-    driver. A replayed micro-batch is appended again (at-least-once), so
+    Spark driver. A replayed micro-batch is appended again (at-least-once), so
     prefer the file sinks where exactly-once matters.
     """
 
