@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -84,8 +84,6 @@ def snapshot(news: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _cumulative(hourly: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("stock_symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return hourly.withColumn("cumulative", F.sum("n").over(w))
 
