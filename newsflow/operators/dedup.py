@@ -91,3 +91,35 @@ def ingestion_lag_quantiles(news: DataFrame, accuracy: int = 10_000) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("stock_symbol", "n", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"))
     )
+
+
+def arrival_quality(news: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per symbol: how publication and ingestion times relate.
+
+    ``unparsed`` rows have no usable publication time (they fall back to
+    ingestion time), ``late`` rows were stored more than ``late_after_hours``
+    after publication, and ``future`` rows claim a publication time after
+    their ingestion. These are the rows that move between windows when
+    event time is used.
+    """
+    pub = F.col("published_ts")
+    ing = F.col("ingestion_ts")
+    late = ing > pub + F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
+    return (
+        news.where(F.col("stock_symbol").isNotNull())
+        .groupBy("stock_symbol")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(pub.isNull()).alias("unparsed"),
+            F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
+            F.count_if(F.coalesce(pub > ing, F.lit(False))).alias("future"),
+        )
+        .select(
+            "stock_symbol",
+            "rows",
+            "unparsed",
+            "late",
+            "future",
+            ((F.col("unparsed") + F.col("late") + F.col("future")) / F.col("rows")).alias("shifted_share"),
+        )
+    )

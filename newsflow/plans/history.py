@@ -44,6 +44,11 @@ def ingestion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.ingestion_lag_quantiles(_news(spark, data_dir))
 
 
+def arrival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: rows with unusable, late (over 24 hours) or future publication times."""
+    return dedup.arrival_quality(_news(spark, data_dir))
+
+
 def dedup_symbol_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The 24-hour per-symbol overview counting each article once."""
     visible = visible_at(_news(spark, data_dir), as_of).select(

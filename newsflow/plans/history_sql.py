@@ -63,3 +63,15 @@ INGESTION_LAGS_SQL = "WITH " + TYPED_NEWS_SQL + """
 SELECT stock_symbol, epoch_us(ingestion_ts - published_ts) / 1e6 AS lag_s
 FROM typed WHERE stock_symbol IS NOT NULL AND published_ts IS NOT NULL
 """
+
+ARRIVAL_QUALITY_SQL = "WITH " + TYPED_NEWS_SQL + """,
+c AS (SELECT stock_symbol, count(*) AS rows,
+        count(*) FILTER (WHERE published_ts IS NULL) AS unparsed,
+        count(*) FILTER (WHERE ingestion_ts > published_ts + INTERVAL 24 HOUR) AS late,
+        count(*) FILTER (WHERE published_ts > ingestion_ts) AS future
+      FROM typed WHERE stock_symbol IS NOT NULL GROUP BY stock_symbol)
+SELECT stock_symbol, CAST(rows AS BIGINT) AS rows, CAST(unparsed AS BIGINT) AS unparsed,
+  CAST(late AS BIGINT) AS late, CAST(future AS BIGINT) AS future,
+  (unparsed + late + future) / rows AS shifted_share
+FROM c
+"""

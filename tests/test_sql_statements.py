@@ -45,6 +45,7 @@ CASES = [
     (history.dedup_news, history_sql.DEDUP_NEWS_SQL),
     (history.resend_inflation, history_sql.RESEND_INFLATION_SQL),
     (history.dedup_symbol_overview, history_sql.DEDUP_SYMBOL_OVERVIEW_SQL),
+    (history.arrival_quality, history_sql.ARRIVAL_QUALITY_SQL),
     (history.scored_table_write, history_sql.SCORED_TABLE_WRITE_SQL),
     (history.scored_table_merge, history_sql.SCORED_TABLE_MERGE_SQL),
     (ingest.article_rejects, ingest_sql.ARTICLE_REJECTS_SQL),
