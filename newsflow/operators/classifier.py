@@ -145,8 +145,8 @@ def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the fitted pipeline, replacing any model saved at ``path``."""
-    model.write().overwrite().save(path)
+    """Persist the fitted pipeline at ``path``, which must not exist yet."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -1,13 +1,16 @@
 """Classifier jobs: corpus preparation, training, evaluation and scoring.
 
-The fitted model is saved under the shared checkpoint folder, one model
-per corpus location; jobs that score load it and train it only when no
-model has been saved yet.
+The fitted model is saved under the shared checkpoint folder, in a new
+folder per training run for each corpus location; the newest complete one
+replaces earlier ones for every reader. Jobs that score load it and train
+only when no model has been saved yet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from newsflow.operators import classifier as clf
-from newsflow.session import checkpoint_root, path_exists, use_utc
+from newsflow.session import checkpoint_root, child_dirs, path_exists, use_utc
 from newsflow.sources.sizing import spread
 from newsflow.sources.tables import read_table
 
@@ -25,26 +28,37 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.clean_corpus(read_table(spark, data_dir, "labelled_headlines"))
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir``'s corpus is saved."""
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder holding the models trained on ``data_dir``'s corpus."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/newsflow/models/headline-{digest}"
 
 
+def model_path(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest completely saved model for ``data_dir``, or None."""
+    root = model_root(spark, data_dir)
+    for name in reversed(child_dirs(spark, root)):
+        if name.startswith("trained=") and path_exists(spark, f"{root}/{name}/metadata/_SUCCESS"):
+            return f"{root}/{name}"
+    return None
+
+
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit on the training split, save (overwriting) and return model and splits."""
+    """Fit on the training split, save it as the newest model, return model and splits."""
     rows = corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = clf.split_corpus(rows)
     model = clf.fit(train)
-    clf.save_model(model, model_path(spark, data_dir))
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    clf.save_model(model, f"{model_root(spark, data_dir)}/trained={stamp}-{uuid.uuid4().hex[:8]}")
     return model, train, test
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Load the saved model, training and saving it first if there is none."""
+    """Load the newest saved model, training and saving one first if there is none."""
     path = model_path(spark, data_dir)
-    if not path_exists(spark, f"{path}/metadata"):
+    if path is None:
         train_and_save(spark, data_dir)
+        path = model_path(spark, data_dir)
     return clf.load_model(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from newsflow.functions.times import event_time, parse_ingestion, parse_utc
 from newsflow.operators.dedup import ARTICLE_KEY, last_copies
+from newsflow.session import child_dirs, path_exists
 from newsflow.sources.tables import SCORED_TEXT_SCHEMA
 
 SCORED_TABLE_SCHEMA = T.StructType(
@@ -92,26 +93,20 @@ def _key_match(left: str, right: str, key: tuple[str, ...]) -> Column:
     return cond
 
 
-def _version_dirs(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
+def _versions(spark: SparkSession, table: str, complete_only: bool) -> list[int]:
     found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name.split("=", 1)[1]))
+    for name in child_dirs(spark, table):
+        if not name.startswith("version="):
+            continue
+        if complete_only and not path_exists(spark, f"{table}/{name}/_SUCCESS"):
+            continue
+        found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
 def read_merged(spark: SparkSession, table: str, schema: T.StructType = SCORED_TEXT_SCHEMA) -> DataFrame:
     """The latest complete version of a merged table (empty if none)."""
-    versions = _version_dirs(spark, table)
+    versions = _versions(spark, table, complete_only=True)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
@@ -129,8 +124,9 @@ def merge_by_article(
     Within the batch the copy with the greatest row_id wins; against the
     table, an incoming row replaces the held one only when its row_id is
     greater, so replaying a batch (or any older batch) changes nothing.
-    The result is written as a new version folder; readers take the
-    newest complete one, so a failed merge leaves the table as it was.
+    The result is written as a new version folder, never over an existing
+    one; readers take the newest complete one, so a failed merge leaves the
+    table as it was.
     """
     names = schema.fieldNames()
     incoming = last_copies(updates.select(*names), key).alias("i")
@@ -139,7 +135,7 @@ def merge_by_article(
     merged = current.join(incoming, _key_match("c", "i", key), "full_outer").select(
         *[F.when(take_new, F.col(f"i.{n}")).otherwise(F.col(f"c.{n}")).alias(n) for n in names]
     )
-    versions = _version_dirs(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{table}/version={nxt}")
+    taken = _versions(spark, table, complete_only=False)
+    nxt = (taken[-1] + 1) if taken else 1
+    merged.write.mode("errorifexists").parquet(f"{table}/version={nxt}")
     return read_merged(spark, table, schema)

@@ -1,14 +1,16 @@
 """Sinks for running aggregates: replay-safe per-batch writes, latest value per key.
 
 An update-mode aggregation emits, in each micro-batch, the new value of
-every key it changed. ``write_batch_updates`` stores each micro-batch
-under its own ``batch_id`` folder, replacing that folder if the batch is
-replayed after a failure, so a replay never doubles a row. Readers take,
-per key, the row of the highest batch id.
+every key it changed. ``batch_update_writer`` stores each micro-batch
+under its own ``batch_id`` folder, one attempt folder per write; a batch
+replayed after a failure writes the same rows again beside the first
+attempt, and nothing is deleted. Readers take, per key, the row of the
+highest batch id, so a replay never doubles a count.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ def batch_update_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -35,7 +38,9 @@ def read_latest(
     spark: SparkSession, path: str, keys: list[str], schema: T.StructType
 ) -> DataFrame:
     """Per key, the values written by the latest micro-batch (empty if none)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    full = T.StructType(
+        list(schema.fields) + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
     try:
         updates = spark.read.schema(full).parquet(path)
     except AnalysisException as err:

@@ -80,6 +80,7 @@ def test_training_beats_majority_and_reloads(spark, sf001, trained):
     assert trained["accuracy"] >= max(counts) / sum(counts)
     assert trained["label_order"][0] == "neutral"
     model = PipelineModel.load(jobs.model_path(spark, sf001))
+    assert jobs.model_path(spark, sf001).split("/")[-1].startswith("trained=")
     again = clf.predict(model, test).select("text", "predicted", "p_neutral")
     first = clf.predict(jobs.saved_model(spark, sf001), test).select("text", "predicted", "p_neutral")
     assert again.exceptAll(first).count() == 0
