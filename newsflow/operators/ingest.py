@@ -100,3 +100,31 @@ def decode_topic(topic: DataFrame) -> DataFrame:
         *[d[f].alias(f) for f in MESSAGE_FIELDS],
         F.coalesce(valid, F.lit(False)).alias("is_valid"),
     )
+
+
+def collection_coverage(checked: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watchlist symbol: fetched rows (by normalised symbol), published
+    rows, rows rejected for each content rule, and the last fetch time.
+
+    Articles are aggregated per normalised symbol first, so the join only
+    matches one small row per symbol against the watchlist.
+    """
+    reason = F.col("reason")
+    per_symbol = checked.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if(reason.isNull()).alias("published"),
+        F.count_if(F.coalesce(reason == "no_headline", F.lit(False))).alias("no_headline"),
+        F.count_if(F.coalesce(reason == "no_datetime", F.lit(False))).alias("no_datetime"),
+        F.count_if(F.coalesce(reason == "outside_lookback", F.lit(False))).alias("outside_lookback"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    tracked = watchlist.select("stock_symbol", "company_name", "active")
+    joined = tracked.join(per_symbol, tracked["stock_symbol"] == per_symbol["symbol"], "left")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "stock_symbol",
+        "company_name",
+        "active",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("fetched", "published", "no_headline", "no_datetime", "outside_lookback")],
+        "last_fetched_at",
+    )

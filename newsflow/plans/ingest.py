@@ -59,3 +59,11 @@ def article_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message decoded, marked valid when scoring accepts it."""
     return ingest.decode_topic(read_table(spark, data_dir, "news_messages"))
+
+
+def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watchlist symbol: fetched, published and rejected rows, last fetch."""
+    use_utc(spark)
+    watchlist = read_table(spark, data_dir, "watchlist")
+    checked = ingest.check_articles(read_table(spark, data_dir, "articles"), watchlist)
+    return ingest.collection_coverage(checked, watchlist)

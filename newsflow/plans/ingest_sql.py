@@ -29,6 +29,21 @@ ARTICLE_REJECTS_SQL = "WITH " + CHECKED_ARTICLES_SQL.strip()[len("WITH "):] + ""
 SELECT fetched_utc AS fetched_at, stock_symbol, article_id, reason FROM checked WHERE reason IS NOT NULL
 """
 
+COLLECTION_COVERAGE_SQL = "WITH " + CHECKED_ARTICLES_SQL.strip()[len("WITH "):] + """,
+per AS (SELECT symbol, count(*) AS fetched,
+          count(*) FILTER (WHERE reason IS NULL) AS published,
+          count(*) FILTER (WHERE reason = 'no_headline') AS no_headline,
+          count(*) FILTER (WHERE reason = 'no_datetime') AS no_datetime,
+          count(*) FILTER (WHERE reason = 'outside_lookback') AS outside_lookback,
+          max(fetched_utc) AS last_fetched_at
+        FROM checked GROUP BY symbol)
+SELECT w.stock_symbol, w.company_name, w.active,
+  CAST(coalesce(fetched, 0) AS BIGINT) AS fetched, CAST(coalesce(published, 0) AS BIGINT) AS published,
+  CAST(coalesce(no_headline, 0) AS BIGINT) AS no_headline, CAST(coalesce(no_datetime, 0) AS BIGINT) AS no_datetime,
+  CAST(coalesce(outside_lookback, 0) AS BIGINT) AS outside_lookback, last_fetched_at
+FROM watchlist w LEFT JOIN per ON w.stock_symbol = per.symbol
+"""
+
 DECODE_MESSAGES_SQL = """
 WITH t AS (SELECT kafka_partition, kafka_offset, decode(value) AS txt FROM news_messages),
 j AS (SELECT *, coalesce(json_valid(txt), false) AS ok FROM t),

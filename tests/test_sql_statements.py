@@ -50,6 +50,7 @@ CASES = [
     (history.scored_table_merge, history_sql.SCORED_TABLE_MERGE_SQL),
     (ingest.article_rejects, ingest_sql.ARTICLE_REJECTS_SQL),
     (ingest.decode_messages, ingest_sql.DECODE_MESSAGES_SQL),
+    (ingest.collection_coverage, ingest_sql.COLLECTION_COVERAGE_SQL),
     (comments.lexicon_score, comments_sql.LEXICON_SCORE_SQL),
     (comments.score_comments, comments_sql.SCORE_COMMENTS_SQL),
     (comments.comment_sentiment_by_symbol, comments_sql.COMMENT_SENTIMENT_BY_SYMBOL_SQL),
