@@ -108,4 +108,4 @@ def stream_dedup_news(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{base}/checkpoint",
         )
     )
-    return spark.read.schema(dedup.FIRST_ARRIVAL_SCHEMA).parquet(f"{base}/table")
+    return dedup.read_first_arrivals(spark, f"{base}/table")

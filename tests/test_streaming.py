@@ -74,7 +74,7 @@ def test_dedup_state_across_batches(spark, tmp_path):
             spark.createDataFrame(batch, SCORED_TEXT_SCHEMA).write.mode("append").parquet(land)
         q = dedup.start_dedup(read_table_stream(spark, land, SCORED_TEXT_SCHEMA), f"{out}/t", f"{out}/c")
         q.awaitTermination()
-    emitted = sorted(r["row_id"] for r in spark.read.parquet(f"{out}/t").collect())
+    emitted = sorted(r["row_id"] for r in dedup.read_first_arrivals(spark, f"{out}/t").collect())
     assert emitted[0] == 1 and 2 not in emitted and 3 not in emitted
 
 
