@@ -125,26 +125,40 @@ def sentiment_shifts(
     )
 
 
+def spike_message() -> Column:
+    """The volume-spike alert line of an ``alert_board`` row."""
+    return F.format_string(
+        "Volume spike detected for %s: %d headlines in last hour (avg: %s)",
+        F.col("stock_symbol"),
+        F.col("last_count"),
+        format_metric(F.col("avg_hourly"), 1),
+    )
+
+
+def shift_message() -> Column:
+    """The sentiment-shift alert line of an ``alert_board`` row."""
+    return F.format_string(
+        "Sentiment shift detected for %s: Positive ratio changed from %s to %s",
+        F.col("stock_symbol"),
+        format_metric(F.col("prev_ratio"), 2),
+        format_metric(F.col("last_ratio"), 2),
+    )
+
+
+def alert_lines() -> Column:
+    """The firing alert lines of an ``alert_board`` row, as an array."""
+    return F.filter(
+        F.array(F.when(F.col("is_spike"), spike_message()), F.when(F.col("is_shift"), shift_message())),
+        lambda m: m.isNotNull(),
+    )
+
+
 def alert_messages(board: DataFrame) -> DataFrame:
     """One human-readable line per firing alert of an ``alert_board``."""
     spikes = board.where("is_spike").select(
-        F.lit("volume_spike").alias("kind"),
-        "stock_symbol",
-        F.format_string(
-            "Volume spike detected for %s: %d headlines in last hour (avg: %s)",
-            F.col("stock_symbol"),
-            F.col("last_count"),
-            format_metric(F.col("avg_hourly"), 1),
-        ).alias("message"),
+        F.lit("volume_spike").alias("kind"), "stock_symbol", spike_message().alias("message")
     )
     shifts = board.where("is_shift").select(
-        F.lit("sentiment_shift").alias("kind"),
-        "stock_symbol",
-        F.format_string(
-            "Sentiment shift detected for %s: Positive ratio changed from %s to %s",
-            F.col("stock_symbol"),
-            format_metric(F.col("prev_ratio"), 2),
-            format_metric(F.col("last_ratio"), 2),
-        ).alias("message"),
+        F.lit("sentiment_shift").alias("kind"), "stock_symbol", shift_message().alias("message")
     )
     return spikes.unionByName(shifts)

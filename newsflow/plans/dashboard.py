@@ -31,7 +31,6 @@ def _nest(df: DataFrame, key: str, order: str, fields: list[str], name: str) ->
 
 def _page_sections(recent: DataFrame, as_of: datetime, series_span: timedelta) -> list[DataFrame]:
     board = alerts.alert_board(recent, as_of)
-    messages = alerts.alert_messages(board)
     return [
         kpis.symbol_overview(recent, as_of).withColumnRenamed("total", "headlines_24h"),
         _nest(series.daily_volume(recent, as_of), "stock_symbol", "day", ["day", "n"], "daily_volume"),
@@ -51,9 +50,16 @@ def _page_sections(recent: DataFrame, as_of: datetime, series_span: timedelta) -
         ),
         _nest(kpis.top_sources(recent, as_of), "stock_symbol", "rank", ["rank", "source", "n"], "top_sources"),
         board.select(
-            "stock_symbol", "last_hour", "last_count", "avg_hourly", "is_spike", "prev_ratio", "last_ratio", "is_shift"
+            "stock_symbol",
+            "last_hour",
+            "last_count",
+            "avg_hourly",
+            "is_spike",
+            "prev_ratio",
+            "last_ratio",
+            "is_shift",
+            alerts.alert_lines().alias("alerts"),
         ),
-        messages.groupBy("stock_symbol").agg(F.array_sort(F.collect_list("message")).alias("alerts")),
     ]
 
 
@@ -67,6 +73,7 @@ def snapshot(news: DataFrame, as_of: datetime) -> DataFrame:
     page = page.fillna(0, subset=["headlines_24h", "positive", "neutral", "negative", "last_count"]).fillna(
         False, subset=["is_spike", "is_shift"]
     ).fillna(0.0, subset=["avg_hourly", "last_ratio"])
+    page = page.withColumn("alerts", F.coalesce(F.col("alerts"), F.array().cast("array<string>")))
     win = trailing(recent, as_of, DAY)
     total = win.select(F.count(F.lit(1))).scalar()
     leader = (
@@ -118,8 +125,17 @@ def drilldown(news: DataFrame, as_of: datetime, symbol: str | Column | None = No
             ["rank", "event_time", "headline", "sentiment", "source", "url", "summary"],
             "latest_headlines",
         ),
-        board.select("stock_symbol", "last_hour", "last_count", "avg_hourly", "is_spike", "prev_ratio", "last_ratio", "is_shift"),
-        alerts.alert_messages(board).groupBy("stock_symbol").agg(F.array_sort(F.collect_list("message")).alias("alerts")),
+        board.select(
+            "stock_symbol",
+            "last_hour",
+            "last_count",
+            "avg_hourly",
+            "is_spike",
+            "prev_ratio",
+            "last_ratio",
+            "is_shift",
+            alerts.alert_lines().alias("alerts"),
+        ),
         _nest(kpis.top_sources(rows, as_of), "stock_symbol", "rank", ["rank", "source", "n"], "top_sources"),
     ]
     page = kpis.symbols(rows)

@@ -52,6 +52,14 @@ def test_series_and_lists_match_reports(page, news):
         assert got_heads == sorted(heads.get(sym, []))
 
 
+def test_alert_lines_match_messages(page, news):
+    msgs = {}
+    for r in alerts.alert_messages(alerts.alert_board(news, AS_OF)).collect():
+        msgs.setdefault(r["stock_symbol"], []).append(r["message"])
+    for sym, rec in page.items():
+        assert sorted(rec["alerts"]) == sorted(msgs.get(sym, []))
+
+
 def test_global_kpis(page, news):
     any_rec = next(iter(page.values()))
     assert any_rec["all_headlines_24h"] == kpis.headline_total(news, AS_OF).first()["n"]
