@@ -154,11 +154,17 @@ def alert_lines() -> Column:
 
 
 def alert_messages(board: DataFrame) -> DataFrame:
-    """One human-readable line per firing alert of an ``alert_board``."""
-    spikes = board.where("is_spike").select(
-        F.lit("volume_spike").alias("kind"), "stock_symbol", spike_message().alias("message")
+    """One human-readable line per firing alert of an ``alert_board``.
+
+    Both kinds come out of one pass over the board rows.
+    """
+    firing = F.filter(
+        F.array(
+            F.when(F.col("is_spike"), F.struct(F.lit("volume_spike").alias("kind"), spike_message().alias("message"))),
+            F.when(F.col("is_shift"), F.struct(F.lit("sentiment_shift").alias("kind"), shift_message().alias("message"))),
+        ),
+        lambda a: a.isNotNull(),
     )
-    shifts = board.where("is_shift").select(
-        F.lit("sentiment_shift").alias("kind"), "stock_symbol", shift_message().alias("message")
+    return board.select("stock_symbol", F.explode(firing).alias("_a")).select(
+        F.col("_a.kind").alias("kind"), "stock_symbol", F.col("_a.message").alias("message")
     )
-    return spikes.unionByName(shifts)
