@@ -48,14 +48,14 @@ def headline_total(news: DataFrame, as_of: datetime, span: timedelta = DAY) -> D
 
 
 def sentiment_distribution(news: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:
-    """Count and share of each non-null sentiment label in the window."""
+    """Count and share of each non-null sentiment label in the window.
+
+    The share's total is a sum over the grouped rows (one per label, a
+    handful), so the window is scanned once.
+    """
     win = trailing(news, as_of, span).where(F.col("sentiment").isNotNull())
-    total = win.select(F.count(F.lit(1))).scalar()
-    return (
-        win.groupBy("sentiment")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("sentiment", "n", (F.col("n") / total).alias("share"))
-    )
+    counts = win.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("sentiment", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
 def symbol_totals(news: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:
