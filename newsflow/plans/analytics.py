@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import alerts, kpis, series
-from newsflow.operators.news import visible_at, with_times
+from newsflow.operators.news import DAY, trailing, visible_at, with_times
 from newsflow.plans import REPORT_AS_OF
 from newsflow.session import use_utc
 from newsflow.sources import scored_store
@@ -73,8 +73,6 @@ def sentiment_distribution(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def trailing_window(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The rows of the trailing 24-hour window with their event time."""
-    from newsflow.operators.news import DAY, trailing
-
     return trailing(news_at(spark, data_dir, as_of), as_of, DAY).select(
         "row_id", "stock_symbol", "sentiment", "event_time"
     )
