@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.operators import alerts, kpis, series
 from newsflow.operators.news import DAY, trailing, visible_at, with_times
@@ -36,6 +37,20 @@ def stored_news_at(spark: SparkSession, table: str, as_of: datetime = REPORT_AS_
     return visible_at(with_times(scored_store.read_scored_table(spark, table)), as_of)
 
 
+def streamed_news_at(spark: SparkSession, table: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The news rows written by the scoring stream (``streaming.scoring``), stored by ``as_of``.
+
+    That table keys rows by topic partition and offset; ``row_id`` is
+    built from them (partition in the high bits, offset below), so it is
+    unique and breaks ties between rows of the same event time. Its
+    ``event_date`` partitions are pruned by trailing windows.
+    """
+    use_utc(spark)
+    rows = spark.read.parquet(table)
+    row_id = F.shiftleft(F.col("kafka_partition").cast("long"), 48) + F.col("kafka_offset")
+    return visible_at(with_times(rows.withColumn("row_id", row_id)), as_of)
+
+
 def symbol_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Per symbol: 24-hour headline count, sentiment mix and newest headline."""
     return kpis.symbol_overview(news_at(spark, data_dir, as_of), as_of)

@@ -142,3 +142,32 @@ def test_finalised_hours_agree_with_live_counts(spark, sf001):
     latest_final = final.agg(F.max("hour")).first()[0]
     wm = dt.datetime.strptime(watermark[:19], "%Y-%m-%dT%H:%M:%S")
     assert latest_final + dt.timedelta(hours=1) <= wm
+
+
+def test_reports_run_on_the_scoring_stream_output(spark, sf001):
+    from newsflow.operators import alerts as alert_ops
+    from newsflow.operators import kpis as kpi_ops
+    from newsflow.plans import analytics
+    from newsflow.plans.classifier import saved_model
+    from newsflow.sources.tables import table_path
+    from newsflow.streaming import scoring
+    from newsflow.streaming.sources import read_news_topic
+
+    base = run_dir(spark, "stream_reports")
+    queries = scoring.start_scoring(
+        read_news_topic(spark, table_path(sf001, "news_messages")),
+        saved_model(spark, sf001),
+        f"{base}/table",
+        f"{base}/rejects",
+        f"{base}/checkpoint",
+    )
+    scoring.await_all(queries)
+    as_of = dt.datetime(2030, 1, 1)
+    news = analytics.streamed_news_at(spark, f"{base}/table", as_of)
+    stored = news.count()
+    assert stored == decode_topic(read_table(spark, sf001, "news_messages")).where("is_valid").count()
+    assert news.select("row_id").distinct().count() == stored
+    week = dt.timedelta(days=365 * 10)
+    totals = kpi_ops.symbol_totals(news, as_of, week).agg(F.sum("n")).first()[0]
+    assert totals == news.where(F.col("stock_symbol").isNotNull()).count()
+    assert alert_ops.alert_board(news, as_of).count() == news.select("stock_symbol").dropna().distinct().count()
