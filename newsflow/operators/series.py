@@ -84,7 +84,9 @@ def hourly_volume(news: DataFrame, as_of: datetime, span: timedelta = WEEK) -> D
 def volume_matrix(daily: DataFrame) -> DataFrame:
     """Daily counts with one column per symbol, 0 where a symbol has none.
 
-    The column set is the distinct symbol list, a bounded dimension.
+    The column set is the distinct symbol list, a bounded dimension; Spark
+    allows up to ``spark.sql.pivotMaxValues`` (10,000 by default) columns.
+    For more symbols, use the long form from ``daily_volume``.
     """
     return daily.groupBy("day").pivot("stock_symbol").agg(F.sum("n")).na.fill(0).orderBy("day")
 
