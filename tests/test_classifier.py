@@ -123,3 +123,12 @@ def test_keyed_split_is_stable_and_disjoint(spark, sf001):
     assert train.count() + test.count() == rows.count()
     assert test.exceptAll(again_test).count() == 0 and again_test.exceptAll(test).count() == 0
     assert train.select("text").intersect(test.select("text")).count() == 0
+
+
+def test_reloaded_model_predicts_as_the_fitted_one(spark, sf001):
+    model, _, test = jobs.train_and_save(spark, sf001)
+    reloaded = PipelineModel.load(jobs.model_path(spark, sf001))
+    cols = ["text", "predicted", "p_positive", "p_neutral", "p_negative"]
+    fitted = clf.predict(model, test).select(cols)
+    loaded = clf.predict(reloaded, test).select(cols)
+    assert fitted.exceptAll(loaded).count() == 0 and loaded.exceptAll(fitted).count() == 0
