@@ -198,6 +198,38 @@ def confusion_counts(spark: SparkSession, predictions: DataFrame, labels: tuple[
     )
 
 
+def label_metrics(confusion: DataFrame) -> DataFrame:
+    """Per label, from (actual, predicted, n) counts: support, predicted
+    count, true positives, precision (null when never predicted), recall
+    (null without support) and F1."""
+    per_label = (
+        confusion.select(F.col("actual").alias("label"), F.col("n").alias("support_n"), F.lit(0).alias("pred_n"),
+                         F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0).alias("tp_n"))
+        .unionByName(
+            confusion.select(F.col("predicted").alias("label"), F.lit(0).alias("support_n"), F.col("n").alias("pred_n"),
+                             F.lit(0).alias("tp_n"))
+        )
+        .groupBy("label")
+        .agg(
+            F.sum("support_n").alias("support"),
+            F.sum("pred_n").alias("predicted"),
+            F.sum("tp_n").alias("true_positives"),
+        )
+    )
+    precision = F.try_divide(F.col("true_positives"), F.col("predicted")).cast("double")
+    recall = F.try_divide(F.col("true_positives"), F.col("support")).cast("double")
+    f1 = F.try_divide(2 * precision * recall, precision + recall)
+    return per_label.select(
+        "label",
+        F.col("support").cast("long").alias("support"),
+        F.col("predicted").cast("long").alias("predicted"),
+        F.col("true_positives").cast("long").alias("true_positives"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+        F.coalesce(f1, F.when(precision.isNotNull() & recall.isNotNull(), F.lit(0.0))).alias("f1"),
+    )
+
+
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Non-zero coefficients and all intercepts of the fitted classifier.
 

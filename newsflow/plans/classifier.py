@@ -123,6 +123,11 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.confusion_counts(spark, clf.predict(model, test))
 
 
+def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and F1 per label of the saved classifier."""
+    return clf.label_metrics(confusion_counts(spark, data_dir))
+
+
 def fit_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted classifier's non-zero coefficients and its intercepts."""
     return clf.coefficients(spark, saved_model(spark, data_dir))

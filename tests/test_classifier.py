@@ -132,3 +132,22 @@ def test_reloaded_model_predicts_as_the_fitted_one(spark, sf001):
     fitted = clf.predict(model, test).select(cols)
     loaded = clf.predict(reloaded, test).select(cols)
     assert fitted.exceptAll(loaded).count() == 0 and loaded.exceptAll(fitted).count() == 0
+
+
+def test_label_metrics_match_spark_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    model = jobs.saved_model(spark, sf001)
+    _, test = clf.split_corpus(jobs.corpus(spark, sf001))
+    labels = clf.model_labels(model)
+    scored = clf.predict(model, test).select(
+        F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("sentiment")).cast("double").alias("label"),
+        F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("predicted")).cast("double").alias("prediction"),
+    )
+    got = {r["label"]: r for r in jobs.classifier_metrics(spark, sf001).collect()}
+    for i, name in enumerate(labels, start=1):
+        for metric, column in (("precisionByLabel", "precision"), ("recallByLabel", "recall"), ("fMeasureByLabel", "f1")):
+            ev = MulticlassClassificationEvaluator(metricName=metric, metricLabel=float(i))
+            assert abs(ev.evaluate(scored) - got[name][column]) < 1e-9, (name, metric)
+    assert sum(r["support"] for r in got.values()) == test.count()
