@@ -121,3 +121,27 @@ def test_map_literal_escapes_tokens(spark):
     texts = spark.createDataFrame([(1, "it's"), (2, "back\\slash"), (3, "its")], "id long, t string")
     got = {r["id"]: round(r["score"], 4) for r in L.lexicon_scores(texts, ["id"], "t", lex).collect()}
     assert got == {1: 0.4588, 2: -0.4588, 3: 0.0}
+
+
+def test_comments_csv_with_quotes_and_newlines(spark, lex, tmp_path):
+    from newsflow.sources.tables import read_comments_csv
+
+    # A comments file made up for the test: a doubled quote, a newline and a comma
+    # inside quoted fields, an empty body (read as null) and a plain row.
+    path = tmp_path / "comments.csv"
+    path.write_text(
+        "stock_symbol,timestamp_utc,comment_body\n"
+        'AAA,1700000000.5,"He said ""great profit"", then\nleft"\n'
+        "BBB,1700000001.0,\n"
+        "CCC,,no profit\n",
+        encoding="utf-8",
+    )
+    rows = read_comments_csv(spark, str(path)).collect()
+    assert len(rows) == 3
+    assert rows[0]["comment_body"] == 'He said "great profit", then\nleft'
+    assert rows[0]["timestamp_utc"] == 1700000000.5
+    assert rows[1]["comment_body"] is None and rows[2]["timestamp_utc"] is None
+    scored = {r["stock_symbol"]: r for r in L.score_comments(read_comments_csv(spark, str(path)), lex).collect()}
+    assert set(scored) == {"AAA", "CCC"}
+    assert scored["AAA"]["cleaned_comment"] == "he said great profit then\nleft"
+    assert round(scored["CCC"]["sentiment_score"], 4) == -0.3570
