@@ -37,3 +37,28 @@ def test_merges_add_versions(spark):
     again = scored_store.merge_by_article(spark, table, a)
     assert sorted(r["row_id"] for r in again.collect()) == [2, 3]
     assert child_dirs(spark, table) == ["version=1", "version=2", "version=3"]
+
+
+def test_typed_table_create_append_and_read_errors(spark, sf001, tmp_path):
+    import pytest
+
+    from newsflow.sources.tables import read_table
+
+    target = run_dir(spark, "typed_table_test")
+    empty = scored_store.read_scored_table(spark, target)
+    assert empty.count() == 0 and empty.schema == scored_store.SCORED_TABLE_SCHEMA
+    scored_store.ensure_scored_table(spark, target)
+    assert child_dirs(spark, target) == []
+    rows = scored_store.to_scored_rows(read_table(spark, sf001, "scored_news"))
+    n = rows.count()
+    scored_store.append_scored(rows, target)
+    scored_store.ensure_scored_table(spark, target)
+    scored_store.append_scored(rows, target)
+    assert scored_store.read_scored_table(spark, target).count() == 2 * n
+    assert all(d.startswith("event_date=") for d in child_dirs(spark, target))
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    # A file that is not Parquet, made up for the test.
+    (broken / "part-0.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        scored_store.read_scored_table(spark, str(broken)).collect()
