@@ -171,3 +171,31 @@ def test_reports_run_on_the_scoring_stream_output(spark, sf001):
     totals = kpi_ops.symbol_totals(news, as_of, week).agg(F.sum("n")).first()[0]
     assert totals == news.where(F.col("stock_symbol").isNotNull()).count()
     assert alert_ops.alert_board(news, as_of).count() == news.select("stock_symbol").dropna().distinct().count()
+
+
+def test_scoring_rejects_every_bad_message_once(spark, sf001):
+    from newsflow.plans.classifier import saved_model
+    from newsflow.sources.tables import table_path
+    from newsflow.streaming import scoring
+    from newsflow.streaming.sources import read_news_topic
+
+    base = run_dir(spark, "rejects_test")
+    scoring.await_all(
+        scoring.start_scoring(
+            read_news_topic(spark, table_path(sf001, "news_messages")),
+            saved_model(spark, sf001),
+            f"{base}/table",
+            f"{base}/rejects",
+            f"{base}/checkpoint",
+        )
+    )
+    rejects = spark.read.parquet(f"{base}/rejects")
+    assert rejects.columns == ["kafka_partition", "kafka_offset", "value", "reason"]
+    decoded = decode_topic(read_table(spark, sf001, "news_messages"))
+    invalid = decoded.where(~F.col("is_valid")).select("kafka_partition", "kafka_offset")
+    got = rejects.select("kafka_partition", "kafka_offset")
+    assert got.exceptAll(invalid).count() == 0 and invalid.exceptAll(got).count() == 0
+    scored = spark.read.parquet(f"{base}/table").count()
+    assert scored + rejects.count() == decoded.count()
+    raw = read_table(spark, sf001, "news_messages").select("kafka_partition", "kafka_offset", "value")
+    assert rejects.select("kafka_partition", "kafka_offset", "value").exceptAll(raw).count() == 0
