@@ -19,10 +19,16 @@ checked AS (
   FROM a LEFT JOIN w ON a.symbol = w.stock_symbol)
 """
 
-COLLECT_NEWS_SQL = "WITH " + CHECKED_ARTICLES_SQL.strip()[len("WITH "):] + """
-SELECT symbol AS stock_symbol, headline, source,
-  strftime(make_timestamp(datetime * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS published_at, summary, url
-FROM checked WHERE reason IS NULL
+# Kept rows as the six fields plus the message, written here in the same
+# key order and without spaces, as the collection job writes it.
+COLLECT_NEWS_SQL = "WITH " + CHECKED_ARTICLES_SQL.strip()[len("WITH "):] + """,
+kept AS (
+  SELECT symbol AS stock_symbol, headline, source,
+    strftime(make_timestamp(datetime * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS published_at, summary, url
+  FROM checked WHERE reason IS NULL)
+SELECT *, CAST(json_object('stock_symbol', stock_symbol, 'headline', headline, 'source', source,
+  'published_at', published_at, 'summary', summary, 'url', url) AS VARCHAR) AS message
+FROM kept
 """
 
 ARTICLE_REJECTS_SQL = "WITH " + CHECKED_ARTICLES_SQL.strip()[len("WITH "):] + """

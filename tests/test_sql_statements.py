@@ -79,6 +79,7 @@ def test_collect_news_fields_and_message(spark, request, which):
         msg = json.loads(r[6])
         assert sorted(msg) == sorted(df.columns[:6])
         assert tuple(msg[c] for c in df.columns[:6]) == r[:6]
-    same_rows(df.select(*df.columns[:6]), duck_for(data_dir), ingest_sql.COLLECT_NEWS_SQL)
+    same_rows(df, duck_for(data_dir), ingest_sql.COLLECT_NEWS_SQL)
+    same_rows(stream_jobs.stream_collect_news(spark, data_dir), duck_for(data_dir), ingest_sql.COLLECT_NEWS_SQL)
     rejects = ingest.article_rejects(spark, data_dir).count()
     assert len(rows) + rejects == duck_for(data_dir).execute("SELECT count(*) FROM articles").fetchall()[0][0]
