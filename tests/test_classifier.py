@@ -151,3 +151,12 @@ def test_label_metrics_match_spark_evaluator(spark, sf001):
             ev = MulticlassClassificationEvaluator(metricName=metric, metricLabel=float(i))
             assert abs(ev.evaluate(scored) - got[name][column]) < 1e-9, (name, metric)
     assert sum(r["support"] for r in got.values()) == test.count()
+
+
+def test_stated_stop_words_are_the_removers(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from newsflow.plans.classifier_sql import ENGLISH_STOP_WORDS
+
+    assert ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+    assert len(ENGLISH_STOP_WORDS) == 181 and {"no", "not", "up", "down"} <= set(ENGLISH_STOP_WORDS)

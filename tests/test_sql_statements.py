@@ -57,6 +57,8 @@ CASES = [
     (comments.news_comment_sentiment, comments_sql.NEWS_COMMENT_SENTIMENT_SQL),
     (classifier.corpus_clean, classifier_sql.CORPUS_CLEAN_SQL),
     (classifier.label_index, classifier_sql.LABEL_INDEX_SQL),
+    (classifier.headline_tokens, classifier_sql.HEADLINE_TOKENS_SQL),
+    (classifier.idf_weights, classifier_sql.IDF_WEIGHTS_SQL),
     (stream_jobs.stream_symbol_counts, stream_counts.SYMBOL_COUNTS_SQL),
 ]
 
