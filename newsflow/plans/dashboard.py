@@ -1,9 +1,12 @@
 """The news page as two jobs: the whole refresh, and one symbol's drill-down.
 
 ``dashboard_snapshot`` returns one record per symbol holding every KPI,
-series, top list and alert of the page, plus the global KPIs. The 7-day
-window (a small slice of the history) is persisted once and every section
-is computed from it; only the symbol list scans the whole history.
+series, top list and alert of the page, plus the global KPIs. A slim
+projection of the 7-day window (a small slice of the history, without the
+long summary and link texts) is persisted once and the counting sections
+are computed from it; the newest-headlines list, which needs the full
+rows, reads the pruned window directly and keeps 20 rows per symbol per
+task before its shuffle. Only the symbol list scans the whole history.
 Sections are aggregated to one row per symbol before they are joined, so
 the joins only ever match small per-symbol rows.
 """
@@ -29,7 +32,12 @@ def _nest(df: DataFrame, key: str, order: str, fields: list[str], name: str) ->
     )
 
 
-def _page_sections(recent: DataFrame, as_of: datetime, series_span: timedelta) -> list[DataFrame]:
+SLIM_COLUMNS = ("row_id", "stock_symbol", "headline", "sentiment", "source", "event_time")
+
+
+def _page_sections(
+    recent: DataFrame, window: DataFrame, as_of: datetime, series_span: timedelta
+) -> list[DataFrame]:
     board = alerts.alert_board(recent, as_of)
     return [
         kpis.symbol_overview(recent, as_of).withColumnRenamed("total", "headlines_24h"),
@@ -42,7 +50,7 @@ def _page_sections(recent: DataFrame, as_of: datetime, series_span: timedelta) -
             "hourly_sentiment",
         ),
         _nest(
-            kpis.latest_headlines(recent, as_of),
+            kpis.latest_headlines(window, as_of),
             "stock_symbol",
             "rank",
             ["rank", "event_time", "headline", "sentiment", "source", "url", "summary"],
@@ -65,9 +73,10 @@ def _page_sections(recent: DataFrame, as_of: datetime, series_span: timedelta) -
 
 def snapshot(news: DataFrame, as_of: datetime) -> DataFrame:
     """Every section of the news page at ``as_of``, one record per symbol."""
-    recent = trailing(news, as_of, WEEK).persist(StorageLevel.MEMORY_AND_DISK)
+    window = trailing(news, as_of, WEEK)
+    recent = window.select(*SLIM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     page = kpis.symbols(news)
-    for section in _page_sections(recent, as_of, DAY):
+    for section in _page_sections(recent, window, as_of, DAY):
         page = page.join(section, "stock_symbol", "left")
     zero = F.lit(0).cast("long")
     page = page.fillna(0, subset=["headlines_24h", "positive", "neutral", "negative", "last_count"]).fillna(
