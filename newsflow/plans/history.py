@@ -23,7 +23,10 @@ def _news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per article: its first stored copy and the number of copies."""
-    first = dedup.first_copies(_news(spark, data_dir), copies="copies")
+    rows = _news(spark, data_dir).select(
+        "row_id", *dedup.ARTICLE_KEY, "ingestion_ts", "sentiment", "ingestion_timestamp"
+    )
+    first = dedup.first_copies(rows, copies="copies")
     return first.select(
         "row_id", "stock_symbol", "url", "headline", "published_at", "sentiment", "ingestion_timestamp", "copies"
     )
