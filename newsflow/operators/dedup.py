@@ -20,7 +20,9 @@ def first_copies(news: DataFrame, key: tuple[str, ...] = ARTICLE_KEY, copies: st
     ties to the smaller row_id), with all of its columns.
 
     ``copies`` names an optional column counting the article's rows.
-    Needs ``ingestion_ts`` (see ``operators.news.with_times``).
+    Needs ``ingestion_ts`` (see ``operators.news.with_times``). Every
+    column of ``news`` travels through the shuffle, so select the ones the
+    result needs first.
     """
     rest = [c for c in news.columns if c not in key and c not in ("ingestion_ts", "row_id")]
     aggs = [F.min(F.struct("ingestion_ts", "row_id", *rest)).alias("_first")]

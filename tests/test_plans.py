@@ -46,3 +46,26 @@ def test_reports_on_typed_table_equal_text_table(spark, sf001):
     assert typed.exceptAll(text).count() == 0 and text.exceptAll(typed).count() == 0
     plan = plan_of(stored_news_at(spark, target, as_of))
     assert "PushedFilters: [IsNotNull(ingestion_timestamp), LessThanOrEqual(ingestion_timestamp" in plan
+
+
+def scanned_columns(df, table="scored_news"):
+    plan = plan_of(df)
+    cols = set()
+    for line in plan.splitlines():
+        if "FileScan parquet" in line and table in line:
+            inside = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+            cols |= {c.split("#")[0] for c in inside.split(",")}
+    return cols
+
+
+def test_long_texts_are_read_only_where_needed(spark, sf001):
+    for job in (
+        analytics.symbol_overview,
+        analytics.alert_board,
+        analytics.hourly_volume,
+        history.dedup_news,
+        history.dedup_symbol_overview,
+        history.resend_inflation,
+    ):
+        assert "summary" not in scanned_columns(job(spark, sf001)), job.__name__
+    assert "summary" in scanned_columns(analytics.latest_headlines(spark, sf001))
