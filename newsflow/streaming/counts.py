@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.operators.news import with_times
-from newsflow.streaming.sinks import batch_update_writer
+from newsflow.streaming.sinks import batch_update_writer, with_trigger
 
 LATENESS = "49 hours"
 
@@ -57,7 +57,7 @@ def symbol_counts(scored: DataFrame) -> DataFrame:
 
 
 def start_update_query(
-    counts: DataFrame, path: str, checkpoint: str, available_now: bool = True
+    counts: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Emit changed counts each micro-batch into a replay-safe keyed table."""
     writer = (
@@ -65,13 +65,11 @@ def start_update_query(
         .foreachBatch(batch_update_writer(path))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def start_finalised_query(
-    counts: DataFrame, path: str, checkpoint: str, available_now: bool = True
+    counts: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Append each window once the watermark has closed it, through an
     exactly-once Parquet file sink: the table of finalised hours."""
@@ -80,6 +78,4 @@ def start_finalised_query(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(path)
+    return with_trigger(writer, available_now, processing_time).start(path)

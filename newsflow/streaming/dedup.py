@@ -30,6 +30,7 @@ from pyspark.errors import AnalysisException
 
 from newsflow.functions.times import parse_ingestion
 from newsflow.operators.dedup import ARTICLE_KEY
+from newsflow.streaming.sinks import with_trigger
 
 DELAY_HOURS = 49
 
@@ -90,7 +91,12 @@ def _writer(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_dedup(
-    scored: DataFrame, table: str, checkpoint: str, delay_hours: int = DELAY_HOURS, available_now: bool = True
+    scored: DataFrame,
+    table: str,
+    checkpoint: str,
+    delay_hours: int = DELAY_HOURS,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch's first arrivals under ``table``.
 
@@ -100,9 +106,7 @@ def start_dedup(
     writer = tagged_arrivals(scored, delay_hours).writeStream.foreachBatch(_writer(table)).option(
         "checkpointLocation", checkpoint
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def read_first_arrivals(spark: SparkSession, table: str) -> DataFrame:

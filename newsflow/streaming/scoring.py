@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsflow.functions.messages import MESSAGE_FIELDS, decode_message, is_json_object
 from newsflow.functions.times import event_time, parse_utc
 from newsflow.operators import classifier as clf
+from newsflow.streaming.sinks import with_trigger
 
 SCORED_COLUMNS = (
     "kafka_partition",
@@ -95,9 +96,7 @@ def start_scoring(
     """
 
     def trigger(writer):
-        if processing_time:
-            return writer.trigger(processingTime=processing_time)
-        return writer.trigger(availableNow=True) if available_now else writer
+        return with_trigger(writer, available_now, processing_time)
 
     scored = trigger(
         score_messages(messages, model)

@@ -14,11 +14,22 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
+def with_trigger(writer: DataStreamWriter, available_now: bool = True, processing_time: str | None = None):
+    """Set the trigger: a fixed processing-time interval for a live service,
+    else one bounded run over the available input (or Spark's default)."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer
+
+
 def batch_update_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``.
 
