@@ -199,3 +199,25 @@ def test_scoring_rejects_every_bad_message_once(spark, sf001):
     assert scored + rejects.count() == decoded.count()
     raw = read_table(spark, sf001, "news_messages").select("kafka_partition", "kafka_offset", "value")
     assert rejects.select("kafka_partition", "kafka_offset", "value").exceptAll(raw).count() == 0
+
+
+def test_collection_as_a_live_service(spark, sf001):
+    from newsflow.operators import ingest as ops
+    from newsflow.sources.tables import ARTICLE_SCHEMA, table_path
+    from newsflow.streaming import collect
+
+    out = run_dir(spark, "collect_live")
+    q = collect.start_collection(
+        read_table_stream(spark, table_path(sf001, "articles"), ARTICLE_SCHEMA),
+        read_table(spark, sf001, "watchlist"),
+        f"{out}/topic",
+        f"{out}/c",
+        processing_time="1 second",
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    streamed = ops.from_messages(spark.read.text(f"{out}/topic"))
+    batch = ingest.collect_news(spark, sf001)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
