@@ -26,3 +26,28 @@ def test_lag_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, r["p50_lag_s"]), (0.95, r["p95_lag_s"])):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_fingerprint_tells_null_from_text(spark):
+    import datetime as dt
+
+    from newsflow.operators import dedup
+
+    # Articles made up for the test: the same strings in different fields, and nulls.
+    rows = [
+        ("AAA", None, "a", "p"),
+        ("AAA", "a", None, "p"),
+        ("AAA", "a", None, "p"),
+        ("AAA", None, None, None),
+        ("AAA", "", "", ""),
+    ]
+    df = spark.createDataFrame(rows, "stock_symbol string, url string, headline string, published_at string")
+    df = df.withColumn("event_time", _march_first_ts())
+    got = dedup.approx_distinct_articles(df).collect()
+    assert [(r["stock_symbol"], r["day"], r["articles_approx"]) for r in got] == [("AAA", dt.date(2026, 3, 1), 4)]
+
+
+def _march_first_ts():
+    from pyspark.sql import functions as F
+
+    return F.lit("2026-03-01 10:00:00").cast("timestamp")
