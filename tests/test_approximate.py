@@ -51,3 +51,21 @@ def _march_first_ts():
     from pyspark.sql import functions as F
 
     return F.lit("2026-03-01 10:00:00").cast("timestamp")
+
+
+def test_lag_quantiles_keep_future_rows(spark):
+    from newsflow.operators import dedup
+    from newsflow.operators.news import with_times
+
+    # Rows made up for the test: lags of -60, 30, 60, 90 and 120 seconds, plus rows without
+    # a usable publication time, which are left out.
+    ing = "2026-03-01 10:00:00.000000"
+    pubs = ["2026-03-01T10:01:00Z", "2026-03-01T09:59:30Z", "2026-03-01T09:59:00Z", "2026-03-01 09:58:30",
+            "2026-03-01T11:58:00+02:00", "N/A", None]
+    rows = [(i, "AAA", "h", "neutral", None, p, None, None, ing) for i, p in enumerate(pubs)]
+    schema = (
+        "row_id long, stock_symbol string, headline string, sentiment string, source string, "
+        "published_at string, summary string, url string, ingestion_timestamp string"
+    )
+    r = dedup.ingestion_lag_quantiles(with_times(spark.createDataFrame(rows, schema))).first()
+    assert (r["n"], r["p50_lag_s"], r["p95_lag_s"]) == (5, 60.0, 120.0)
