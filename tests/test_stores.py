@@ -62,3 +62,19 @@ def test_typed_table_create_append_and_read_errors(spark, sf001, tmp_path):
     (broken / "part-0.parquet").write_bytes(b"not parquet")
     with pytest.raises(Exception):
         scored_store.read_scored_table(spark, str(broken)).collect()
+
+
+def test_resend_inflation_counts_null_as_one_value(spark):
+    from newsflow.operators import dedup
+
+    # Re-sent copies made up for the test; a null url is one value of the article key.
+    rows = [
+        ("AAA", None, "h", "p"),
+        ("AAA", None, "h", "p"),
+        ("AAA", "u", "h", "p"),
+        ("BBB", "u", "h", "p"),
+        (None, "u", "h", "p"),
+    ]
+    df = spark.createDataFrame(rows, "stock_symbol string, url string, headline string, published_at string")
+    got = {r["stock_symbol"]: (r["rows"], r["articles"], r["inflation"]) for r in dedup.resend_inflation(df).collect()}
+    assert got == {"AAA": (3, 2, 1.5), "BBB": (1, 1, 1.0)}
