@@ -78,3 +78,30 @@ def test_resend_inflation_counts_null_as_one_value(spark):
     df = spark.createDataFrame(rows, "stock_symbol string, url string, headline string, published_at string")
     got = {r["stock_symbol"]: (r["rows"], r["articles"], r["inflation"]) for r in dedup.resend_inflation(df).collect()}
     assert got == {"AAA": (3, 2, 1.5), "BBB": (1, 1, 1.0)}
+
+
+def test_first_and_last_copy_tie_rules(spark):
+    from pyspark.sql import functions as F
+
+    from newsflow.operators import dedup
+
+    # Copies made up for the test: rows 5 and 3 share the earliest ingestion time.
+    rows = [
+        (5, "AAA", "u", "h", "p", "2026-03-01 10:00:00"),
+        (3, "AAA", "u", "h", "p", "2026-03-01 10:00:00"),
+        (1, "AAA", "u", "h", "p", "2026-03-01 11:00:00"),
+        (9, "AAA", "u", "h", "p", "2026-03-01 09:30:00.5"),
+        (2, None, None, None, None, "2026-03-01 12:00:00"),
+        (4, None, None, None, None, "2026-03-01 12:00:00"),
+    ]
+    df = spark.createDataFrame(
+        rows, "row_id long, stock_symbol string, url string, headline string, published_at string, t string"
+    ).withColumn("ingestion_ts", F.col("t").cast("timestamp"))
+    first = {r["stock_symbol"]: (r["row_id"], r["copies"]) for r in dedup.first_copies(df.drop("t"), copies="copies").collect()}
+    assert first == {"AAA": (9, 4), None: (2, 2)}
+    later = df.where("row_id != 9").drop("t")
+    assert {r["stock_symbol"]: r["row_id"] for r in dedup.first_copies(later).collect()} == {"AAA": 3, None: 2}
+    assert {r["stock_symbol"]: r["row_id"] for r in dedup.last_copies(df.drop("t", "ingestion_ts")).collect()} == {
+        "AAA": 9,
+        None: 4,
+    }
