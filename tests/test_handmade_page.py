@@ -122,3 +122,13 @@ def test_alert_messages_fire_only(news):
     assert msgs[("volume_spike", "AAA")] == "Volume spike detected for AAA: 4 headlines in last hour (avg: 1.6)"
     assert msgs[("sentiment_shift", "BBB")] == "Sentiment shift detected for BBB: Positive ratio changed from 1.00 to 0.00"
     assert ("volume_spike", "FFF") not in msgs and ("sentiment_shift", "EEE") not in msgs
+
+
+def test_hourly_baseline(news):
+    got = {r["stock_symbol"]: (r["headlines"], r["hours"], round(r["avg_hourly"], 6))
+           for r in series.hourly_baseline(news, AS_OF).collect()}
+    assert got["AAA"] == (8, 5, 1.6)
+    assert got["CCC"] == (2, 5, 0.4)
+    assert got["DDD"] == (0, 0, 0.0)
+    assert got["FFF"] == (2, 4, 0.5)
+    assert got["EEE"] == (3, 3, 1.0)
