@@ -132,3 +132,11 @@ def test_hourly_baseline(news):
     assert got["DDD"] == (0, 0, 0.0)
     assert got["FFF"] == (2, 4, 0.5)
     assert got["EEE"] == (3, 3, 1.0)
+
+
+def test_period_row_counts(news):
+    got = {r["stock_symbol"]: (r["prev_rows"], r["last_rows"]) for r in alerts.positive_ratio(news, AS_OF).collect()}
+    assert got["AAA"] == (2, 5)
+    assert got["BBB"] == (1, 1)
+    assert got["EEE"] == (1, 2)
+    assert got["CCC"] == (0, 0) and got["FFF"] == (0, 0)
