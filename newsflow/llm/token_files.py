@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from newsflow.llm.store import open_store
 from newsflow.llm.words import slices
 
 HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 READ_BYTES = 16 << 20
 
 INDEX_SCHEMA = "doc_id long, file string, offset long, n_bytes long, width int, tokens_before long"
@@ -38,8 +39,9 @@ READ_SCHEMA = "doc_id long, file string, tokens_before long, n_tokens long, ids_
 
 # A space that has white space on both sides, or before it at the end of the
 # text: there the tokenizer may join spaces that a split at each space parts.
-_WHITE = re.compile(r"\s")
-_JOINED_SPACES = re.compile(r"\s (?=\s|\Z)")
+# A space before a newline would be taken for the newline's own mark.
+_JOINED_SPACES = re.compile(r"\s (?=\s|\Z)| \n")
+_ADJACENT = re.compile(r"\s\s|\s\Z")
 
 
 def mask(crc: int) -> int:
@@ -80,7 +82,7 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_space = np.array(
-            [(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.tokenizer.get_vocab_size())]
+            [(self.tokenizer.id_to_token(i) or "").startswith(("Ġ", "Ċ")) for i in range(self.tokenizer.get_vocab_size())]
         )
         self.words: dict[str, bytes] = {}
 
@@ -88,28 +90,41 @@ class WordEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that follow a space. Those without white space of
-        their own are encoded as one text and parted where a token starts with a space."""
-        plain = [w for w in words if w and not _WHITE.search(w)]
+    def _learn(self, words: set[str]) -> None:
+        """Encode words as they follow a space, or a newline that they begin with.
+
+        Words without further white space are encoded as one text and parted
+        where a token starts with either.
+        """
+        plain = [w for w in words if len(w.split()) == 1 and not w[-1].isspace() and not w[1:2].isspace()]
+        plain = [w for w in plain if not w[0].isspace() or w[0] == "\n"]
         if plain:
-            ids = np.frombuffer(self._encode([" " + " ".join(plain)])[0], self.dtype)
-            parts = np.split(ids, np.flatnonzero(self.after_space[ids])[1:])
-            self.words.update(zip(plain, map(np.ndarray.tobytes, parts), strict=True))
-        rest = [w for w in words if w not in self.words]
-        self.words.update(zip(rest, self._encode([" " + w for w in rest]), strict=True))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as bytes."""
-        if _JOINED_SPACES.search(text) or any(t in text for t in self.special):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        if new := list(set(rest).difference(self.words)):
+            body = self._encode(["".join([w if w[0] == "\n" else " " + w for w in plain])])[0]
+            starts = np.flatnonzero(self.after_space[np.frombuffer(body, self.dtype)]) * self.dtype.itemsize
+            cuts = [*starts.tolist(), len(body)]
+            self.words.update(zip(plain, [body[i:j] for i, j in pairwise(cuts)], strict=True))
+        rest = list(words.difference(self.words))
+        self.words.update(zip(rest, self._encode([w if w[:1] == "\n" else " " + w for w in rest]), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as bytes."""
+        out, parts = [b""] * len(texts), {}
+        for i, text in enumerate(texts):
+            if _JOINED_SPACES.search(text) or any(t in text for t in self.special):
+                out[i] = self._encode([text])[0]
+            else:
+                parts[i] = (text if _ADJACENT.search(text) else text.replace("\n", " \n")).split(" ")
+        first = self._encode([words[0] for words in parts.values()])
+        found = set().union(*(words[1:] for words in parts.values()))
+        if new := found.difference(self.words):
             if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                new = list(set(rest))
+                # Frequent words are met early, so those learned last are forgotten.
+                self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+                new = found.difference(self.words)
             self._learn(new)
-        return self._encode([first])[0] + b"".join(map(self.words.__getitem__, rest))
+        for (i, words), ids in zip(parts.items(), first, strict=True):
+            out[i] = ids + b"".join(map(self.words.__getitem__, words[1:]))
+        return out
 
 
 def write_token_files(
@@ -134,8 +149,9 @@ def write_token_files(
                 encoder, out = WordEncoder(tokenizer_file), store.open_output_stream(f"{path}/{name}")
                 end = np.array([end_id], encoder.dtype).tobytes()
             rows = []
-            for key, body in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                payload = encoder.encode(body or "") + end
+            encoded = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+            for key, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                payload = ids + end
                 record = frame(payload)
                 out.write(record)
                 rows.append((key, name, offset, len(record), encoder.dtype.itemsize, before))
