@@ -1,16 +1,20 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A code is cut into segments, each with an index of its own. Codes within a
-Hamming distance below ``segments * (r + 1)`` of a query differ by at most
-``r`` bits in some segment, so the search looks up all segment values within
-radius 0, 1, 2, ... and ends for a query once its k-th best distance is below
-that bound.
+A code is cut into segments, each with an index of its own. A code that
+differs from a query by more than ``r`` bits in every segment is more than
+``segments * (r + 1) - 1`` bits away in all. So the search looks up segment
+values within a growing radius, one segment after the other, and ends once
+``k`` codes lie within the distance that the lookups so far are sure to cover.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ from newsflow.llm.store import keep
 
 SEGMENT_BITS = 16
 
+# Distinct codes in one index; it takes about 50 bytes for each.
+INDEX_CODES = 4_000_000
+
 
 def sign_code(vector: str, bits: int) -> Column:
     """The signs of a vector's ``bits`` components as an array of segments.
@@ -36,16 +43,70 @@ def sign_code(vector: str, bits: int) -> Column:
     return F.when((F.size(vector) == bits) & ~F.exists(code, F.isnull), code)
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+@cache
+def _flips(radius: int) -> np.ndarray:
+    """All segment values with ``radius`` bits set."""
+    return np.array([sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)], np.int64)
 
 
-def _nearest(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query").orderBy("distance", "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+def _matrix(codes: pa.ChunkedArray) -> np.ndarray:
+    codes = codes.combine_chunks()
+    return codes.flatten().to_numpy().reshape(len(codes), -1).astype(np.int64)
+
+
+class SegmentIndex:
+    """Codes by the value of each of their segments. ``weight``: how many rows have the code."""
+
+    def __init__(self, codes: np.ndarray, weight: np.ndarray) -> None:
+        self.codes, self.weight = codes, weight
+        self.order = [np.argsort(column, kind="stable") for column in codes.T]
+        self.start = [np.searchsorted(np.sort(column), np.arange((1 << SEGMENT_BITS) + 1)) for column in codes.T]
+
+    def _probe(self, segment: int, values: np.ndarray) -> np.ndarray:
+        lo, hi = self.start[segment][values], self.start[segment][values + 1]
+        lo, size = lo[hi > lo], (hi - lo)[hi > lo]
+        return self.order[segment][np.arange(size.sum()) + np.repeat(lo - np.cumsum(size) + size, size)]
+
+    def near(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and distances among which the nearest ``k`` rows are sure to be."""
+        seen, within = np.zeros(len(self.codes), bool), np.zeros(len(query) * SEGMENT_BITS + 1, np.int64)
+        found, away = [], []
+        for step in range(len(query) * (SEGMENT_BITS + 1)):
+            radius, segment = divmod(step, len(query))
+            rows = self._probe(segment, query[segment] ^ _flips(radius))
+            rows = rows[~seen[rows]]
+            seen[rows] = True
+            distance = np.bitwise_count(self.codes[rows] ^ query).sum(1)
+            found.append(rows)
+            away.append(distance)
+            np.add.at(within, distance, self.weight[rows])
+            if within[: step + 1].sum() >= k:
+                break
+        return np.concatenate(found), np.concatenate(away)
+
 
+def _search(k: int):
+    """The ``k`` nearest rows of one index for every query."""
 
-def nearest_codes(codes: DataFrame, queries: DataFrame, bits: int, k: int = 10) -> DataFrame:
+    def found(index: pa.Table, queries: pa.Table) -> Iterator[tuple[int, int, int]]:
+        ids = index["ids"].to_pylist()
+        first = np.array([i[0] for i in ids])
+        segments = SegmentIndex(_matrix(index["code"]), np.array(list(map(len, ids))))
+        for number, query in zip(queries["query"].to_pylist(), _matrix(queries["code"]), strict=True):
+            rows, distance = segments.near(query, k)
+            best = np.lexsort((first[rows], distance))[:k]
+            nearest = sorted((int(distance[b]), i) for b in best for i in ids[rows[b]])
+            yield from ((number, i, d) for d, i in nearest[:k])
+
+    def search(index: pa.Table, queries: pa.Table) -> pa.Table:
+        rows = list(found(index, queries)) if index.num_rows and queries.num_rows else []
+        query, row, distance = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table({"query": pa.array(query, pa.int64()), "id": pa.array(row, pa.int64()), "distance": pa.array(distance, pa.int32())})
+
+    return search
+
+
+def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each row of ``queries``.
 
     Both have columns id and code (segments as ``sign_code`` makes them).
@@ -53,45 +114,26 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, bits: int, k: int = 10)
     query that is among the codes finds itself. Null codes neither search nor
     are found. Equal codes are searched for once and keep their ``k`` smallest
     ids, which is all that a result can hold. With fewer than ``k`` codes, all
-    are returned.
+    are returned. The codes are dealt over indexes of bounded size; each
+    answers every query, and the answers are merged.
     """
-    n_segments = -(-bits // SEGMENT_BITS)
     copies = Window.partitionBy("code").orderBy("id")
-    codes = codes.where("code IS NOT NULL").select("id", "code").distinct()
     index = keep(
-        codes.withColumn("copy", F.row_number().over(copies))
+        codes.where("code IS NOT NULL")
+        .select("id", "code")
+        .distinct()
+        .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= k)
         .groupBy("code")
         .agg(F.sort_array(F.collect_list("id")).alias("ids")),
         "code-index",
     )
-    segments = index.select(F.posexplode("code").alias("segment", "value"), "code", "ids")
-    open_queries = keep(queries.where("code IS NOT NULL").select(F.col("code").alias("query")).distinct(), "code-queries")
-    best, done, radius = None, [], 0
-    while open_queries.limit(1).count():
-        masks = [sum(1 << b for b in bits_) for bits_ in combinations(range(SEGMENT_BITS), radius)]
-        probes = open_queries.select("query", F.posexplode("query").alias("segment", "own")).select(
-            "query", "segment", F.explode(F.transform(F.lit(masks).cast("array<int>"), lambda m: m.bitwiseXOR(F.col("own")))).alias("value")
-        )
-        found = (
-            probes.join(segments, ["segment", "value"])
-            .select("query", "code", "ids", _distance("query", "code").alias("distance"))
-            .dropDuplicates(["query", "code"])
-            .select("query", F.explode("ids").alias("id"), "distance")
-        )
-        if best is not None:
-            found = found.unionAll(best.join(open_queries, "query").select("query", "id", "distance")).distinct()
-        best = keep(_nearest(found, k), "code-best")
-        covered = n_segments * (radius + 1) - 1
-        settled = best.where((F.col("rank") == k) & (F.col("distance") <= covered)).select("query")
-        if radius == SEGMENT_BITS:
-            settled = open_queries
-        done.append(best.join(settled, "query", "left_semi"))
-        open_queries, radius = keep(open_queries.join(settled, "query", "left_anti"), "code-queries"), radius + 1
-    own = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))
-    if not done:
-        return own.select("query_id", F.lit(0).alias("rank"), F.col("query_id").alias("id"), F.lit(0).alias("distance")).limit(0)
-    result = done[0]
-    for more in done[1:]:
-        result = result.unionAll(more)
-    return own.join(result, "query").select("query_id", "rank", "id", "distance")
+    n = max(codes.sparkSession.sparkContext.defaultParallelism, index.count() // INDEX_CODES + 1)
+    wanted = queries.where("code IS NOT NULL").select(F.xxhash64("code").alias("query"), "code")
+    dealt = index.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(n)))
+    asked = wanted.distinct().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+    answers = dealt.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_search(k), "query long, id long, distance int")
+    order = Window.partitionBy("query").orderBy("distance", "id")
+    best = answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    own = queries.where("code IS NOT NULL").select(F.col("id").alias("query_id"), F.xxhash64("code").alias("query"))
+    return own.join(best, "query").select("query_id", "rank", "id", "distance")

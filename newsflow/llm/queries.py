@@ -69,7 +69,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"), sign_code("embedding", EMBEDDING_BITS).alias("code")
     )
-    return nearest_codes(codes, codes.where("id % 100 = 0"), EMBEDDING_BITS)
+    return nearest_codes(codes, codes.where("id % 100 = 0"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
