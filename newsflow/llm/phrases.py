@@ -3,16 +3,21 @@
 Recurring passages are confirmed window by window, compiled into
 Aho-Corasick automata, and located in the documents by them.
 
+In an automaton, a word is one character, drawn from 1,920 by the word's hash.
+A match counts only if the 64-bit hashes of the windows' words agree as well,
+since windows of one repeated word have little else to tell them apart.
+
 Windows that may recur are found first by a seed, the least of the 5-gram
 hashes in a window: equal windows have equal seeds. A seed also names the
 automaton that knows its windows, so a document's text goes only to the
-automata that can match it. There, a word is one character, drawn from 2^20
-by its hash; two windows of 13 words agree by chance with probability 2^-260.
+automata that can match it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -40,58 +45,65 @@ def _window_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return seeds[whole], first[:n][whole]
 
 
+def _begins(seeds: np.ndarray, first: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Where runs of neighbouring windows with the same seed begin."""
+    new = (seeds[1:] != seeds[:-1]) | (first[1:] != first[:-1] + 1) | (row[1:] != row[:-1])
+    return np.flatnonzero(np.append(True, new)[: len(seeds)])
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct seeds of each text."""
+    """The seeds of each text."""
     for batch in slices(batches):
         words = split_words(batch["text"])
         seeds, first = _window_seeds(words)
-        changed = np.append(True, (seeds[1:] != seeds[:-1]) | (words.row[first[1:]] != words.row[first[:-1]]))[: len(seeds)]
-        keys = batch["key"].to_numpy(zero_copy_only=False)[words.row[first[changed]]]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seeds[changed].view(np.int64))], names=["key", "seed"])
+        begin = _begins(seeds, first, words.row[first])
+        keys = batch["key"].take(pa.array(words.row[first[begin]]))
+        yield pa.RecordBatch.from_arrays([keys, pa.array(seeds[begin].view(np.int64))], names=["key", "seed"])
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each text into runs of windows with the same recurring seed, a character for each word."""
+    """Cut each text into runs of windows with the same recurring seed: their words' characters and their hashes."""
     for batch in slices(batches):
         words = split_words(batch["text"])
         seeds, first = _window_seeds(words)
-        row = words.row[first]
-        lists = batch["seeds"]
+        hashes, _ = ngrams(words, WINDOW)
+        lists, row = batch["seeds"], words.row[first]
         wanted = lists.flatten().to_numpy().view(np.uint64)
         owner = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
         own = np.isin(mix(seeds + mix(row.astype(np.uint64))), mix(wanted + mix(owner.astype(np.uint64))))
-        seeds, first, row = seeds[own], first[own], row[own]
-        new = np.append(True, (seeds[1:] != seeds[:-1]) | (first[1:] != first[:-1] + 1) | (row[1:] != row[:-1]))[: len(seeds)]
-        begin = np.flatnonzero(new)
-        last = np.append(begin[1:], len(seeds))[: len(begin)] - 1
-        coded = (np.uint32(0x10000) + (words.hash >> np.uint64(44)).astype(np.uint32)).tobytes().decode("utf-32-le")
+        seeds, first, row, hashes = seeds[own], first[own], row[own], hashes[own]
+        begin = _begins(seeds, first, row)
+        end = np.append(begin[1:], len(seeds))[: len(begin)]
+        coded = (np.uint64(0x80) + words.hash % np.uint64(0x780)).astype(np.uint32).tobytes().decode("utf-32-le")
         starts = np.searchsorted(words.row, np.arange(batch.num_rows))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"].take(pa.array(row[begin])),
-                pa.array(seeds[begin].view(np.int64)),
-                pa.array((first[begin] - starts[row[begin]]).astype(np.int32)),
-                pa.array([coded[a : b + WINDOW] for a, b in zip(first[begin], first[last], strict=True)], pa.string()),
-            ],
-            names=["doc_id", "seed", "start", "words"],
-        )
+        columns = {
+            "doc_id": batch["doc_id"].take(pa.array(row[begin])),
+            "seed": pa.array(seeds[begin].view(np.int64)),
+            "start": pa.array((first[begin] - starts[row[begin]]).astype(np.int32)),
+            "words": pa.array([coded[a : b + WINDOW] for a, b in zip(first[begin], first[end - 1], strict=True)], pa.string()),
+            "hashes": pa.ListArray.from_arrays(np.append(begin, len(seeds)).astype(np.int32), pa.array(hashes.view(np.int64))),
+        }
+        yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
 
 def _locate(excerpts: pa.Table, phrases: pa.Table) -> pa.Table:
     """Word ranges of the excerpts that phrases of earlier documents cover."""
-    automaton, out = ahocorasick.Automaton(), []
-    for phrase, first in zip(phrases["phrase"].to_pylist(), phrases["first"].to_pylist(), strict=True):
-        automaton.add_word(phrase, first)
-    if excerpts.num_rows and len(automaton):
+    known, automaton, out = defaultdict(dict), ahocorasick.Automaton(), []
+    for phrase, window, first in zip(*(phrases[c].to_pylist() for c in ("phrase", "hash", "first")), strict=True):
+        known[phrase][window] = first
+    for phrase, firsts in known.items():
+        automaton.add_word(phrase, firsts)
+    if excerpts.num_rows and known:
         automaton.make_automaton()
-        for doc, start, words in zip(*(excerpts[c].to_pylist() for c in ("doc_id", "start", "words")), strict=True):
+        for doc, start, words, hashes in zip(*(excerpts[c].to_pylist() for c in ("doc_id", "start", "words", "hashes")), strict=True):
             lo = hi = -1
-            for last, first in automaton.iter(words):
-                if first < doc:
-                    if last - WINDOW >= hi:
+            for last, firsts in automaton.iter(words):
+                at = last - WINDOW + 1
+                if firsts.get(hashes[at], doc) < doc:
+                    if at > hi:
                         if hi >= 0:
                             out.append((doc, start + lo, start + hi))
-                        lo = last - WINDOW + 1
+                        lo = at
                     hi = last + 1
             if hi >= 0:
                 out.append((doc, start + lo, start + hi))
@@ -129,7 +141,7 @@ def _joined(batch: pa.RecordBatch, words: Words, kept: np.ndarray, starts: np.nd
     body[ends - 1] = 32
     left = np.diff(np.searchsorted(index, starts))
     cuts = np.append(0, ends)[np.searchsorted(index, starts)]
-    text = [body[a : max(a, b - 1)].tobytes().decode() for a, b in zip(cuts, cuts[1:], strict=False)]
+    text = [body[a : max(a, b - 1)].tobytes().decode() for a, b in pairwise(cuts)]
     return pa.RecordBatch.from_arrays(
         [batch["doc_id"], pa.array(size), pa.array(size - left), pa.array(text, pa.string())],
         names=["doc_id", "n_words", "n_removed", "kept"],
@@ -146,25 +158,31 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     document for this: they don't remove words from each other.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first"))
-    seeds = rows.mapInArrow(_seeds, "key long, seed long").repartition("seed")
-    recurring = seeds.groupBy("seed").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    nominated = seeds.join(recurring.select("seed"), "seed").groupBy("key").agg(F.collect_set("seed").alias("seeds"))
-    chosen = rows.join(nominated.join(firsts, "key"), "key").where("doc_id = first").select("doc_id", "text", "seeds")
-    excerpts = keep(chosen.mapInArrow(_excerpts, "doc_id long, seed long, start int, words string"), "excerpts")
-
-    windows = F.expr(f"transform(sequence(1, char_length(words) - {WINDOW - 1}), i -> substring(words, i, {WINDOW}))")
-    phrases = excerpts.select("seed", "doc_id", F.explode(windows).alias("phrase")).groupBy("seed", "phrase")
-    phrases = phrases.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    phrases = keep(phrases, "phrases")
-
-    shard = F.pmod(F.xxhash64("seed"), F.lit(phrases.count() // AUTOMATON_PHRASES + 1)).alias("shard")
+    # The key only has to tell most texts apart: texts that share one are looked at closer, and found different.
+    rows = rows.select("doc_id", F.hash("text").alias("key"), "text")
+    copies = rows.select("doc_id", F.xxhash64("text").alias("body"))
+    copies = copies.join(copies.groupBy("body").agg(F.min("doc_id").alias("first")), "body").select("doc_id", F.col("first").alias("copied"))
+    copies = copies.where("doc_id > copied").distinct()
+
+    seeds = rows.mapInArrow(_seeds, "key int, seed long").repartition("seed")
+    recurring = seeds.groupBy(F.col("seed").alias("again")).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
+    nominated = seeds.join(recurring, F.col("seed") == F.col("again")).groupBy("key").agg(F.collect_set("seed").alias("seeds"))
+    chosen = rows.join(nominated, "key").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").select("doc_id", "text", "seeds")
+    excerpts = chosen.mapInArrow(_excerpts, "doc_id long, seed long, start int, words string, hashes array<long>")
+    excerpts = keep(excerpts, "excerpts")
+
+    windows = F.expr(f"transform(hashes, (h, i) -> struct(h AS hash, substring(words, i + 1, {WINDOW}) AS phrase))")
+    phrases = excerpts.select("doc_id", "seed", F.inline(windows)).groupBy("hash", "seed", "phrase")
+    phrases = phrases.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+
+    n_windows = excerpts.agg(F.sum(F.size("hashes"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("seed"), F.lit(n_windows // AUTOMATON_PHRASES + 1)).alias("shard")
     sent = excerpts.select("*", shard)
     parts = sent.groupBy("shard").agg(F.ceil(F.count("*") / TASK_EXCERPTS).alias("parts"))
-    sent = sent.join(parts, "shard").select("doc_id", "start", "words", "shard", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    sent = sent.join(parts, "shard").select("doc_id", "start", "words", "hashes", "shard", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    known = phrases.select("phrase", "first", shard).join(parts.toDF("shard", "parts"), "shard").select("phrase", "first", "shard", every)
+    known = phrases.select("phrase", "hash", "first", shard).join(parts.toDF("shard", "parts"), "shard")
+    known = known.select("phrase", "hash", "first", "shard", every)
     ranges = (
         sent.groupBy("shard", "part")
         .cogroup(known.groupBy("shard", "part"))
@@ -172,6 +190,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     )
-    marked = rows.join(firsts, "key").join(ranges, "doc_id", "left")
-    marked = marked.select("doc_id", "text", "ranges", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).alias("copy"))
+    marks = ranges.join(copies, "doc_id", "full").select("doc_id", "ranges", F.col("copied").isNotNull().alias("copy"))
+    marked = rows.join(marks, "doc_id", "left").select("doc_id", "text", "ranges", F.coalesce("copy", F.lit(False)).alias("copy"))
     return marked.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
