@@ -49,7 +49,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_id", t
         docs.where(F.col(text) != "")
         .select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("key"), F.col(text).alias("text"))
         .select("doc_id", "key", F.posexplode(F.split("text", LINE_BREAK)).alias("line", "body"))
-        .select("doc_id", "key", "line", F.xxhash64(F.rtrim("body")).alias("head"), F.lit(0).cast("long").alias("tail"))
+        .select("doc_id", "key", "line", F.xxhash64(F.regexp_replace("body", r"\s+\z", "")).alias("head"), F.lit(0).cast("long").alias("tail"))
         .dropDuplicates(["key", "line"])
     )
     ranks, length = keep(_ranked(lines), "line-ranks"), 1

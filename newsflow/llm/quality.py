@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from newsflow.llm.store import keep
 
 CONTENT, METADATA = "_content", "_metadata"
-CONTENT_FEATURES, METADATA_FEATURES = 1 << 18, 1 << 10
+CONTENT_FEATURES, METADATA_FEATURES = 1 << 16, 1 << 10
 STEM_LETTERS = 5
 
 # Share of right labels that a view's sure predictions must reach on held-out documents.
