@@ -23,12 +23,17 @@ def _as_text(value: Column | str) -> Column:
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the payload parses as a JSON object; null payloads are false.
+    """True when the payload is one JSON object and nothing else; null payloads are false.
 
     ``json_object_keys`` is null for empty, malformed or truncated text and
-    for any JSON value other than an object (arrays, strings, numbers).
+    for any JSON value other than an object (arrays, strings, numbers), but
+    it ignores what follows an object. Such text no longer parses once it
+    stands inside an array or as another object's only value.
     """
-    return F.coalesce(F.json_object_keys(_as_text(value)).isNotNull(), F.lit(False))
+    text = _as_text(value)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & whole, F.lit(False))
 
 
 def decode_message(value: Column | str) -> Column:
@@ -38,6 +43,6 @@ def decode_message(value: Column | str) -> Column:
     number becomes its text.
     """
     text = _as_text(value)
-    parsed = F.from_json(text, MESSAGE_SCHEMA)
+    parsed = F.from_json(text, MESSAGE_SCHEMA, {"allowSingleQuotes": "false"})
     empty = F.lit(None).cast(MESSAGE_SCHEMA)
     return F.when(is_json_object(text), parsed).otherwise(empty)

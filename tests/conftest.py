@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from newsflow.session import builder
 
-TABLES = ["scored_news", "news_messages", "articles", "labelled_headlines", "forum_comments", "lexicon", "watchlist"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,10 +34,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck_for(data_dir):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

@@ -1,5 +1,9 @@
 import datetime as dt
 
+import duckdb
+
+TABLES = ["scored_news", "news_messages", "articles", "labelled_headlines", "forum_comments", "lexicon", "watchlist"]
+
 
 def norm_value(v):
     if isinstance(v, float):
@@ -24,3 +28,10 @@ def same_rows(df, con, sql):
         raise AssertionError(
             f"{len(got)} vs {len(exp)} rows; only in Spark {list(g - e)[:3]}; only in SQL {list(e - g)[:3]}"
         )
+
+
+def duck_for(data_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con

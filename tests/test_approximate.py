@@ -1,6 +1,7 @@
 import math
 
-from conftest import duck_for
+from helpers import duck_for
+
 from newsflow.plans import history, history_sql
 
 

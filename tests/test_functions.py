@@ -85,3 +85,10 @@ def test_decode_odd_payloads(spark):
         assert r["d"] is None or all(v is None for v in r["d"])
     assert out[5]["o"] and out[5]["d"]["headline"] is None
     assert not out[6]["o"]
+
+
+def test_only_a_single_json_object_is_a_message(spark):
+    # Made-up payloads: text after the object, two objects, single quotes.
+    bad = ['{"headline":"x"} trailing', '{"headline":"x"}{"headline":"y"}', '{"headline":"x"},{"a":1}', "{'headline':'x'}"]
+    rows = spark.createDataFrame([(v,) for v in ['{"headline":"x"}', *bad]], "value string")
+    assert [r[0] for r in rows.select(decode_message("value")["headline"]).collect()] == ["x", None, None, None, None]

@@ -17,8 +17,7 @@ from newsflow.plans import (
 from newsflow.streaming import counts as stream_counts
 from newsflow.streaming import jobs as stream_jobs
 
-from conftest import duck_for
-from helpers import same_rows
+from helpers import duck_for, same_rows
 
 CASES = [
     (analytics.symbol_overview, news_sql.SYMBOL_OVERVIEW_SQL),
