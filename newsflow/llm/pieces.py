@@ -68,6 +68,7 @@ class Lattice:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.byte_score = min(scores.values()) - 1
         self.longest = max(map(len, self.pieces))
+        self.joins_lines = any("\n" in piece for piece in self.pieces)
         self.n_best = n_best
         self.words: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         self.best: dict[str, bytes] = {}
@@ -132,7 +133,10 @@ class Lattice:
         """The best ids of a whole text, and the next best ones as changes to them."""
         if not text:
             return {"ids": np.empty(0, np.int32), "score": 0.0, "others": []}
-        words = _WORD.findall(" " + text) if "  " in text or text[0] == " " else [f" {w}" for w in text.split(" ")]
+        if text[0] == " " or "  " in text or " \n" in text or self.joins_lines:
+            words = _WORD.findall(" " + text)
+        else:
+            words = [w if w[:1] == "\n" else f" {w}" for w in text.replace("\n", " \n").split(" ")]
         self.learn(set(words))
         best = [self.best[w] for w in words]
         score = math.fsum(map(self.score.__getitem__, words))

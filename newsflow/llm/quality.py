@@ -61,8 +61,9 @@ def add_views(docs: DataFrame, text: str = "text", metadata: tuple[str, ...] = (
 
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
+    """One view's model. The sample is small, so a few partitions do and save a shuffle each step."""
     out = {"predictionCol": "", "probabilityCol": f"{view}_probability", "rawPredictionCol": f"{view}_margin"}
-    return LogisticRegression(featuresCol=view, labelCol="_label", maxIter=30, regParam=0.002, **out).fit(rows)
+    return LogisticRegression(featuresCol=view, labelCol="_label", maxIter=30, regParam=0.002, **out).fit(rows.coalesce(4))
 
 
 def _margins(rows: DataFrame, *models: LogisticRegressionModel) -> DataFrame:
