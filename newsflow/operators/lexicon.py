@@ -13,13 +13,12 @@ capitals or punctuation left, so the rules that apply are:
 * the sum ``s`` is normalised to ``s / sqrt(s^2 + 15)``; no valence word
   gives 0.0.
 
-Plan: a lexicon of at most ``MAP_LOOKUP_LIMIT`` entries (checked by
-counting) becomes one map literal, and each text's tokens are looked up
-in it row by row, so scoring adds no shuffle at all. A larger lexicon is
-joined instead: tokens are exploded with their positions, joined to the
-broadcast (size-checked) lexicon, and gathered back per text under a
-compact generated id. Either way each text's lexicon hits, in position
-order, are scored with array functions in one pass.
+Plan: Spark builds the lexicon once into a table of small maps, indexed by
+a hash of the token, and every text's tokens are looked up in it row by row.
+Scoring therefore adds no shuffle, however often a text repeats, and a
+lookup takes the same time in a short lexicon and a long one. A lexicon is a
+list of words, so its size is bounded by a language's vocabulary and not by
+the number of texts.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import clean_comment
-from newsflow.sources.sizing import broadcast_if_small, spread
+from newsflow.sources.sizing import spread
 
 NEGATION_FACTOR = -0.74
 NEGATION_REACH = 3
@@ -36,8 +35,8 @@ BEFORE_CONTRAST = 0.5
 AFTER_CONTRAST = 1.5
 NORMALISATION_ALPHA = 15.0
 
-# Largest lexicon (entries) looked up through a map literal inside the plan.
-MAP_LOOKUP_LIMIT = 5_000
+# Maps that the lexicon's entries are dealt over.
+LOOKUP_CELLS = 1 << 14
 
 
 def tokenize(text: Column) -> Column:
@@ -90,38 +89,32 @@ def _score_hits(scored: DataFrame, hits: str, out: str) -> DataFrame:
     return step2.withColumn(out, score).drop("_sorted", "_contrast", "_values", "_sum")
 
 
-def lexicon_map(lexicon: DataFrame, limit: int = MAP_LOOKUP_LIMIT) -> Column | None:
-    """The lexicon as a ``token -> struct(kind, weight)`` map literal, or None
-    if it has more than ``limit`` entries. The first row of a repeated
-    token wins; null tokens are skipped."""
-    rows = lexicon.select("token", "kind", "weight").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    entries: dict[str, tuple[str, float]] = {}
-    for r in rows:
-        if r["token"] is not None and r["token"] not in entries:
-            entries[r["token"]] = (r["kind"], 0.0 if r["weight"] is None else float(r["weight"]))
-
-    def text(v: str | None) -> str:
-        if v is None:
-            return "CAST(NULL AS STRING)"
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    keys = ", ".join(text(t) for t in entries)
-    values = ", ".join(
-        f"named_struct('kind', {text(k)}, 'weight', CAST('{w!r}' AS DOUBLE))" for k, w in entries.values()
+def _cell(token: Column) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(LOOKUP_CELLS)).cast("int")
+
+
+def lookup_table(lexicon: DataFrame) -> DataFrame:
+    """The lexicon as one value: an array of ``token -> struct(kind, weight)`` maps.
+
+    A token's map stands at the place its hash gives. Of a repeated token the
+    entry with the smallest kind, then weight, counts. Null tokens are skipped,
+    and so are valence words and boosters without a weight.
+    """
+    weighted = F.col("kind").isin("valence", "booster")
+    entries = (
+        lexicon.where(F.col("token").isNotNull() & F.col("kind").isNotNull() & (~weighted | F.col("weight").isNotNull()))
+        .groupBy("token")
+        .agg(F.min(F.struct("kind", F.coalesce("weight", F.lit(0.0)).cast("double").alias("weight"))).alias("entry"))
     )
-    kind = "map<string,struct<kind:string,weight:double>>"
-    if not entries:
-        return F.expr(f"CAST(map() AS {kind})")
-    # One SQL expression keeps building the literal to a single call.
-    return F.expr(f"CAST(map_from_arrays(array({keys}), array({values})) AS {kind})")
+    filled = entries.groupBy(_cell(F.col("token")).alias("cell")).agg(F.collect_list(F.struct("token", "entry")).alias("entries"))
+    cells = lexicon.sparkSession.range(LOOKUP_CELLS).select(F.col("id").cast("int").alias("cell")).join(filled, "cell", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("cell", "entries")))
+    return cells.agg(F.transform(in_order, lambda c: F.map_from_entries(c["entries"])).alias("lookup"))
 
 
-def _hits_by_lookup(tokens: Column, lex: Column) -> Column:
-    looked = F.transform(tokens, lambda w: F.try_element_at(lex, w))
+def _hits(tokens: Column, lookup: Column) -> Column:
     tagged = F.transform(
-        looked,
+        F.transform(tokens, lambda w: F.try_element_at(F.get(lookup, _cell(w)), w)),
         lambda e, i: F.when(
             e.isNotNull(), F.struct(i.alias("pos"), e["kind"].alias("kind"), e["weight"].alias("weight"))
         ),
@@ -129,22 +122,6 @@ def _hits_by_lookup(tokens: Column, lex: Column) -> Column:
     return F.filter(tagged, lambda x: x.isNotNull())
 
 
-def _hits_by_join(texts: DataFrame, keep: list[str], text_col: str, lexicon: DataFrame) -> DataFrame:
-    ids = texts.select(*keep, F.col(text_col).alias("_text")).withColumn("_id", F.monotonically_increasing_id())
-    lex = lexicon.select(
-        F.col("token").alias("_token"),
-        F.col("kind").alias("_kind"),
-        F.coalesce(F.col("weight"), F.lit(0.0)).cast("double").alias("_weight"),
-    )
-    toks = ids.select("_id", *keep, F.posexplode_outer(tokenize(F.col("_text"))).alias("_pos", "_tok"))
-    joined = toks.join(broadcast_if_small(lex), F.col("_tok") == F.col("_token"), "left")
-    hit = F.when(
-        F.col("_kind").isNotNull(),
-        F.struct(F.col("_pos").alias("pos"), F.col("_kind").alias("kind"), F.col("_weight").alias("weight")),
-    )
-    return joined.groupBy("_id").agg(*[F.first(c).alias(c) for c in keep], F.collect_list(hit).alias("_hits"))
-
-
 def lexicon_scores(
     texts: DataFrame,
     keys: list[str],
@@ -152,20 +129,15 @@ def lexicon_scores(
     lexicon: DataFrame,
     carry: list[str] | None = None,
     score_col: str = "score",
-    map_limit: int = MAP_LOOKUP_LIMIT,
 ) -> DataFrame:
     """Score ``text_col`` on every row of ``texts``.
 
     Returns the ``keys`` and ``carry`` columns with the score, one row per
-    input row. Null or empty text scores 0.0. Lexicons above ``map_limit``
-    entries take the join path.
+    input row. Null or empty text scores 0.0.
     """
     keep = list(dict.fromkeys([*keys, *(carry or [])]))
-    lex = lexicon_map(lexicon, map_limit)
-    if lex is not None:
-        with_hits = texts.select(*keep, _hits_by_lookup(tokenize(F.col(text_col)), lex).alias("_hits"))
-    else:
-        with_hits = _hits_by_join(texts, keep, text_col, lexicon)
+    looked_up = texts.withColumn("_lookup", lookup_table(lexicon).scalar())
+    with_hits = looked_up.select(*keep, _hits(tokenize(F.col(text_col)), F.col("_lookup")).alias("_hits"))
     return _score_hits(with_hits, "_hits", score_col).select(*keep, score_col)
 
 

@@ -63,19 +63,17 @@ def brute_force(text, lexicon):
     return 0.0 if not any_valence else s / (s * s + 15) ** 0.5
 
 
-@pytest.mark.parametrize("map_limit", [L.MAP_LOOKUP_LIMIT, 0], ids=["map-lookup", "join"])
-def test_documented_scores(spark, lex, map_limit):
+def test_documented_scores(spark, lex):
     texts = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "id long, t string")
-    got = {r["id"]: r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex, map_limit=map_limit).collect()}
+    got = {r["id"]: r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex).collect()}
     for i, (t, expected) in enumerate(CASES):
         assert round(got[i], 4) == expected, t
         assert abs(got[i] - brute_force(t, LEXICON)) < 1e-12, t
 
 
-@pytest.mark.parametrize("map_limit", [L.MAP_LOOKUP_LIMIT, 0], ids=["map-lookup", "join"])
-def test_null_text_scores_zero(spark, lex, map_limit):
+def test_null_text_scores_zero(spark, lex):
     texts = spark.createDataFrame([(1, None), (2, "")], "id long, t string")
-    assert [r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex, map_limit=map_limit).collect()] == [0.0, 0.0]
+    assert [r["score"] for r in L.lexicon_scores(texts, ["id"], "t", lex).collect()] == [0.0, 0.0]
 
 
 def test_score_comments_keeps_repeats_and_drops_null_bodies(spark, lex):
@@ -89,38 +87,57 @@ def test_score_comments_keeps_repeats_and_drops_null_bodies(spark, lex):
     assert [(r["stock_symbol"], r["comments"]) for r in by] == [("AAA", 2)]
 
 
-@pytest.mark.parametrize("map_limit", [L.MAP_LOOKUP_LIMIT, 0], ids=["map-lookup", "join"])
-def test_random_texts_match_brute_force(spark, lex, map_limit):
+def test_random_texts_match_brute_force(spark, lex):
     import random
 
     rng = random.Random(7)
     vocab = [t for t, _, _ in LEXICON] + ["x", "y", "z"]
     texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) for _ in range(300)]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
-    got = {r["id"]: r["score"] for r in L.lexicon_scores(df, ["id"], "t", lex, map_limit=map_limit).collect()}
+    got = {r["id"]: r["score"] for r in L.lexicon_scores(df, ["id"], "t", lex).collect()}
     assert len(got) == len(texts)
     for i, t in enumerate(texts):
         assert abs(got[i] - brute_force(t, LEXICON)) < 1e-9, t
 
 
+def _exchanges_of_texts(plan):
+    """Hash exchanges outside the subquery that builds the lookup table."""
+    return sum("Exchange hashpartitioning" in line and "cleaned_comment" in line for line in plan.splitlines())
+
+
 def test_plan_has_no_python_udf_and_one_exchange(spark, lex, sf001):
     from newsflow.plans import comments
 
     plan = comments.lexicon_score(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert _exchanges_of_texts(plan) == 1
     per_row = comments.score_comments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in per_row
+    assert _exchanges_of_texts(per_row) == 0
 
 
-def test_map_literal_escapes_tokens(spark):
-    lex = spark.createDataFrame(
-        [("it's", "valence", 2.0), ("back\\slash", "valence", -2.0), ("it's", "valence", 9.0)],
-        "token string, kind string, weight double",
-    )
-    texts = spark.createDataFrame([(1, "it's"), (2, "back\\slash"), (3, "its")], "id long, t string")
-    got = {r["id"]: round(r["score"], 4) for r in L.lexicon_scores(texts, ["id"], "t", lex).collect()}
-    assert got == {1: 0.4588, 2: -0.4588, 3: 0.0}
+def test_repeated_and_weightless_tokens(spark):
+    entries = [
+        ("it's", "valence", 9.0), ("back\\slash", "valence", -2.0), ("it's", "valence", 2.0),
+        ("plain", "valence", None), ("quite", "booster", None), (None, "valence", 1.0),
+    ]
+    lex = spark.createDataFrame(entries, "token string, kind string, weight double")
+    texts = ["it's", "back\\slash", "its", "plain", "quite it's", "null"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    for order in (lex, lex.orderBy("weight"), lex.repartition(5)):
+        got = [round(r["score"], 4) for r in L.lexicon_scores(df, ["id"], "t", order).orderBy("id").collect()]
+        assert got == [0.4588, -0.4588, 0.0, 0.0, 0.4588, 0.0]
+
+
+def test_long_lexicon_scores_as_a_short_one(spark, lex):
+    filler = spark.range(30_000).selectExpr("concat('filler', id) token", "'valence' kind", "1.0D weight")
+    df = spark.createDataFrame(list(enumerate(t for t, _ in CASES)), "id long, t string")
+    short, long = (L.lexicon_scores(df, ["id"], "t", x).orderBy("id").collect() for x in (lex, lex.unionAll(filler)))
+    assert short == long
+
+
+def test_empty_lexicon_scores_zero(spark, lex):
+    df = spark.createDataFrame([(1, "profit")], "id long, t string")
+    assert L.lexicon_scores(df, ["id"], "t", lex.limit(0)).first()["score"] == 0.0
 
 
 def test_comments_csv_with_quotes_and_newlines(spark, lex, tmp_path):
