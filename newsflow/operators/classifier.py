@@ -14,14 +14,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StopWordsRemover, StringIndexer, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.functions.hashing import NUM_FEATURES, feature_index
-
 LABELS = ("positive", "negative", "neutral")
-SPLIT_WEIGHTS = (0.8, 0.2)
+NUM_FEATURES = 262_144
+HELD_OUT_FOLDS = 5
 SPLIT_SEED = 42
 MAX_ITER = 100
 
@@ -87,7 +87,9 @@ def term_frequencies(texts: DataFrame, num_features: int = NUM_FEATURES) -> Data
         .groupBy("text", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
-    return counts.select("text", "term", feature_index(F.col("term"), num_features).alias("feature_index"), "tf")
+    one_term = counts.withColumn("_term", F.array("term"))
+    hashed = HashingTF(inputCol="_term", outputCol="_hashed", numFeatures=num_features).transform(one_term)
+    return hashed.select("text", "term", F.unwrap_udt("_hashed")["indices"][0].alias("feature_index"), "tf")
 
 
 def idf_weights(corpus: DataFrame) -> DataFrame:
@@ -102,15 +104,27 @@ def idf_weights(corpus: DataFrame) -> DataFrame:
     return df.select("term", "df", F.log((n_docs + 1) / (F.col("df") + 1)).alias("idf"))
 
 
-def split_corpus(
-    corpus: DataFrame, weights: tuple[float, float] = SPLIT_WEIGHTS, seed: int = SPLIT_SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Seeded random train / held-out split (not stratified).
+def split_corpus(corpus: DataFrame, folds: int = HELD_OUT_FOLDS, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Train rows and held-out rows, one in ``folds``, whatever the input's layout.
 
-    The split is reproducible for the same input and layout.
+    Copies of a row are counted, then dealt to the folds in turn from one that
+    a seeded hash of the row picks, so a repeated row is in both parts in the
+    right shares and every later call holds out the same rows.
     """
-    train, test = corpus.randomSplit(list(weights), seed=seed)
-    return train, test
+    copies = corpus.groupBy(*corpus.columns).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.pmod(F.xxhash64(F.lit(seed), *corpus.columns), F.lit(folds))
+    held = F.floor((F.col("_n") + first + folds - 1) / folds) - F.floor((first + folds - 1) / folds)
+    return _repeated(copies, F.col("_n") - held), _repeated(copies, held)
+
+
+def _repeated(rows: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
+    """Each row ``times`` over, without ``_n``; a row repeated very often is made by several tasks."""
+    columns = [c for c in rows.columns if c != "_n"]
+    counted = rows.withColumn("_times", times.cast("long")).where("_times > 0")
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_times") - 1, F.lit(chunk).cast("long"))
+    chunks = counted.withColumn("_from", F.explode(starts)).repartition(*columns, "_from")
+    n = F.least(F.lit(chunk), F.col("_times") - F.col("_from")).cast("int")
+    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), n))).select(*columns)
 
 
 def keyed_split(corpus: DataFrame, key: F.Column | None = None, folds: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -233,24 +247,21 @@ def label_metrics(confusion: DataFrame) -> DataFrame:
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Non-zero coefficients and all intercepts of the fitted classifier.
 
-    The coefficient matrix is a model parameter held by the Spark driver; its
-    size is fixed by the feature width and class count, not by the data.
+    The Spark driver holds the coefficients as parameters of the model, one
+    vector a label; Spark lists their values.
     """
     lr = model.stages[-1]
-    labels = model_labels(model)
-    rows = []
     matrix = lr.coefficientMatrix.toArray()
-    for i, label in enumerate(labels):
-        for j in matrix[i].nonzero()[0].tolist():
-            rows.append((label, i, "coefficient", int(j), float(matrix[i, j])))
-        rows.append((label, i, "intercept", None, float(lr.interceptVector[i])))
-    schema = T.StructType(
-        [
-            T.StructField("label", T.StringType()),
-            T.StructField("label_index", T.IntegerType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("feature_index", T.IntegerType()),
-            T.StructField("value", T.DoubleType()),
-        ]
+    labels = [
+        (label, i, Vectors.dense(matrix[i]), float(lr.interceptVector[i])) for i, label in enumerate(model_labels(model))
+    ]
+    rows = spark.createDataFrame(labels, ["label", "label_index", "weights", "intercept"]).withColumn(
+        "label_index", F.col("label_index").cast("int")
+    )
+    weights = rows.select(
+        "label", "label_index", F.lit("coefficient").alias("kind"), F.posexplode(vector_to_array("weights")).alias("feature_index", "value")
+    )
+    intercepts = rows.select(
+        "label", "label_index", F.lit("intercept").alias("kind"), F.lit(None).cast("int").alias("feature_index"), F.col("intercept").alias("value")
     )
-    return spark.createDataFrame(rows, schema)
+    return weights.where("value <> 0").unionByName(intercepts)

@@ -1,9 +1,9 @@
 """Classifier jobs: corpus preparation, training, evaluation and scoring.
 
 The fitted model is saved under the shared checkpoint folder, in a new
-folder per training run for each corpus location; the newest complete one
-replaces earlier ones for every reader. Jobs that score load it and train
-only when no model has been saved yet.
+folder per training run for each corpus location and content; the newest
+complete one replaces earlier ones for every reader. Jobs that score load it
+and train only when no model has been saved yet or the corpus has changed.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from newsflow.operators import classifier as clf
-from newsflow.session import checkpoint_root, child_dirs, path_exists, use_utc
+from newsflow.session import checkpoint_root, child_dirs, create_empty, path_exists, use_utc
 from newsflow.sources.sizing import spread
 from newsflow.sources.tables import read_table
 
+# File that marks a model whose every part has been saved.
+COMPLETE = "_COMPLETE"
+
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned labelled corpus: complete rows with an exact label."""
@@ -29,27 +32,37 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
-    """The folder holding the models trained on ``data_dir``'s corpus."""
+    """The folder holding the models trained on ``data_dir``'s corpus as it is now."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/newsflow/models/headline-{digest}"
+    row_hash = F.xxhash64("sentiment", "text")
+    content = corpus(spark, data_dir).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(row_hash.cast("decimal(38,0)")), F.lit(0)), F.coalesce(F.bit_xor(row_hash), F.lit(0))
+    )
+    version = hashlib.sha1(repr(tuple(map(int, content.first()))).encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/newsflow/models/headline-{digest}/corpus-{version}"
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str | None:
     """The newest completely saved model for ``data_dir``, or None."""
     root = model_root(spark, data_dir)
     for name in reversed(child_dirs(spark, root)):
-        if name.startswith("trained=") and path_exists(spark, f"{root}/{name}/metadata/_SUCCESS"):
+        if name.startswith("trained=") and path_exists(spark, f"{root}/{name}/{COMPLETE}"):
             return f"{root}/{name}"
     return None
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit on the training split, save it as the newest model, return model and splits."""
-    rows = corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = clf.split_corpus(rows)
-    model = clf.fit(train)
+    train, test = clf.split_corpus(corpus(spark, data_dir))
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = clf.fit(train)
+    finally:
+        train.unpersist()
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    clf.save_model(model, f"{model_root(spark, data_dir)}/trained={stamp}-{uuid.uuid4().hex[:8]}")
+    path = f"{model_root(spark, data_dir)}/trained={stamp}-{uuid.uuid4().hex[:8]}"
+    clf.save_model(model, path)
+    create_empty(spark, f"{path}/{COMPLETE}")
     return model, train, test
 
 

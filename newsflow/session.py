@@ -74,6 +74,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, such as a completion marker."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm

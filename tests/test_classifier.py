@@ -2,16 +2,17 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 
-from newsflow.functions.hashing import term_index
 from newsflow.operators import classifier as clf
 from newsflow.plans import classifier as jobs
 
 
-def test_term_index_matches_hashing_stage(spark):
+def test_feature_index_is_the_hashing_stages(spark):
     tf = HashingTF(numFeatures=262144)
-    terms = ["profit", "rises", "falls", "gain", "", "café", "a", "ab", "abc", "abcd", "abcde", "münchen", "🚀"]
-    assert [term_index(t) for t in terms] == [tf.indexOf(t) for t in terms]
-    assert [term_index(t) for t in ["profit", "rises", "falls"]] == [151176, 138422, 97096]
+    terms = ["profit", "rises", "falls", "gain", "", "café", "ab", "abc", "abcd", "abcde", "münchen", "🚀"]
+    rows = clf.term_frequencies(spark.createDataFrame([(t,) for t in terms], "text string")).collect()
+    got = {r["term"]: r["feature_index"] for r in rows}
+    assert got == {t: tf.indexOf(t) for t in terms}
+    assert [got[t] for t in ["profit", "rises", "falls"]] == [151176, 138422, 97096]
 
 
 def test_tokens_and_stop_words(spark):
@@ -112,8 +113,9 @@ def test_term_frequencies_sum_to_token_counts(spark, sf001):
     per_text = tf.groupBy("text").agg(F.sum("tf").alias("n"))
     tokens = jobs.headline_tokens(spark, sf001).select("text", F.size("filtered").alias("n"))
     assert per_text.exceptAll(tokens).count() == 0
+    hashing = HashingTF(numFeatures=262144)
     sample = tf.limit(50).collect()
-    assert all(r["feature_index"] == term_index(r["term"]) for r in sample)
+    assert all(r["feature_index"] == hashing.indexOf(r["term"]) for r in sample)
 
 
 def test_keyed_split_is_stable_and_disjoint(spark, sf001):
@@ -160,3 +162,41 @@ def test_stated_stop_words_are_the_removers(spark):
 
     assert ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
     assert len(ENGLISH_STOP_WORDS) == 181 and {"no", "not", "up", "down"} <= set(ENGLISH_STOP_WORDS)
+
+
+def test_split_ignores_layout_and_divides_copies(spark):
+    rows = spark.range(40_000).selectExpr("'neutral' sentiment", "if(id < 25000, 'same', concat('t', id)) text")
+    train, test = clf.split_corpus(rows)
+    again_train, again_test = clf.split_corpus(rows.repartition(7))
+    assert train.unionAll(test).exceptAll(rows).isEmpty() and train.count() + test.count() == 40_000
+    assert test.exceptAll(again_test).isEmpty() and again_test.exceptAll(test).isEmpty()
+    assert train.exceptAll(again_train).isEmpty()
+    assert test.where("text = 'same'").count() == 5_000
+    assert abs(test.count() - 8_000) <= 4 * (0.16 * 40_000) ** 0.5
+
+
+def test_model_follows_the_corpus_and_must_be_complete(spark, tmp_path):
+    # A tiny corpus made up for the test.
+    rows = [("positive", "profit rises"), ("negative", "profit falls"), ("neutral", "profit flat")] * 10
+    path = str(tmp_path / "labelled_headlines.parquet")
+    spark.createDataFrame(rows, "sentiment string, text string").write.parquet(path)
+    assert jobs.model_path(spark, str(tmp_path)) is None
+    half_saved = f"{jobs.model_root(spark, str(tmp_path))}/trained=2"
+    model, _, _ = jobs.train_and_save(spark, str(tmp_path))
+    model.write().save(half_saved)
+    saved = jobs.model_path(spark, str(tmp_path))
+    assert saved is not None and saved != half_saved
+    swapped = [("negative" if s == "positive" else "positive" if s == "negative" else s, t) for s, t in rows]
+    spark.createDataFrame(swapped, "sentiment string, text string").write.mode("overwrite").parquet(path)
+    assert jobs.model_path(spark, str(tmp_path)) is None
+    scored = clf.predict(jobs.saved_model(spark, str(tmp_path)), spark.createDataFrame([("profit rises",)], "text string"))
+    assert scored.first()["predicted"] == "negative"
+
+
+def test_coefficients_are_the_models(spark, sf001, trained):
+    model = jobs.saved_model(spark, sf001)
+    matrix = model.stages[-1].coefficientMatrix.toArray()
+    rows = jobs.fit_classifier_coefficients(spark, sf001).collect()
+    weights = [r for r in rows if r["kind"] == "coefficient"]
+    assert len(weights) == (matrix != 0).sum() and len(rows) == len(weights) + 3
+    assert all(matrix[r["label_index"], r["feature_index"]] == r["value"] for r in weights)
