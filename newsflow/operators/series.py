@@ -1,17 +1,15 @@
 """Time series: counts per symbol and UTC hour or day, zero-filled.
 
-Gap filling never joins against a calendar. Each symbol's buckets are
-gathered into one map (at most one entry per hour of the window, so the
-map stays small however many rows the symbol has), the regular grid is
-generated with ``sequence`` and looked up in that map. The only shuffles
-are the two aggregations.
+Gap filling never joins against a calendar. Each bucket that has rows also
+makes the empty ones up to the symbol's next bucket, a stretch at a time, so
+that one far-off date costs rows but no large array.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import floor_hour, hour_of, ts_literal
@@ -25,6 +23,11 @@ def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")
 
 
+def stretch() -> Column:
+    """The longest part of a gap that is made as one array."""
+    return F.expr("INTERVAL 1000 DAY")
+
+
 def one_day() -> Column:
     """A one-day step for ``sequence``."""
     return F.expr("INTERVAL 1 DAY")
@@ -45,17 +48,21 @@ def fill_gaps(
     otherwise each key's grid runs from its first to its last bucket, and
     the totals are kept.
     """
-    packed = counts.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(bucket), F.struct(*values)))).alias("_cells"),
-        F.min(bucket).alias("_lo"),
-        F.max(bucket).alias("_hi"),
+    own = F.col(bucket)
+    inside = counts if lo is None else counts.where(own.between(lo, hi))
+    in_order = Window.partitionBy(*keys).orderBy(bucket)
+    before, after = F.lag(bucket).over(in_order), F.lead(bucket).over(in_order)
+    ranged = inside.select(
+        *keys,
+        *values,
+        own.alias("_own"),
+        (own if lo is None else F.when(before.isNull(), lo).otherwise(own)).alias("_from"),
+        F.coalesce(after - step, own if hi is None else hi).alias("_to"),
     )
-    start = F.col("_lo") if lo is None else lo
-    end = F.col("_hi") if hi is None else hi
-    grid = packed.select(*keys, "_cells", F.explode(F.sequence(start, end, step)).alias(bucket))
-    cell = F.try_element_at(F.col("_cells"), F.col(bucket))
+    stretches = ranged.withColumn("_from", F.explode(F.sequence("_from", "_to", stretch())))
+    grid = stretches.withColumn(bucket, F.explode(F.sequence("_from", F.least("_to", F.col("_from") + stretch() - step), step)))
     return grid.select(
-        *keys, bucket, *[F.coalesce(cell[v], F.lit(0)).cast("long").alias(v) for v in values]
+        *keys, bucket, *[F.when(own == F.col("_own"), F.col(v)).otherwise(0).cast("long").alias(v) for v in values]
     )
 
 
@@ -82,13 +89,14 @@ def hourly_volume(news: DataFrame, as_of: datetime, span: timedelta = WEEK) -> D
 
 
 def volume_matrix(daily: DataFrame) -> DataFrame:
-    """Daily counts with one column per symbol, 0 where a symbol has none.
+    """Daily counts with one column ``n_<symbol>`` per symbol, 0 where a symbol has none.
 
     The column set is the distinct symbol list, a bounded dimension; Spark
     allows up to ``spark.sql.pivotMaxValues`` (10,000 by default) columns.
     For more symbols, use the long form from ``daily_volume``.
     """
-    return daily.groupBy("day").pivot("stock_symbol").agg(F.sum("n")).na.fill(0).orderBy("day")
+    named = daily.withColumn("stock_symbol", F.concat(F.lit("n_"), "stock_symbol"))
+    return named.groupBy("day").pivot("stock_symbol").agg(F.sum("n")).na.fill(0).orderBy("day")
 
 
 def hourly_sentiment(news: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsflow.operators import alerts, kpis, series
 from newsflow.operators.news import HOUR, visible_at, with_times
@@ -94,10 +95,25 @@ def test_global_kpis(news):
 
 def test_volume_matrix_days_and_columns(news):
     m = series.volume_matrix(series.daily_volume(news, AS_OF))
-    assert "DDD" not in m.columns
+    assert "n_AAA" in m.columns and "n_DDD" not in m.columns
     assert [r["day"] for r in m.collect()] == [dt.date(2024, 3, 5), dt.date(2024, 3, 8), dt.date(2024, 3, 10)]
 
 
+def test_volume_matrix_with_a_symbol_named_day(spark, tmp_path):
+    daily = spark.createDataFrame([("DAY", dt.date(2024, 3, 5), 2)], "stock_symbol string, day date, n long")
+    series.volume_matrix(daily).write.parquet(str(tmp_path / "matrix"))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "matrix")).collect()] == [(dt.date(2024, 3, 5), 2)]
+
+
+def test_far_off_hour_fills_the_whole_gap(spark):
+    rows = [("AAA", "2024-02-29 05:00:00", 3), ("AAA", "2624-12-31 23:00:00", 1), ("BBB", "2024-01-01 00:00:00", 2)]
+    counts = spark.createDataFrame(rows, "s string, h string, n long").withColumn("h", F.to_timestamp("h"))
+    filled = series.fill_gaps(counts, ["s"], "h", ["n"], series.one_hour())
+    total = filled.groupBy("s").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).orderBy("s").collect()
+    hours = int((dt.datetime(2624, 12, 31, 23) - dt.datetime(2024, 2, 29, 5)).total_seconds() // 3600) + 1
+    assert [tuple(r) for r in total] == [("AAA", hours, 4), ("BBB", 1, 2)]
+
+
 def test_hourly_sentiment_last_hour_grid(news):
     grid = series.hourly_sentiment(news, AS_OF, HOUR).where("stock_symbol = 'AAA'").orderBy("hour").collect()
     assert [(r["hour"].hour, r["positive"], r["neutral"], r["negative"]) for r in grid] == [
