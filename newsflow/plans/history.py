@@ -84,3 +84,8 @@ def scored_table_merge(spark: SparkSession, data_dir: str, as_of: datetime = REP
     early = rows.where(F.to_timestamp("ingestion_timestamp") <= ts_literal(as_of))
     scored_store.merge_by_article(spark, target, early)
     return scored_store.merge_by_article(spark, target, rows)
+
+
+def preview_stored_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of the stored news, as a quick check that scoring has written to it."""
+    return kpis.preview(read_table(spark, data_dir, "scored_news"))

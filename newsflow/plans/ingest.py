@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import ingest
 from newsflow.session import run_dir, use_utc
-from newsflow.sources.tables import read_table
+from newsflow.sources.tables import ARTICLE_SCHEMA, read_table, table_path
 
 
 NEWS_TOPIC = "stock_news"
@@ -39,11 +39,16 @@ def publish_to_kafka(news: DataFrame, bootstrap_servers: str, topic: str = NEWS_
     )
 
 
+def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched articles, read with their fixed schema."""
+    return spark.read.schema(ARTICLE_SCHEMA).parquet(table_path(data_dir, "articles"))
+
+
 def collect_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate fetched articles, publish a message per kept row, and read
     the published messages back as the six fields and the message."""
     use_utc(spark)
-    checked = ingest.check_articles(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "watchlist"))
+    checked = ingest.check_articles(read_articles(spark, data_dir), read_table(spark, data_dir, "watchlist"))
     folder = run_dir(spark, "news_topic")
     publish_messages(ingest.to_news(checked), folder)
     return ingest.from_messages(spark.read.text(folder))
@@ -52,7 +57,7 @@ def collect_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched articles the collection drops, with the first rule failed."""
     use_utc(spark)
-    checked = ingest.check_articles(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "watchlist"))
+    checked = ingest.check_articles(read_articles(spark, data_dir), read_table(spark, data_dir, "watchlist"))
     return ingest.article_rejects(checked)
 
 
@@ -65,5 +70,5 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watchlist symbol: fetched, published and rejected rows, last fetch."""
     use_utc(spark)
     watchlist = read_table(spark, data_dir, "watchlist")
-    checked = ingest.check_articles(read_table(spark, data_dir, "articles"), watchlist)
+    checked = ingest.check_articles(read_articles(spark, data_dir), watchlist)
     return ingest.collection_coverage(checked, watchlist)

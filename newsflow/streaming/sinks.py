@@ -11,12 +11,14 @@ highest batch id, so a replay never doubles a count.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 from pyspark.errors import AnalysisException
 
 
@@ -30,6 +32,16 @@ def with_trigger(writer: DataStreamWriter, available_now: bool = True, processin
     return writer
 
 
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[None]:
+    """Hold a micro-batch while it is used, so that its stateful stages run once."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def batch_update_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``.
 
@@ -37,10 +49,10 @@ def batch_update_writer(path: str) -> Callable[[DataFrame, int], None]:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+        with kept(batch):
+            if not batch.isEmpty():
+                attempt = uuid.uuid4().hex
+                batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -75,8 +87,8 @@ def jdbc_append_writer(url: str, table: str, properties: dict[str, str]) -> Call
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.jdbc(url, table, mode="append", properties=properties)
+        with kept(batch):
+            if not batch.isEmpty():
+                batch.write.jdbc(url, table, mode="append", properties=properties)
 
     return write

@@ -105,3 +105,12 @@ def test_first_and_last_copy_tie_rules(spark):
         "AAA": 9,
         None: 4,
     }
+
+
+def test_preview_gives_five_stored_rows(spark, sf001):
+    from newsflow.plans.history import preview_stored_news
+    from newsflow.sources.tables import read_table
+
+    rows = preview_stored_news(spark, sf001)
+    assert rows.count() == 5
+    assert rows.exceptAll(read_table(spark, sf001, "scored_news")).isEmpty()
