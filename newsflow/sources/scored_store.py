@@ -71,8 +71,13 @@ def ensure_scored_table(spark: SparkSession, path: str, schema: T.StructType = S
 
 
 def append_scored(rows: DataFrame, path: str) -> None:
-    """Append typed rows; existing partitions and files are never rewritten."""
-    rows.select(*SCORED_TABLE_SCHEMA.fieldNames()).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    """Append typed rows; existing partitions and files are never rewritten.
+
+    Rows are gathered by date first, so that a date gets few files; Spark
+    splits the dates that hold much more than others.
+    """
+    by_date = rows.select(*SCORED_TABLE_SCHEMA.fieldNames()).hint("rebalance", F.col(PARTITION_COLUMN))
+    by_date.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_scored_table(spark: SparkSession, path: str, schema: T.StructType = SCORED_TABLE_SCHEMA) -> DataFrame:

@@ -124,7 +124,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def backfill(messages: DataFrame, model: PipelineModel, table: str, rejects: str) -> None:
     """Score a bounded topic read in one batch run, apart from the live table."""
-    score_messages(messages, model).write.mode("append").partitionBy("event_date").parquet(table)
+    score_messages(messages, model).hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(table)
     reject_messages(messages).write.mode("append").parquet(rejects)
 
 

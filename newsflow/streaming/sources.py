@@ -23,16 +23,19 @@ def stream_glob(path: str) -> str:
     return f"{head}{sep}[{name[0]}]{name[1:]}"
 
 
+# Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 1_000
+
+
 def read_table_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a landed Parquet table as a stream with a fixed schema.
 
-    New files added under ``path`` arrive as new micro-batches.
+    New files added under ``path`` arrive as new micro-batches; a backlog is
+    taken in several batches of at most ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_glob(path))
 
 
@@ -41,7 +44,7 @@ def read_news_topic(
     path: str | None = None,
     bootstrap_servers: str | None = None,
     topic: str = NEWS_TOPIC,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The news topic as a stream with ``kafka_partition``, ``kafka_offset``,
     ``kafka_timestamp``, ``topic`` and ``value``.

@@ -114,3 +114,17 @@ def test_preview_gives_five_stored_rows(spark, sf001):
     rows = preview_stored_news(spark, sf001)
     assert rows.count() == 5
     assert rows.exceptAll(read_table(spark, sf001, "scored_news")).isEmpty()
+
+
+def test_many_tasks_write_few_files_a_date(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from newsflow.sources.scored_store import SCORED_TABLE_SCHEMA, append_scored
+
+    dates = F.date_add(F.lit("2026-03-01").cast("date"), F.pmod(F.col("id"), F.lit(5)).cast("int"))
+    columns = [
+        (dates if f.name == "event_date" else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCORED_TABLE_SCHEMA.fields
+    ]
+    append_scored(spark.range(400).repartition(16).select(*columns), str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 400
+    assert len(list((tmp_path / "table").glob("event_date=*/*.parquet"))) <= 10
