@@ -23,6 +23,9 @@ CONTENT, METADATA = "_content", "_metadata"
 CONTENT_FEATURES, METADATA_FEATURES = 1 << 16, 1 << 10
 STEM_LETTERS = 5
 
+# Few steps, and weights for few features: this judges documents not seen before best.
+SPARSE = {"maxIter": 10, "regParam": 0.004, "elasticNetParam": 1.0}
+
 # Share of right labels that a view's sure predictions must reach on held-out documents.
 SURE = 0.98
 
@@ -60,10 +63,10 @@ def add_views(docs: DataFrame, text: str = "text", metadata: tuple[str, ...] = (
     return hasher.transform(rows).drop("_text", "_words", "_terms", *layout, *named)
 
 
-def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
+def _fit(rows: DataFrame, view: str, **settings: float) -> LogisticRegressionModel:
     """One view's model. The sample is small, so a few partitions do and save a shuffle each step."""
     out = {"predictionCol": "", "probabilityCol": f"{view}_probability", "rawPredictionCol": f"{view}_margin"}
-    return LogisticRegression(featuresCol=view, labelCol="_label", maxIter=30, regParam=0.002, **out).fit(rows.coalesce(4))
+    return LogisticRegression(featuresCol=view, labelCol="_label", **settings, **out).fit(rows.coalesce(4))
 
 
 def _margins(rows: DataFrame, *models: LogisticRegressionModel) -> DataFrame:
@@ -75,10 +78,14 @@ def _margins(rows: DataFrame, *models: LogisticRegressionModel) -> DataFrame:
 
 
 def _sure_from(held: pd.DataFrame, margin: str, label: int) -> float:
-    """The least margin, in favour of ``label``, from which held-out predictions are right often enough."""
+    """The least margin, in favour of ``label``, from which held-out predictions are right often enough.
+
+    One wrong prediction is added, so that a few right ones prove nothing.
+    """
     rows = pd.DataFrame({"m": held[margin] * (1 if label else -1), "right": held["_label"] == label})
     rows = rows.sort_values("m", ascending=False)
-    good = rows["m"][(rows["right"].expanding().mean() >= SURE) & (rows["m"] > 0)]
+    share = rows["right"].cumsum() / range(2, len(rows) + 2)
+    good = rows["m"][(share >= SURE) & (rows["m"] > 0)]
     return float(good.min()) if len(good) else float("inf")
 
 
@@ -115,7 +122,7 @@ def fit_quality(
     train, held = labelled.where("NOT _held"), labelled.where("_held")
     sets = {view: train.select(view, "_label") for view in (CONTENT, METADATA)}
     for last in [False] * rounds + [True]:
-        models = {view: _fit(rows, view) for view, rows in sets.items()}
+        models = {view: _fit(rows, view, **SPARSE) for view, rows in sets.items()}
         scored = _margins(held, *models.values())
         if last:
             break
@@ -127,7 +134,7 @@ def fit_quality(
             label = F.when(margin >= good, 1.0).when(-margin >= bad, 0.0)
             sure = guesses.select(other, label.alias("_label")).where("_label IS NOT NULL")
             sets[other] = train.select(other, "_label").unionAll(sure)
-    return QualityModel(models[CONTENT], models[METADATA], _fit(_both(scored), "_views"))
+    return QualityModel(models[CONTENT], models[METADATA], _fit(_both(scored), "_views", maxIter=10, regParam=0.002))
 
 
 def _both(rows: DataFrame) -> DataFrame:
