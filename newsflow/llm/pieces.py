@@ -4,27 +4,30 @@ For every word, a forward Viterbi pass over the lattice of pieces gives the
 best score of each prefix. That score is the exact rest cost for a backward
 A* search, which therefore yields the segmentations from best to worst. No
 piece spans a word's end, so a text's n best segmentations are the n best
-sums of its words' segmentations.
+sums of its words' segmentations. They differ only in the words whose second
+choice costs least, so only these are searched.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from array import array
 from bisect import insort
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush, nsmallest
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.words import slices
+from newsflow.llm.words import slices, spans, text_bytes
 
 SPACE = "▁"
 CACHED_WORDS = 300_000
@@ -32,23 +35,15 @@ SCHEMA = (
     "ids array<int>, score double, "
     "others array<struct<score: double, changes: array<struct<at: int, n: int, ids: array<int>>>>>"
 )
-TYPE = pa.struct(
-    {
-        "ids": pa.list_(pa.int32()),
-        "score": pa.float64(),
-        "others": pa.list_(
-            pa.struct(
-                {
-                    "score": pa.float64(),
-                    "changes": pa.list_(pa.struct({"at": pa.int32(), "n": pa.int32(), "ids": pa.list_(pa.int32())})),
-                }
-            )
-        ),
-    }
+OTHERS = pa.list_(
+    pa.struct(
+        {
+            "score": pa.float64(),
+            "changes": pa.list_(pa.struct({"at": pa.int32(), "n": pa.int32(), "ids": pa.list_(pa.int32())})),
+        }
+    )
 )
 
-_WORD = re.compile(" +[^ ]*")
-
 
 class Lattice:
     """Pieces of one model with a log-probability each.
@@ -70,10 +65,8 @@ class Lattice:
         self.longest = max(map(len, self.pieces))
         self.joins_lines = any("\n" in piece for piece in self.pieces)
         self.n_best = n_best
-        self.words: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
-        self.best: dict[str, bytes] = {}
-        self.score: dict[str, float] = {}
-        self.gap: dict[str, float] = {}
+        self.begins = {piece[:n]: self.pieces.get(piece[:n]) for piece in self.pieces for n in range(1, len(piece) + 1)}
+        self.known: dict[str, tuple[bytes, float, float]] = {}
 
     def segment(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n_best`` segmentations of ``word`` with their scores, best first."""
@@ -116,53 +109,112 @@ class Lattice:
                 heappush(queue, (total, made, start, behind + score, (ids, path)))
         return out
 
-    def learn(self, words: set[str]) -> None:
-        """Segment the words that aren't known yet."""
-        new = words.difference(self.best)
-        if new and len(self.best) > CACHED_WORDS:
-            for known in (self.words, self.best, self.score, self.gap):
-                known.clear()
-            new = words
-        for word in new:
-            ranked = self.segment(word)
-            self.words[word], self.score[word] = ranked, ranked[0][0]
-            self.best[word] = np.array(ranked[0][1], np.int32).tobytes()
-            self.gap[word] = ranked[0][0] - ranked[1][0] if len(ranked) > 1 else math.inf
-
-    def encode(self, text: str) -> dict:
-        """The best ids of a whole text, and the next best ones as changes to them."""
-        if not text:
-            return {"ids": np.empty(0, np.int32), "score": 0.0, "others": []}
-        if text[0] == " " or "  " in text or " \n" in text or self.joins_lines:
-            words = _WORD.findall(" " + text)
-        else:
-            words = [w if w[:1] == "\n" else f" {w}" for w in text.replace("\n", " \n").split(" ")]
-        self.learn(set(words))
-        best = [self.best[w] for w in words]
-        score = math.fsum(map(self.score.__getitem__, words))
+    def best(self, word: str) -> tuple[bytes, float, float]:
+        """The ids of the best segmentation as bytes, its score, and how much less the second best one scores.
+
+        The second best leaves the best path at some place for that place's second best edge.
+        """
+        begins, n = self.begins, len(word)
+        first, second = [-math.inf] * (n + 1), [-math.inf] * (n + 1)
+        first[0], edges = 0.0, [(0, ())] * (n + 1)
+        for start in range(n):
+            behind, end = first[start], start + 1
+            if not begins.get(word[start:end]):
+                spelled = word[start].encode()
+                total = behind + self.byte_score * len(spelled)
+                if total > first[end]:
+                    first[end], second[end], edges[end] = total, first[end], (start, tuple(self.bytes[b] for b in spelled))
+                elif total > second[end]:
+                    second[end] = total
+            while end <= n and (piece := begins.get(word[start:end], 0)) != 0:
+                if piece:
+                    total = behind + piece[1]
+                    if total > first[end]:
+                        first[end], second[end], edges[end] = total, first[end], (start, piece[0])
+                    elif total > second[end]:
+                        second[end] = total
+                end += 1
+        path, gap, place = [], math.inf, n
+        while place:
+            gap = min(gap, first[place] - second[place])
+            place, ids = edges[place]
+            path.append(ids)
+        return array("i", chain.from_iterable(reversed(path))).tobytes(), first[n], gap
+
+    def choices(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """What each of the ``n_best`` segmentations of ``word`` scores less than the best one, and its ids."""
+        ids, score, gap = self.known[word]
+        best = tuple(array("i", ids))
+        others = [(score - s, ids) for s, ids in self.segment(word) if ids != best] if gap < math.inf else []
+        return [(0.0, best), *others[: self.n_best - 1]]
+
+    def learn(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """What is known of each word, after segmenting the new ones."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.best(word)
+        return [self.known[word] for word in words]
+
+    def split(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct words of a column, and which word stands where: its number and row, in order.
+
+        A text begins with a space of its own. Each run of spaces begins a
+        word, and so does a newline unless the model joins lines.
+        """
+        empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        data, offsets = text_bytes(pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(empty, texts, space)))
+        begins = data == 32
+        begins[1:] &= data[:-1] != 32
+        if not self.joins_lines:
+            begins |= data == 10
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        start = np.flatnonzero(begins)
+        ends = pa.py_buffer(np.append(start, len(data)))
+        words = pa.Array.from_buffers(pa.large_string(), len(start), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+        return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(offsets, start, "right") - 1
+
+    def encode(self, texts: pa.Array) -> pa.RecordBatch:
+        """The best ids of every whole text, their score, and the next best ones as changes to them."""
+        words, word, row = self.split(texts)
+        best, score, gap = zip(*self.learn(words), strict=True) if words else ((), (), ())
+        size, score, gap = np.array([len(b) // 4 for b in best], np.int64), np.array(score, float), np.array(gap, float)
+        ids = spans(np.frombuffer(b"".join(best), np.int32), (np.cumsum(size) - size)[word], size[word])
+        place = np.append(0, np.cumsum(size[word]))
+        begin = np.searchsorted(row, np.arange(len(texts) + 1))
+        total = np.bincount(row, score[word], len(texts))
         # Only the words whose second choice costs least can differ in the n best texts.
-        near = nsmallest(self.n_best - 1, zip(map(self.gap.__getitem__, words), range(len(words)), strict=True))
+        by_gap = np.lexsort((gap[word], row))
+        others = []
+        for r, (i, j) in enumerate(pairwise(begin.tolist())):
+            near = [(k, self.choices(words[word[k]])) for k in by_gap[i : min(i + self.n_best - 1, j)].tolist()]
+            others.append(
+                [
+                    {
+                        "score": total[r] - cost,
+                        "changes": [{"at": place[k] - place[i], "n": place[k + 1] - place[k], "ids": new} for k, new in sorted(changed)],
+                    }
+                    for cost, changed in self.combine(near)[1:]
+                ]
+            )
+        lists = pa.ListArray.from_arrays(place[begin].astype(np.int32), ids)
+        return pa.RecordBatch.from_arrays([lists, pa.array(total), pa.array(others, OTHERS)], names=["ids", "score", "others"])
+
+    def combine(self, near: list[tuple[int, list]]) -> list[tuple[float, tuple]]:
+        """The ``n_best`` cheapest sets of changes to the words at the given places, with their costs."""
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
-        for gap, i in near:
-            if gap < math.inf:
-                choices = self.words[words[i]]
-                ranked = nsmallest(
-                    self.n_best,
-                    (
-                        (cost + choices[0][0] - s, (*changed, (i, ids)) if k else changed)
-                        for cost, changed in ranked
-                        for k, (s, ids) in enumerate(choices)
-                    ),
-                )
-        places = np.cumsum([0, *map(len, best)]) // 4
-        others = [
-            {
-                "score": score - cost,
-                "changes": [{"at": places[i], "n": places[i + 1] - places[i], "ids": ids} for i, ids in sorted(changed)],
-            }
-            for cost, changed in ranked[1:]
-        ]
-        return {"ids": np.frombuffer(b"".join(best), np.int32), "score": score, "others": others}
+        for k, choices in near:
+            ranked = nsmallest(
+                self.n_best,
+                (
+                    (cost + less, (*changed, (k, ids)) if c else changed)
+                    for cost, changed in ranked
+                    for c, (less, ids) in enumerate(choices)
+                ),
+            )
+        return ranked
 
 
 @cache
@@ -184,9 +236,7 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lattice = _lattice(model_file, n_best)
-            rows = pa.array([lattice.encode(t or "") for t in batch["text"].to_pylist()], TYPE)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *rows.flatten()], names=["doc_id", "ids", "score", "others"])
+            yield _lattice(model_file, n_best).encode(batch["text"]).add_column(0, "doc_id", batch["doc_id"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(encode, f"doc_id long, {SCHEMA}")
@@ -202,7 +252,9 @@ def decode_pieces(encoded: DataFrame, model_file: str, into: str = "text") -> Da
             bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
             for i in range(len(model))
         ]
+        size = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        start, data = np.cumsum(size) - size, np.frombuffer(b"".join(spelled), np.uint8)
         for batch in ids:
-            yield batch.map(lambda row: b"".join(map(spelled.__getitem__, row))[1:].decode())
+            yield batch.map(lambda row: spans(data, start[row], size[row])[1:].tobytes().decode())
 
     return encoded.withColumn(into, decode("ids"))

@@ -58,16 +58,27 @@ class Words(NamedTuple):
         return self.data[self.start[i] : self.end[j - 1]].tobytes().decode()
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a string column, and where each row begins in them; null counts as no text."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    body = texts.buffers()[2]
+    data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body is not None else np.empty(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
+def spans(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``data[start : start + size]`` of every start and size, one after the other."""
+    ends = np.cumsum(size)
+    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)]
+
+
 def split_words(texts: pa.Array, loose: bool = False) -> Words:
     """All words of a string column in order; null counts as no text.
 
     With ``loose``, ASCII punctuation counts as space and ASCII capitals as small letters.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    body = texts.buffers()[2]
-    data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body is not None else np.empty(0, np.uint8)
-    offsets = offsets - offsets[0]
+    data, offsets = text_bytes(texts)
     space = (_SPACE | _MARKS)[data] if loose else _SPACE[data]
     before, after = np.append(True, space)[: len(data)], np.append(space, True)[1:][: len(data)]
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
