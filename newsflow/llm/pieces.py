@@ -16,9 +16,10 @@ from bisect import insort
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain, pairwise
+from itertools import pairwise
 from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -65,7 +66,11 @@ class Lattice:
         self.longest = max(map(len, self.pieces))
         self.joins_lines = any("\n" in piece for piece in self.pieces)
         self.n_best = n_best
-        self.begins = {piece[:n]: self.pieces.get(piece[:n]) for piece in self.pieces for n in range(1, len(piece) + 1)}
+        self.characters = {piece for piece in self.pieces if len(piece) == 1}
+        self.finder = ahocorasick.Automaton()
+        for piece, ((i,), score) in self.pieces.items():
+            self.finder.add_word(piece, (len(piece), i, score))
+        self.finder.make_automaton()
         self.known: dict[str, tuple[bytes, float, float]] = {}
 
     def segment(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
@@ -114,32 +119,27 @@ class Lattice:
 
         The second best leaves the best path at some place for that place's second best edge.
         """
-        begins, n = self.begins, len(word)
-        first, second = [-math.inf] * (n + 1), [-math.inf] * (n + 1)
-        first[0], edges = 0.0, [(0, ())] * (n + 1)
-        for start in range(n):
-            behind, end = first[start], start + 1
-            if not begins.get(word[start:end]):
-                spelled = word[start].encode()
-                total = behind + self.byte_score * len(spelled)
-                if total > first[end]:
-                    first[end], second[end], edges[end] = total, first[end], (start, tuple(self.bytes[b] for b in spelled))
-                elif total > second[end]:
-                    second[end] = total
-            while end <= n and (piece := begins.get(word[start:end], 0)) != 0:
-                if piece:
-                    total = behind + piece[1]
-                    if total > first[end]:
-                        first[end], second[end], edges[end] = total, first[end], (start, piece[0])
-                    elif total > second[end]:
-                        second[end] = total
-                end += 1
+        if not self.characters.issuperset(word):
+            (score, ids), *others = self.segment(word)
+            return array("i", ids).tobytes(), score, score - others[0][0] if others else math.inf
+        n = len(word)
+        first, second, edges = [-math.inf] * (n + 1), [-math.inf] * (n + 1), [None] * (n + 1)
+        first[0] = 0.0
+        for last, edge in self.finder.iter(word):
+            end = last + 1
+            total = first[end - edge[0]] + edge[2]
+            if total > first[end]:
+                first[end], second[end], edges[end] = total, first[end], edge
+            elif total > second[end]:
+                second[end] = total
         path, gap, place = [], math.inf, n
         while place:
-            gap = min(gap, first[place] - second[place])
-            place, ids = edges[place]
-            path.append(ids)
-        return array("i", chain.from_iterable(reversed(path))).tobytes(), first[n], gap
+            if first[place] - second[place] < gap:
+                gap = first[place] - second[place]
+            size, i, _ = edges[place]
+            path.append(i)
+            place -= size
+        return array("i", path[::-1]).tobytes(), first[n], gap
 
     def choices(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """What each of the ``n_best`` segmentations of ``word`` scores less than the best one, and its ids."""
@@ -161,7 +161,7 @@ class Lattice:
         """The distinct words of a column, and which word stands where: its number and row, in order.
 
         A text begins with a space of its own. Each run of spaces begins a
-        word, and so does a newline unless the model joins lines.
+        word; a newline is one of its own unless the model joins lines.
         """
         empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -170,6 +170,7 @@ class Lattice:
         begins[1:] &= data[:-1] != 32
         if not self.joins_lines:
             begins |= data == 10
+            begins[1:] |= data[:-1] == 10
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         start = np.flatnonzero(begins)
         ends = pa.py_buffer(np.append(start, len(data)))
