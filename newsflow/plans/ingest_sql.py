@@ -66,3 +66,6 @@ SELECT kafka_partition, kafka_offset,
   obj AND (doc ->> 'headline') IS NOT NULL AS is_valid
 FROM v
 """
+
+# Every accepted message is stored once.
+STORED_MESSAGES_SQL = f"SELECT kafka_partition, kafka_offset, CAST(1 AS BIGINT) AS rows_written FROM ({DECODE_MESSAGES_SQL}) WHERE is_valid"

@@ -5,6 +5,8 @@ must add nothing), and returns the rows its sink holds."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.operators import ingest
 from newsflow.plans.classifier import saved_model
@@ -14,6 +16,8 @@ from newsflow.streaming import collect, counts, dedup, scoring
 from newsflow.streaming.sinks import read_latest
 from newsflow.streaming.sources import read_news_topic, read_table_stream
 
+TOPIC_FILES = 8
+
 
 def _run_twice(start) -> None:
     for _ in range(2):
@@ -35,6 +39,32 @@ def stream_score_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_scored(spark, f"{base}/table")
 
 
+def stream_score_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the scoring stream part-way, restart it, and count the stored rows of each message.
+
+    The topic is laid out as several files, one a micro-batch, so that the
+    first run has more to read when it is stopped. Every accepted message
+    should be stored once; a stored message that should have been rejected
+    gets a row too.
+    """
+    use_utc(spark)
+    model = saved_model(spark, data_dir)
+    base = run_dir(spark, "stream_score_resume")
+    topic = read_table(spark, data_dir, "news_messages")
+    topic.repartition(TOPIC_FILES, "kafka_partition", "kafka_offset").write.parquet(f"{base}/topic")
+
+    def start(available_now: bool) -> list[StreamingQuery]:
+        messages = read_news_topic(spark, f"{base}/topic", max_files_per_trigger=1)
+        return scoring.start_scoring(messages, model, f"{base}/table", f"{base}/rejects", f"{base}/checkpoint", available_now)
+
+    scoring.stop_after_commit(start(available_now=False))
+    scoring.await_all(start(available_now=True))
+    key = ["kafka_partition", "kafka_offset"]
+    written = scoring.read_scored(spark, f"{base}/table").groupBy(key).agg(F.count("*").alias("rows_written"))
+    accepted = ingest.decode_topic(topic).where("is_valid").select(key)
+    return accepted.join(written, key, "full").select(*key, F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
+
+
 def backfill_score_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole topic in one batch run, apart from the live table."""
     use_utc(spark)

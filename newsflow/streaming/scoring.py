@@ -122,6 +122,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def stop_after_commit(queries: list[StreamingQuery]) -> None:
+    """Stop each running query once it has committed a micro-batch; re-raise a failure."""
+    for q in queries:
+        while q.lastProgress is None and not q.awaitTermination(0.1):
+            pass
+        q.stop()
+
+
 def backfill(messages: DataFrame, model: PipelineModel, table: str, rejects: str) -> None:
     """Score a bounded topic read in one batch run, apart from the live table."""
     score_messages(messages, model).hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(table)

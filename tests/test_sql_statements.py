@@ -58,6 +58,7 @@ CASES = [
     (classifier.label_index, classifier_sql.LABEL_INDEX_SQL),
     (classifier.headline_tokens, classifier_sql.HEADLINE_TOKENS_SQL),
     (classifier.idf_weights, classifier_sql.IDF_WEIGHTS_SQL),
+    (stream_jobs.stream_score_resume, ingest_sql.STORED_MESSAGES_SQL),
     (stream_jobs.stream_symbol_counts, stream_counts.SYMBOL_COUNTS_SQL),
 ]
 

@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.ingest import decode_topic
 from newsflow.plans import history, ingest
+from newsflow.plans.classifier import saved_model
 from newsflow.session import run_dir
 from newsflow.sources.tables import SCORED_TEXT_SCHEMA, read_table
-from newsflow.streaming import dedup, jobs
-from newsflow.streaming.sources import read_table_stream
+from newsflow.streaming import dedup, jobs, scoring
+from newsflow.streaming.sources import read_news_topic, read_table_stream
 
 
 def test_stream_collection_equals_batch(spark, sf001):
@@ -221,3 +222,20 @@ def test_collection_as_a_live_service(spark, sf001):
     streamed = ops.from_messages(spark.read.text(f"{out}/topic"))
     batch = ingest.collect_news(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_a_stopped_run_leaves_messages_for_the_next(spark, sf001, tmp_path):
+    topic = read_table(spark, sf001, "news_messages").where("kafka_partition = 0")
+    topic.repartition(6).write.parquet(str(tmp_path / "topic"))
+    model = saved_model(spark, sf001)
+
+    def start(available_now):
+        messages = read_news_topic(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
+        return scoring.start_scoring(messages, model, *(str(tmp_path / p) for p in ("table", "rejects", "checkpoint")), available_now)
+
+    accepted = decode_topic(topic).where("is_valid").count()
+    scoring.stop_after_commit(start(False))
+    assert 0 < scoring.read_scored(spark, str(tmp_path / "table")).count() < accepted
+    scoring.await_all(start(True))
+    stored = scoring.read_scored(spark, str(tmp_path / "table"))
+    assert stored.count() == stored.select("kafka_offset").distinct().count() == accepted
