@@ -62,5 +62,22 @@ def test_later_line_runs_go(spark):
     }
 
 
+def test_a_line_of_enough_words_goes_alone(spark):
+    notice, long = "free to use and share", "one long passage on a single line " * 10
+    rows = [(1, f"a\n{notice}\nb"), (2, f"c\n{notice} \nd\nb"), (3, long), (4, f"e\n{long}"), (5, "b"), (6, "b"), (7, "四字熟語集\nb"), (8, "x\n四字熟語集")]
+    cut = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: (r.text, r.n_removed) for r in cut.collect()}
+    assert got == {
+        1: (f"a\n{notice}\nb", 0),
+        2: ("c\nd\nb", 1),
+        3: (long, 0),
+        4: ("e", 1),
+        5: ("b", 0),
+        6: ("", 1),
+        7: ("四字熟語集\nb", 0),
+        8: ("x", 1),
+    }
+
+
 def test_empty_tables(no_docs):
     assert near_copies(no_docs).count() == drop_repeated_passages(no_docs).count() == drop_repeated_lines(no_docs).count() == 0
