@@ -1,12 +1,14 @@
 """Find passages of benchmark items in documents, edited copies included.
 
-Rare word n-grams of the items are the seeds. Where a document holds one, the
-words around it are aligned with the item by the Smith-Waterman algorithm.
+A passage whose alignment with an item reaches the threshold shares a certain
+number of word pairs with it, within a certain number of words. Where a
+document does, these words are aligned with the item by the Smith-Waterman
+algorithm, so no passage at the threshold is missed, however it was edited.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,41 +19,53 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.words import ngrams, slices, split_words
 
-SEED_WORDS = 5
-COMMON_ITEMS = 10
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 200_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 SCHEMA = "doc_id long, item_id long, score double, passage string"
 
 
 class Items(NamedTuple):
-    """A block of benchmark items: word hashes, and for each seed length the sorted seeds with item and place."""
+    """A block of benchmark items: word hashes, and what a passage at the threshold has at least and at most.
+
+    ``seeds``: for each n-gram length, the sorted n-grams and their items.
+    ``need``: n-grams that the passage shares with the item. ``reach``: its words.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
-    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    seeds: dict[int, tuple[np.ndarray, np.ndarray]]
+    need: np.ndarray
+    reach: np.ndarray
 
 
-def index_items(ids: list[int], texts: list[str], seed_words: int = SEED_WORDS) -> Items:
-    """Seeds of the given items. An n-gram that more than ``COMMON_ITEMS`` items
-    share is a stock phrase and no seed, unless an item has nothing else; an
-    item shorter than ``seed_words`` is one seed as a whole."""
+def _bounds(length: int, threshold: float) -> tuple[int, int, int]:
+    """(n, need, reach) for an item of ``length`` words.
+
+    With ``m`` words matched, the score leaves room for 2 (m - threshold * length)
+    edits, each of which parts one pair of neighbours at most. Items too short
+    to be sure of a pair are found by single words.
+    """
+    least = max(1, math.ceil(threshold * length - 1e-9))
+    edits = {m: math.floor(MATCH * (m - threshold * length) + 1e-9) for m in range(least, length + 1)}
+    pairs = min((m - 1 - e for m, e in edits.items()), default=0)
+    reach = max((m + e for m, e in edits.items()), default=0)
+    return (2, pairs, reach) if pairs > 0 else (1, least, reach)
+
+
+def index_items(ids: list[int], texts: list[str], threshold: float) -> Items:
+    """All word pairs of the given items, or the words of very short ones."""
     words = split_words(pa.array(texts, pa.string()), loose=True)
     cuts = np.searchsorted(words.row, np.arange(len(texts) + 1))
+    bounds = {length: _bounds(length, threshold) for length in set(np.diff(cuts).tolist())}
+    size, need, reach = np.array([bounds[length] for length in np.diff(cuts).tolist()], np.int64).reshape(-1, 3).T
     seeds = {}
-    lengths = np.minimum(np.diff(cuts), seed_words)
-    for n in set(lengths[lengths > 0].tolist()):
+    for n in set(size.tolist()):
         grams, first = ngrams(words, n)
         item = words.row[first]
-        mine = lengths[item] == n
-        grams, first, item = grams[mine], first[mine], item[mine]
-        pairs = np.unique(np.stack([grams, item.astype(np.uint64)], 1), axis=0)
-        value, spread = np.unique(pairs[:, 0], return_counts=True)
-        rare = spread[np.searchsorted(value, grams)] <= COMMON_ITEMS
-        rare |= ~np.isin(item, item[rare])
-        order = np.argsort(grams[rare], kind="stable")
-        seeds[n] = grams[rare][order], item[rare][order], (first - cuts[item])[rare][order]
-    return Items(ids, [words.hash[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], seeds)
+        own = size[item] == n
+        pairs = np.unique(np.stack([grams[own], item[own].astype(np.uint64)], 1), axis=0)
+        seeds[n] = pairs[:, 0].copy(), pairs[:, 1].astype(np.int64)
+    return Items(ids, [words.hash[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], seeds, need, reach)
 
 
 def _ends(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -94,7 +108,7 @@ def find_leaks(
     out, ids, texts, size = [], [], [], 0
 
     def block() -> DataFrame:
-        items = docs.sparkSession.sparkContext.broadcast(index_items(ids, texts))
+        items = docs.sparkSession.sparkContext.broadcast(index_items(ids, texts, threshold))
         rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"))
         return rows.mapInArrow(lambda batches: _search(batches, items.value, threshold), SCHEMA)
 
@@ -115,36 +129,39 @@ def find_leaks(
 def _search(batches: Iterator[pa.RecordBatch], items: Items, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch["text"], loose=True)
-        starts = np.searchsorted(words.row, np.arange(batch.num_rows + 1))
-        hits = defaultdict(list)
-        for n, (seeds, item, place) in items.seeds.items():
-            grams, first = ngrams(words, n)
-            lo, hi = np.searchsorted(seeds, grams), np.searchsorted(seeds, grams, "right")
-            for i in np.flatnonzero(hi > lo):
-                for k in range(lo[i], hi[i]):
-                    hits[int(words.row[first[i]]), int(item[k])].append(int(first[i] - place[k]))
-        rows = []
-        for (row, item), begins in hits.items():
-            best, own = (threshold, -1, -1), items.words[item]
-            for lo, hi in _regions(sorted(begins), len(own)):
-                lo, hi = max(lo, int(starts[row])), min(hi, int(starts[row + 1]))
-                score, first, last = align(own, words.hash[lo:hi])
-                if score >= best[0] and (score > best[0] or best[1] < 0):
-                    best = score, lo + first, lo + last
-            if best[1] >= 0:
-                rows.append((batch["doc_id"][row].as_py(), items.ids[item], best[0], words.text(best[1], best[2] + 1)))
+        best = {}
+        for item, lo, hi in _regions(words, items):
+            own, near = items.words[item], words.hash[lo:hi]
+            if np.isin(own, near).sum() < threshold * len(own) - 1e-9 or _ends(own, near)[0] < threshold * MATCH * len(own) - 1e-9:
+                continue
+            score, first, last = align(own, near)
+            place = int(words.row[lo]), item
+            if place not in best or score > best[place][0]:
+                best[place] = score, lo + first, lo + last
+        rows = [(batch["doc_id"][row].as_py(), items.ids[item], score, words.text(a, b + 1)) for (row, item), (score, a, b) in best.items()]
         if rows:
             types = (pa.int64(), pa.int64(), pa.float64(), pa.string())
             names = ("doc_id", "item_id", "score", "passage")
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
-def _regions(begins: list[int], length: int) -> Iterator[tuple[int, int]]:
-    """Word ranges around seeds that lie within an item's length of each other."""
-    lo = hi = begins[0]
-    for at in begins[1:]:
-        if at > hi + length:
-            yield lo - length // 2, hi + length + length // 2 + 1
-            lo = at
-        hi = at
-    yield lo - length // 2, hi + length + length // 2 + 1
+def _regions(words: Words, items: Items) -> Iterator[tuple[int, int, int]]:
+    """(item, first, end): word ranges that share enough n-grams with an item, joined where they overlap."""
+    for n, (seeds, owner) in items.seeds.items():
+        grams, first = ngrams(words, n)
+        held = np.flatnonzero(np.isin(grams, seeds))
+        lo, hi = np.searchsorted(seeds, grams[held]), np.searchsorted(seeds, grams[held], "right")
+        size = hi - lo
+        item = owner[np.arange(size.sum()) + np.repeat(lo - np.cumsum(size) + size, size)]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], np.repeat(first[held], size)[order]
+        last = np.arange(len(at)) + items.need[item] - 1
+        begin = np.flatnonzero(last < len(at))
+        last = last[begin]
+        near = (item[last] == item[begin]) & (words.row[at[last]] == words.row[at[begin]]) & (at[last] - at[begin] < items.reach[item[begin]])
+        item, at, last = item[begin[near]], at[begin[near]], at[last[near]]
+        lo = np.maximum(last + n - items.reach[item], np.searchsorted(words.row, words.row[at]))
+        hi = np.minimum(at + items.reach[item], np.searchsorted(words.row, words.row[at], "right"))
+        cuts = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (lo[1:] >= hi[:-1]))[: len(item)])
+        ends = np.append(cuts[1:], len(item))[: len(cuts)] - 1
+        yield from zip(item[cuts].tolist(), lo[cuts].tolist(), hi[ends].tolist(), strict=True)

@@ -2,9 +2,12 @@
 
 import random
 
-from newsflow.llm.decontamination import find_leaks
+import pyarrow as pa
+
+from newsflow.llm.decontamination import align, find_leaks
 from newsflow.llm.hamming_search import nearest_codes, sign_code
 from newsflow.llm.quality import fit_quality, score_quality
+from newsflow.llm.words import split_words
 
 
 def test_edited_leaks_are_found(spark):
@@ -20,6 +23,26 @@ def test_edited_leaks_are_found(spark):
     assert find_leaks(docs, items.where("false")).count() == 0
 
 
+def test_leaks_match_alignment_of_all_pairs(spark):
+    """Made-up items, of which 12 differ in one word only, against copies with replaced, dropped and added words."""
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (1, 3, 4, 5, 8, 15, 15, 20, 40)]
+    items += [[*items[5][:7], f"name{i}", *items[5][8:]] for i in range(12)]
+    copies = [[w for k, word in enumerate(item) for w in ([word, "new"] if k % 2 else [word])] for item in items]
+    for item in items * 8:
+        edits = {k: rng.choice([["other"], [], ["more", item[k]]]) for k in rng.sample(range(len(item)), len(item) // 4)}
+        copies.append([w for k, word in enumerate(item) for w in edits.get(k, [word])])
+    texts = [["before", "it", *copy, "after", "it"] for copy in copies]
+    hashes = [split_words(pa.array([" ".join(t)]), loose=True).hash for t in (*items, *texts)]
+    want = {}
+    for i, item in enumerate(hashes[: len(items)]):
+        for d, text in enumerate(hashes[len(items) :]):
+            if (score := align(item, text)[0]) >= 0.6:
+                want[d, i] = score
+    docs, benchmark = (spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(x)], f"{c} long, text string") for x, c in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, benchmark).collect()} == want
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = random.Random(3)
     vectors = {i: [rng.uniform(-1, 1) for _ in range(40)] for i in range(300)} | {i: [1.0] * 40 for i in range(300, 330)}
