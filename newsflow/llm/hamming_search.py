@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ SEGMENT_BITS = 16
 # Distinct codes in one index; it takes about 50 bytes for each.
 INDEX_CODES = 4_000_000
 
+# Distinct queries that one task answers, and answers that it holds as Python objects.
+TASK_QUERIES, BATCH_ANSWERS = 50_000, 100_000
+
 
 def sign_code(vector: str, bits: int) -> Column:
     """The signs of a vector's ``bits`` components as an array of segments.
@@ -99,9 +102,13 @@ def _search(k: int):
             yield from ((number, i, d) for d, i in nearest[:k])
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
-        rows = list(found(index, queries)) if index.num_rows and queries.num_rows else []
-        query, row, distance = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.table({"query": pa.array(query, pa.int64()), "id": pa.array(row, pa.int64()), "distance": pa.array(distance, pa.int32())})
+        rows = found(index, queries) if index.num_rows and queries.num_rows else iter(())
+        names, types = ("query", "id", "distance"), (pa.int64(), pa.int64(), pa.int32())
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)], names=names)
+            for some in batched(rows, BATCH_ANSWERS)
+        ]
+        return pa.Table.from_batches(batches, pa.schema(zip(names, types, strict=True)))
 
     return search
 
@@ -114,8 +121,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     query that is among the codes finds itself. Null codes neither search nor
     are found. Equal codes are searched for once and keep their ``k`` smallest
     ids, which is all that a result can hold. With fewer than ``k`` codes, all
-    are returned. The codes are dealt over indexes of bounded size; each
-    answers every query, and the answers are merged.
+    are returned. The codes are dealt over indexes of bounded size and the
+    queries over blocks of bounded size. A task answers one block from one
+    index, and the answers are merged.
     """
     copies = Window.partitionBy("code").orderBy("id")
     index = keep(
@@ -129,10 +137,15 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         "code-index",
     )
     n = max(codes.sparkSession.sparkContext.defaultParallelism, index.count() // INDEX_CODES + 1)
-    wanted = queries.where("code IS NOT NULL").select(F.xxhash64("code").alias("query"), "code")
-    dealt = index.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(n)))
-    asked = wanted.distinct().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
-    answers = dealt.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_search(k), "query long, id long, distance int")
+    wanted = keep(queries.where("code IS NOT NULL").select(F.xxhash64("code").alias("query"), "code").distinct(), "code-queries")
+    blocks = wanted.count() // TASK_QUERIES + 1
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    dealt = index.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(n))).withColumn("block", every(blocks))
+    asked = wanted.withColumn("block", F.pmod("query", F.lit(blocks))).withColumn("part", every(n))
+    answers = dealt.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInArrow(_search(k), "query long, id long, distance int")
     order = Window.partitionBy("query").orderBy("distance", "id")
     best = answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     own = queries.where("code IS NOT NULL").select(F.col("id").alias("query_id"), F.xxhash64("code").alias("query"))

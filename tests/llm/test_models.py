@@ -3,7 +3,9 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from newsflow.llm import hamming_search
 from newsflow.llm.decontamination import align, find_leaks
 from newsflow.llm.hamming_search import nearest_codes, sign_code
 from newsflow.llm.quality import fit_quality, score_quality
@@ -57,6 +59,19 @@ def test_nearest_codes_match_brute_force(spark):
     assert not got
 
 
+def test_a_task_answers_a_bounded_number_of_queries(spark, monkeypatch):
+    codes = spark.range(400).select("id", F.array(F.col("id").cast("int"), F.lit(0)).alias("code"))
+    want = sorted(nearest_codes(codes, codes, 3).collect())
+
+    def sizes(k):
+        return lambda index, queries: pa.table({"query": queries["query"], "id": [queries.num_rows] * queries.num_rows, "distance": pa.array([0] * queries.num_rows, pa.int32())})
+
+    monkeypatch.setattr(hamming_search, "TASK_QUERIES", 50, raising=False)
+    assert sorted(nearest_codes(codes, codes, 3).collect()) == want
+    monkeypatch.setattr(hamming_search, "_search", sizes)
+    assert max(r.id for r in nearest_codes(codes, codes, 3).collect()) < 100
+
+
 def test_classifier_tells_held_out_documents_apart(spark):
     rng = random.Random(5)
     rows, labels = [], []
