@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_leaks
 from newsflow.llm import hamming_search
 from newsflow.llm.decontamination import align, find_leaks
 from newsflow.llm.hamming_search import nearest_codes, sign_code
@@ -25,6 +26,14 @@ def test_edited_leaks_are_found(spark):
     assert find_leaks(docs, items.where("false")).count() == 0
 
 
+def test_only_leaking_rows_are_dropped(spark, tmp_path):
+    item = "seven wizards brew a bitter green potion for the king tonight"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, item), (None, "clean"), (2, item), (2, "clean too"), (3, None)]
+    kept = drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (2, "clean too"), (3, None)}
+
+
 def test_leaks_match_alignment_of_all_pairs(spark):
     """Made-up items, of which 12 differ in one word only, against copies with replaced, dropped and added words."""
     rng = random.Random(11)
