@@ -14,6 +14,7 @@ from newsflow.llm.phrases import drop_repeated_passages
 from newsflow.llm.pieces import decode_pieces, encode_pieces
 from newsflow.llm.quality import fit_quality, score_quality
 from newsflow.llm.secret_scan import scan_secrets
+from newsflow.llm.token_counts import count_tokens
 from newsflow.llm.token_files import read_token_files, tokenizer_path, with_starts, write_token_files
 from newsflow.session import run_dir
 from newsflow.sources import read_table
@@ -21,6 +22,7 @@ from newsflow.sources import read_table
 SHARDS = 16
 BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_BPE, CONTEXT_TOKENS = "word_bpe_49k.json", 2048
 EMBEDDING_BITS = 64
 MIN_QUALITY = 0.5
 BASE_KINDS = ("assign", "access", "hex")
@@ -107,3 +109,9 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words, how many of them stand in passages of earlier documents, and a digest of the others."""
     cut = drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a model's context."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_BPE))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
