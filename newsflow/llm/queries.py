@@ -13,6 +13,7 @@ from newsflow.llm.packing import shard_by_bytes
 from newsflow.llm.phrases import drop_repeated_passages
 from newsflow.llm.pieces import decode_pieces, encode_pieces
 from newsflow.llm.quality import fit_quality, score_quality
+from newsflow.llm.ranked_search import index_documents, search
 from newsflow.llm.secret_scan import scan_secrets
 from newsflow.llm.token_counts import count_tokens
 from newsflow.llm.token_files import read_token_files, tokenizer_path, with_starts, write_token_files
@@ -115,3 +116,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for a model's context."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_BPE))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search(index_documents(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
