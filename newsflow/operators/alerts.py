@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.formatting import format_metric
@@ -64,9 +64,20 @@ def alert_board(
     either); fires when both periods hold rows and they differ by more
     than ``threshold``.
     """
-    facts = _hourly_facts(news, as_of, span, period)
+    return judge_hours(_hourly_facts(news, as_of, span, period), factor, threshold)
+
+
+def judge_hours(
+    facts: DataFrame, factor: float = SPIKE_FACTOR, threshold: float = SHIFT_THRESHOLD, keys: tuple[str, ...] = ("stock_symbol",)
+) -> DataFrame:
+    """Both alerts from counts by hour: one row per ``keys``.
+
+    A row of ``facts`` holds an hour's headlines (n), and its rows, positive and
+    negative ones in the last period and in the one before. Rows without an
+    hour lie outside the window and count for the periods alone.
+    """
     has_hour = F.col("hour").isNotNull()
-    per_symbol = facts.groupBy("stock_symbol").agg(
+    per_symbol = facts.groupBy(*keys).agg(
         F.sum(F.when(has_hour, F.col("n"))).alias("_sum"),
         F.min("hour").alias("_first"),
         F.max("hour").alias("last_hour"),
@@ -81,7 +92,7 @@ def alert_board(
     last_ratio = F.when(last_pn > 0, F.col("last_pos") / last_pn).otherwise(F.lit(0.0))
     prev_ratio = F.try_divide(F.col("prev_pos"), prev_pn).cast("double")
     out = per_symbol.select(
-        "stock_symbol",
+        *keys,
         "last_hour",
         last_count.alias("last_count"),
         avg.alias("avg_hourly"),
@@ -102,6 +113,55 @@ def alert_board(
     )
 
 
+def hour_counts(news: DataFrame, *more: Column) -> DataFrame:
+    """Headlines, rows, positive and negative rows by symbol and clock hour, and by ``more``."""
+    return (
+        with_symbol(news)
+        .groupBy("stock_symbol", floor_hour("event_time").alias("hour"), *more)
+        .agg(
+            F.count("headline").alias("n"),
+            F.count(F.lit(1)).alias("rows"),
+            _flag(F.col("sentiment") == "positive").alias("pos"),
+            _flag(F.col("sentiment") == "negative").alias("neg"),
+        )
+    )
+
+
+def in_periods(counts: DataFrame, last: Column, prev: Column) -> DataFrame:
+    """Counts by hour with those of the last period and of the one before apart, as ``judge_hours`` takes them."""
+    periods = {f"{name}_{c}": F.when(within, F.col(c)).otherwise(0) for name, within in (("last", last), ("prev", prev)) for c in ("rows", "pos", "neg")}
+    return counts.withColumns(periods)
+
+
+def alert_history(
+    news: DataFrame,
+    first: datetime,
+    last: datetime,
+    span: timedelta = WEEK,
+    factor: float = SPIKE_FACTOR,
+    threshold: float = SHIFT_THRESHOLD,
+) -> DataFrame:
+    """The alerts that ``alert_board`` would have given at every full hour from ``first`` to ``last``.
+
+    ``span`` is a number of whole hours. The news is read once: rows are
+    counted by the hour they are about and the first instant that knows them.
+    A count is in force from there until the hour's next late arrival, or until
+    the hour leaves the window, and only these counts are laid out over the
+    instants. Quiet pairs of instant and symbol give no row.
+    """
+    known = F.greatest(floor_hour(F.col("ingestion_ts") + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")), ts_literal(first))
+    leaves = F.least(F.col("hour") + F.lit(span), ts_literal(last))
+    arrivals = hour_counts(news.where(F.col("ingestion_ts") <= ts_literal(last)), known.alias("known")).where(F.col("known") <= leaves)
+    by_hour = Window.partitionBy("stock_symbol", "hour").orderBy("known")
+    sums = {c: F.sum(c).over(by_hour) for c in ("n", "rows", "pos", "neg")}
+    until = F.least(leaves, F.lead("known").over(by_hour) - F.lit(HOUR))
+    instants = F.explode(F.sequence("known", "until", F.lit(HOUR))).alias("as_of")
+    held = arrivals.withColumns({**sums, "until": until}).select("stock_symbol", "hour", *sums, instants)
+    age = F.timestamp_diff("HOUR", F.col("hour"), F.col("as_of"))
+    board = judge_hours(in_periods(held, age <= 1, age == 2), factor, threshold, ("as_of", "stock_symbol"))
+    return board.where("is_spike OR is_shift")
+
+
 def volume_spikes(news: DataFrame, as_of: datetime, span: timedelta = WEEK, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Per symbol: last observed hour, its count, the hourly mean and the flag."""
     return alert_board(news, as_of, span=span, factor=factor).select(

@@ -19,6 +19,11 @@ from newsflow.session import use_utc
 from newsflow.sources import scored_store
 from newsflow.sources.tables import read_table
 
+BOARD_COLUMNS = ("stock_symbol", "last_hour", "last_count", "avg_hourly", "is_spike", "prev_ratio", "last_ratio", "is_shift")
+
+# The instants over which alerts are replayed unless others are given: three weeks of full hours.
+BACKTEST_FROM, BACKTEST_TO = datetime(2026, 3, 8), datetime(2026, 3, 29)
+
 
 def news_at(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The typed news rows stored at or before ``as_of``, from the stored text table."""
@@ -135,9 +140,15 @@ def hourly_baseline(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
 
 def alert_board(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Per symbol: volume-spike and sentiment-shift alerts with their figures."""
-    return alerts.alert_board(news_at(spark, data_dir, as_of), as_of).select(
-        "stock_symbol", "last_hour", "last_count", "avg_hourly", "is_spike", "prev_ratio", "last_ratio", "is_shift"
-    )
+    return alerts.alert_board(news_at(spark, data_dir, as_of), as_of).select(*BOARD_COLUMNS)
+
+
+def alert_backtest(
+    spark: SparkSession, data_dir: str, first: datetime = BACKTEST_FROM, last: datetime = BACKTEST_TO
+) -> DataFrame:
+    """The alerts that would have fired at every full hour from ``first`` to ``last``, with what was known then."""
+    use_utc(spark)
+    return alerts.alert_history(with_times(read_table(spark, data_dir, "scored_news")), first, last).select("as_of", *BOARD_COLUMNS)
 
 
 def volume_spikes(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:

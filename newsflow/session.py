@@ -88,3 +88,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(root):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; callers pass only folders that they made in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -4,15 +4,18 @@ must add nothing), and returns the rows its sink holds."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.operators import ingest
+from newsflow.plans import REPORT_AS_OF
 from newsflow.plans.classifier import saved_model
 from newsflow.session import run_dir, use_utc
 from newsflow.sources.tables import ARTICLE_SCHEMA, SCORED_TEXT_SCHEMA, read_table, table_path
-from newsflow.streaming import collect, counts, dedup, scoring
+from newsflow.streaming import alerts, collect, counts, dedup, scoring, symbols
 from newsflow.streaming.sinks import read_latest
 from newsflow.streaming.sources import read_news_topic, read_table_stream
 
@@ -139,3 +142,30 @@ def stream_dedup_news(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return dedup.read_first_arrivals(spark, f"{base}/table")
+
+
+def stream_alert_board(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Both alerts per symbol over the hours closed by ``as_of``, kept up by the scored stream."""
+    use_utc(spark)
+    base = run_dir(spark, "stream_alert_board")
+    _run_twice(
+        lambda: alerts.start_alert_board(
+            read_table_stream(spark, table_path(data_dir, "scored_news"), SCORED_TEXT_SCHEMA),
+            f"{base}/table",
+            f"{base}/checkpoint",
+            clock=lambda: as_of,
+        )
+    )
+    return alerts.read_board(spark, f"{base}/table")
+
+
+def symbol_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All symbols of the scored stream and when each was first stored."""
+    use_utc(spark)
+    base = run_dir(spark, "symbol_register")
+    _run_twice(
+        lambda: symbols.start_symbol_register(
+            read_table_stream(spark, table_path(data_dir, "scored_news"), SCORED_TEXT_SCHEMA), f"{base}/table", f"{base}/checkpoint"
+        )
+    )
+    return symbols.read_register(spark, f"{base}/table")
