@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow.operators import dedup, kpis
 from newsflow.operators.news import visible_at, with_times
 from newsflow.plans import REPORT_AS_OF
-from newsflow.session import run_dir, use_utc
+from newsflow.session import child_dirs, run_dir, use_utc
 from newsflow.sources import scored_store
-from newsflow.sources.tables import read_table
-from newsflow.functions.times import ts_literal
+from newsflow.sources.parts import MergeCounts, PartTable
+from newsflow.sources.tables import SCORED_TEXT_SCHEMA, read_table
+from newsflow.functions.times import parse_ingestion, parse_utc, ts_literal
+
+# Pieces of one publication date in the table of articles; a larger table takes more.
+ARTICLE_SPLITS = 4
+ARTICLE_TABLE_SCHEMA = T.StructType([*SCORED_TEXT_SCHEMA.fields, T.StructField("part", T.StringType())])
+DAILY_MERGE_SCHEMA = (
+    "ingest_date date, arrived long, inserted long, replaced long, articles_after long, parts_total long, parts_rewritten long"
+)
 
 
 def _news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +95,36 @@ def scored_table_merge(spark: SparkSession, data_dir: str, as_of: datetime = REP
     return scored_store.merge_by_article(spark, target, rows)
 
 
+def article_part(splits: int = ARTICLE_SPLITS) -> Column:
+    """The part of the article table that a row belongs to: its publication date, in several pieces.
+
+    A day's arrivals were mostly published in the days before, so they touch few parts.
+    """
+    date = F.coalesce(F.to_date(parse_utc("published_at")).cast("string"), F.lit("undated"))
+    return F.concat_ws("_", date, F.pmod(F.xxhash64(*dedup.ARTICLE_KEY), F.lit(splits)))
+
+
+def merge_articles(table: PartTable, arrivals: DataFrame) -> MergeCounts:
+    """Merge stored rows into a table of articles: of each article the copy with the greatest row_id."""
+    return table.merge(dedup.last_copies(arrivals).withColumn("part", article_part()), dedup.ARTICLE_KEY)
+
+
+def merge_daily_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the news day by day, as it was stored, into a table of articles; one row of figures a day."""
+    use_utc(spark)
+    base = run_dir(spark, "daily_merge")
+    table = PartTable(spark, f"{base}/articles", ARTICLE_TABLE_SCHEMA, "part")
+    # Each day's arrivals are landed apart, so that a merge reads no others.
+    landed = read_table(spark, data_dir, "scored_news").withColumn("ingest_date", F.to_date(parse_ingestion("ingestion_timestamp")))
+    landed.hint("rebalance", F.col("ingest_date")).write.partitionBy("ingest_date").parquet(f"{base}/landed")
+    figures = []
+    for folder in child_dirs(spark, f"{base}/landed"):
+        arrivals = spark.read.schema(SCORED_TEXT_SCHEMA).parquet(f"{base}/landed/{folder}")
+        day = date.fromisoformat(folder.partition("=")[2])
+        figures.append((day, arrivals.count(), *merge_articles(table, arrivals)))
+    return spark.createDataFrame(figures, DAILY_MERGE_SCHEMA)
+
+
 def preview_stored_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the stored news, as a quick check that scoring has written to it."""
     return kpis.preview(read_table(spark, data_dir, "scored_news"))

@@ -94,3 +94,23 @@ def remove_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder with all it holds; callers pass only folders that they made in the same run."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return "\n".join(row[0] for row in spark.read.text(path, wholetext=True).collect())
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file in a new folder, which appears once the file is complete.
+
+    Raises FileExistsError if the folder is there already.
+    """
+    jvm = spark.sparkContext._jvm
+    target, draft = (jvm.org.apache.hadoop.fs.Path(p) for p in (folder, f"{folder}.{uuid.uuid4().hex}.draft"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(draft, name), False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(folder)
