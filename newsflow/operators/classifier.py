@@ -10,14 +10,17 @@ the model's own label list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StopWordsRemover, StringIndexer, Tokenizer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StopWordsRemover, StringIndexer, Tokenizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 LABELS = ("positive", "negative", "neutral")
 NUM_FEATURES = 262_144
@@ -25,6 +28,9 @@ HELD_OUT_FOLDS = 5
 SPLIT_SEED = 42
 MAX_ITER = 100
 
+# Training rows that one task takes.
+ROWS_PER_TASK = 100_000
+
 
 def name_corpus_columns(df: DataFrame) -> DataFrame:
     """Name the first two columns ``sentiment`` and ``text``; keep the rest."""
@@ -137,8 +143,61 @@ def keyed_split(corpus: DataFrame, key: F.Column | None = None, folds: int = 5)
     return corpus.where(k != 0), corpus.where(k == 0)
 
 
-def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER) -> Pipeline:
-    """The six-stage classifier pipeline, unfitted."""
+def deal_folds(corpus: DataFrame, folds: int, seed: int = SPLIT_SEED) -> DataFrame:
+    """The corpus with a ``fold`` from 0 on; copies of a row are dealt to all folds in turn."""
+    copies = corpus.groupBy(*corpus.columns).agg(F.count(F.lit(1)).alias("_all"))
+    first = F.pmod(F.xxhash64(F.lit(seed), *corpus.columns), F.lit(folds))
+    dealt = copies.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    turn = F.pmod(F.col("fold") - first, F.lit(folds))
+    return _repeated(dealt.withColumn("_n", F.floor((F.col("_all") + folds - 1 - turn) / folds)).drop("_all"), F.col("_n"))
+
+
+def gathered(train: DataFrame) -> DataFrame:
+    """Training rows in as few tasks as their number asks for.
+
+    Every step of a fit sums up one large gradient from each task.
+    """
+    return train.coalesce(1 + train.count() // ROWS_PER_TASK)
+
+
+def fit_each(train: DataFrame, strengths: tuple[float, ...]) -> Iterator[tuple[float, PipelineModel]]:
+    """A model for each regularisation strength; they share the stages before the last, which are fitted once.
+
+    Terms that the training rows lack have no weight in any model, so they are
+    left out, and a step of the fit costs as much as the vocabulary is large.
+    """
+    *stages, last = pipeline().getStages()
+    features = Pipeline(stages=stages).fit(train)
+    held = [i for i, n in enumerate(features.stages[-1].docFreq) if n] or [0]
+    slicer = VectorSlicer(inputCol="features", outputCol="held_features", indices=held)
+    features = PipelineModel([*features.stages, slicer])
+    last = last.copy({last.featuresCol: "held_features"})
+    rows = features.transform(train).select("label", "held_features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for strength in strengths:
+            yield strength, PipelineModel([*features.stages, last.copy({last.regParam: strength}).fit(rows)])
+    finally:
+        rows.unpersist()
+
+
+def cross_validate(corpus: DataFrame, strengths: tuple[float, ...], folds: int) -> dict[float, int]:
+    """How many rows each regularisation strength gets right, each row judged by a model that hasn't seen its fold."""
+    dealt = deal_folds(corpus, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    right = dict.fromkeys(strengths, 0)
+    try:
+        for fold in range(folds):
+            train, held = dealt.where(F.col("fold") != fold).drop("fold"), dealt.where(F.col("fold") == fold)
+            if held.isEmpty() or train.isEmpty():
+                continue
+            for strength, model in fit_each(gathered(train), strengths):
+                right[strength] += predict(model, held).where("predicted = sentiment").count()
+    finally:
+        dealt.unpersist()
+    return right
+
+
+def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER, reg_param: float = 0.0) -> Pipeline:
+    """The six-stage classifier pipeline, unfitted; ``reg_param`` is the strength of its L2 regularisation."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc"),
@@ -147,15 +206,15 @@ def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER) -> Pipe
             HashingTF(inputCol="filtered_words", outputCol="raw_features", numFeatures=num_features),
             IDF(inputCol="raw_features", outputCol="features"),
             LogisticRegression(
-                featuresCol="features", labelCol="label", family="auto", regParam=0.0, maxIter=max_iter
+                featuresCol="features", labelCol="label", family="auto", regParam=reg_param, maxIter=max_iter
             ),
         ]
     )
 
 
-def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER) -> PipelineModel:
+def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER, reg_param: float = 0.0) -> PipelineModel:
     """Fit the pipeline on the training rows."""
-    return pipeline(num_features, max_iter).fit(train)
+    return pipeline(num_features, max_iter, reg_param).fit(train)
 
 
 def save_model(model: PipelineModel, path: str) -> None:

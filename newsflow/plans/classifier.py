@@ -20,11 +20,20 @@ from pyspark.storagelevel import StorageLevel
 from newsflow.operators import classifier as clf
 from newsflow.session import checkpoint_root, child_dirs, create_empty, path_exists, use_utc
 from newsflow.sources.sizing import spread
-from newsflow.sources.tables import read_table
+from newsflow.sources.tables import read_labelled_csv, read_table, table_path
 
 # File that marks a model whose every part has been saved.
 COMPLETE = "_COMPLETE"
 
+# L2 regularisation strengths to choose from, and parts of the corpus that each are judged by a model of the others.
+L2_STRENGTHS, TUNING_FOLDS = (0.0, 0.001, 0.01, 0.1), 3
+
+
+def load_training_file(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
+    """Add a headerless Latin-1 training file to the corpus that the classifier jobs read under ``data_dir``."""
+    read_labelled_csv(spark, path).write.mode("append").parquet(table_path(data_dir, "labelled_headlines"))
+    return read_table(spark, data_dir, "labelled_headlines")
+
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned labelled corpus: complete rows with an exact label."""
@@ -54,16 +63,26 @@ def model_path(spark: SparkSession, data_dir: str) -> str | None:
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit on the training split, save it as the newest model, return model and splits."""
     train, test = clf.split_corpus(corpus(spark, data_dir))
+    model = fit_cached(train)
+    save_as_newest(spark, data_dir, model)
+    return model, train, test
+
+
+def fit_cached(train: DataFrame, **settings: float) -> PipelineModel:
+    """Fit on rows that are read once."""
     train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = clf.fit(train)
+        return clf.fit(clf.gathered(train), **settings)
     finally:
         train.unpersist()
+
+
+def save_as_newest(spark: SparkSession, data_dir: str, model: PipelineModel) -> None:
+    """Save a model for ``data_dir``, where it replaces earlier ones for every job that loads it."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     path = f"{model_root(spark, data_dir)}/trained={stamp}-{uuid.uuid4().hex[:8]}"
     clf.save_model(model, path)
     create_empty(spark, f"{path}/{COMPLETE}")
-    return model, train, test
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -120,6 +139,20 @@ def train_headline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select("n_train", "n_test", "accuracy", order.alias("label_order"))
 
 
+def tune_headline_classifier(spark: SparkSession, data_dir: str, strengths: tuple[float, ...] = L2_STRENGTHS) -> DataFrame:
+    """Accuracy of each regularisation strength over three folds; the best one's model is trained on all rows and saved."""
+    use_utc(spark)
+    rows = corpus(spark, data_dir).select("sentiment", "text")
+    right = clf.cross_validate(rows, strengths, TUNING_FOLDS)
+    n = rows.count()
+    # A corpus without rows leaves nothing to choose by and nothing to train on.
+    best = min(strengths, key=lambda strength: (-right[strength], strength))
+    if n:
+        save_as_newest(spark, data_dir, fit_cached(rows, reg_param=best))
+    figures = [(strength, n, right[strength] / n if n else None, strength == best) for strength in strengths]
+    return spark.createDataFrame(figures, "reg_param double, n_scored long, accuracy double, is_best boolean")
+
+
 def batch_score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every cleaned corpus row with the saved model."""
     model = saved_model(spark, data_dir)

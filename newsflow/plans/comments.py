@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import lexicon
-from newsflow.sources.tables import read_comments_csv, read_table
+from newsflow.sources.tables import read_comments_csv, read_table, table_path
 
 
 def lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +20,10 @@ def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.score_comments(read_table(spark, data_dir, "forum_comments"), read_table(spark, data_dir, "lexicon"))
 
 
-def score_comments_csv(spark: SparkSession, comments_csv: str, lexicon_path: str) -> DataFrame:
-    """The same job over a comments CSV file (header, quoted multi-line fields)."""
-    return lexicon.score_comments(read_comments_csv(spark, comments_csv), spark.read.parquet(lexicon_path))
+def load_comments_file(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
+    """Add a comments CSV file to the table that the comment jobs read under ``data_dir``."""
+    read_comments_csv(spark, path).write.mode("append").parquet(table_path(data_dir, "forum_comments"))
+    return read_table(spark, data_dir, "forum_comments")
 
 
 def comment_sentiment_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw result of the per-symbol news fetch, as landed.
@@ -75,34 +76,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_labelled_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Headerless ISO-8859-1 CSV whose first two columns are label and text.
+# Stands for a quoted empty text while a CSV file is read; an unquoted empty field is null.
+_EMPTY = "\x00empty\x00"
 
-    Columns are named by position; any further columns keep their names.
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """A CSV file whose texts may be quoted, with doubled quotes and line breaks inside.
+
+    A file with line breaks in its fields can't be split, so one task reads
+    each file; land large tables as many files.
     """
-    reader = spark.read.option("header", "false").option("encoding", "ISO-8859-1").option("sep", ",")
-    if infer_schema:
-        df = reader.option("inferSchema", "true").csv(path)
-    else:
-        df = reader.schema(CORPUS_SCHEMA).csv(path)
-    first, second, *rest = df.columns
-    return df.toDF("sentiment", "text", *rest)
+    reader = spark.read.schema(schema).options(sep=",", quote='"', escape='"', multiLine="true", emptyValue=_EMPTY, **options)
+    texts = {f.name: F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)) for f in schema if f.dataType == T.StringType()}
+    return reader.csv(path).withColumns(texts)
 
 
-def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Comments CSV with a header, doubled-quote escapes and multi-line fields.
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ISO-8859-1 CSV whose two columns are label and text."""
+    return _read_csv(spark, path, CORPUS_SCHEMA, header="false", encoding="ISO-8859-1")
 
-    A multi-line CSV file cannot be split, so one task reads each file;
-    land comments as many files to read them in parallel.
-    """
-    return (
-        spark.read.schema(COMMENT_SCHEMA)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .csv(path)
-    )
+
+def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """UTF-8 comments CSV with a header line."""
+    return _read_csv(spark, path, COMMENT_SCHEMA, header="true")
 
 
 def read_articles_json(spark: SparkSession, path: str) -> DataFrame:

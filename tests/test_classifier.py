@@ -50,13 +50,37 @@ def test_clean_corpus_guards(spark):
     assert got == [("negative", ""), ("positive", "café, x")]
 
 
-def test_corpus_csv_reader_latin1(spark, tmp_path):
-    from newsflow.sources.tables import read_labelled_csv
-
+def test_training_file_keeps_texts_as_they_are(spark, tmp_path):
+    # A training file made up for the test: quotes, a comma, a line break, a backslash, empty text and null.
+    texts = ["café, x", 'he said ""up, then down"" today', "two\nlines", "back\\slash\\", " spaced ", "", None]
     path = tmp_path / "corpus.csv"
-    path.write_bytes('positive,"caf\xe9, x"\nneutral,""\n'.encode("latin-1"))
-    rows = [tuple(r) for r in read_labelled_csv(spark, str(path)).collect()]
-    assert rows[0] == ("positive", "café, x")
+    path.write_bytes("\n".join('"neutral",' + ("" if t is None else f'"{t}"') for t in texts).encode("latin-1"))
+    loaded = jobs.load_training_file(spark, str(path), str(tmp_path / "tables"))
+    assert {r.text for r in loaded.collect()} == {t and t.replace('""', '"') for t in texts}
+    assert jobs.corpus_clean(spark, str(tmp_path / "tables")).count() == len(texts) - 1
+    assert jobs.load_training_file(spark, str(path), str(tmp_path / "tables")).count() == 2 * len(texts)
+
+
+def test_folds_hold_each_row_once(spark):
+    rows = [("neutral", f"t{i % 7}") for i in range(100)] + [("positive", "one")]
+    corpus = spark.createDataFrame(rows, "sentiment string, text string")
+    dealt = clf.deal_folds(corpus, 3)
+    assert sorted(tuple(r)[:2] for r in dealt.collect()) == sorted(rows)
+    per_fold = {r[0]: r[1] for r in dealt.where("text <> 'one'").groupBy("fold").count().collect()}
+    assert set(per_fold) == {0, 1, 2} and all(28 <= n <= 38 for n in per_fold.values())
+
+
+def test_tuning_saves_the_best_model(spark, sf001, tmp_path):
+    # A tenth of the corpus, in a folder of its own, so that other tests keep their model.
+    data_dir = str(tmp_path)
+    jobs.read_table(spark, sf001, "labelled_headlines").where("abs(hash(text)) % 10 = 0").write.parquet(f"{data_dir}/labelled_headlines.parquet")
+    rows = jobs.tune_headline_classifier(spark, data_dir).collect()
+    n = jobs.corpus_clean(spark, data_dir).count()
+    assert [r.reg_param for r in rows] == [0.0, 0.001, 0.01, 0.1] and all(r.n_scored == n for r in rows)
+    best = max(r.accuracy for r in rows)
+    assert [r.is_best for r in rows] == [r.reg_param == min(x.reg_param for x in rows if x.accuracy == best) for r in rows]
+    saved = jobs.saved_model(spark, data_dir)
+    assert saved.stages[-1].getOrDefault("regParam") == next(r.reg_param for r in rows if r.is_best)
 
 
 def test_split_sizes_and_multiset(spark, sf001):
