@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsflow.operators import lexicon
+from newsflow.operators import lead_lag, lexicon
+from newsflow.operators.news import with_times
+from newsflow.session import use_utc
 from newsflow.sources.tables import read_comments_csv, read_table, table_path
 
 
@@ -39,3 +41,11 @@ def news_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "forum_comments"), read_table(spark, data_dir, "lexicon")
     )
     return lexicon.news_comment_sentiment(read_table(spark, data_dir, "scored_news"), by_symbol)
+
+
+def news_forum_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and lag of up to three days, how daily news tone and forum tone correlate."""
+    use_utc(spark)
+    news = lead_lag.news_tone(with_times(read_table(spark, data_dir, "scored_news")))
+    forum = lead_lag.forum_tone(read_table(spark, data_dir, "forum_comments"), read_table(spark, data_dir, "lexicon"))
+    return lead_lag.lead_lag(news, forum)

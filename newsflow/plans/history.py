@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,6 +96,28 @@ def scored_table_merge(spark: SparkSession, data_dir: str, as_of: datetime = REP
     return scored_store.merge_by_article(spark, target, rows)
 
 
+def news_catalog_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, name: str | None = None
+) -> DataFrame:
+    """Keep the news as a named table: rows of each date after the arrivals up to ``as_of``, and after the later ones.
+
+    Without a ``name``, the table gets one of its own.
+    """
+    use_utc(spark)
+    name, base = name or f"scored_news_{uuid.uuid4().hex}", run_dir(spark, "named_table")
+    rows = scored_store.to_scored_rows(read_table(spark, data_dir, "scored_news"))
+    early = F.col("ingestion_timestamp") <= ts_literal(as_of)
+    scored_store.ensure_named_table(spark, name, f"{base}/table")
+    scored_store.append_named(rows.where(early), name)
+    # Counted now, since the table goes on to grow.
+    spark.table(name).groupBy("event_date").agg(F.count("*").alias("rows_first")).write.parquet(f"{base}/first")
+    scored_store.ensure_named_table(spark, name, f"{base}/table")
+    scored_store.append_named(rows.where(~early), name)
+    total = spark.table(name).groupBy("event_date").agg(F.count("*").alias("rows_total"))
+    first = spark.read.schema("event_date date, rows_first long").parquet(f"{base}/first")
+    return total.join(first, "event_date", "left").select("event_date", F.coalesce("rows_first", F.lit(0)).cast("long").alias("rows_first"), "rows_total")
+
+
 def article_part(splits: int = ARTICLE_SPLITS) -> Column:
     """The part of the article table that a row belongs to: its publication date, in several pieces.
 

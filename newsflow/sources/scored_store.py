@@ -90,6 +90,20 @@ def read_scored_table(spark: SparkSession, path: str, schema: T.StructType = SCO
         return spark.createDataFrame([], schema)
 
 
+def ensure_named_table(spark: SparkSession, name: str, location: str, schema: T.StructType = SCORED_TABLE_SCHEMA) -> None:
+    """Create the table in Spark's catalog if it is absent, partitioned by date, with its files at ``location``."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
+    )
+
+
+def append_named(rows: DataFrame, name: str) -> None:
+    """Append typed rows to a table of the catalog; queries by its name see them, new dates included."""
+    by_date = rows.select(*rows.sparkSession.table(name).columns).hint("rebalance", F.col(PARTITION_COLUMN))
+    by_date.write.insertInto(name)
+
+
 def _key_match(left: str, right: str, key: tuple[str, ...]) -> Column:
     cond = None
     for k in key:

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsflow.functions.times import ts_literal
 from newsflow.operators import ingest
+from newsflow.operators.news import DAY
 from newsflow.plans import REPORT_AS_OF
 from newsflow.plans.classifier import saved_model
 from newsflow.session import run_dir, use_utc
 from newsflow.sources.tables import ARTICLE_SCHEMA, SCORED_TEXT_SCHEMA, read_table, table_path
 from newsflow.streaming import alerts, collect, counts, dedup, scoring, symbols
 from newsflow.streaming.sinks import read_latest
-from newsflow.streaming.sources import read_news_topic, read_table_stream
+from newsflow.streaming.sources import read_news_topic, read_published, read_table_stream
 
 TOPIC_FILES = 8
 
@@ -169,3 +171,37 @@ def symbol_register(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return symbols.read_register(spark, f"{base}/table")
+
+
+def collect_score_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Collect, score and store the articles fetched by ``as_of``, then report each symbol from the stored table.
+
+    The scoring stream reads what the collection stream has published. It is
+    stopped after a first part and goes on from its checkpoint.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "collect_score_report")
+    articles = read_table_stream(spark, table_path(data_dir, "articles"), ARTICLE_SCHEMA).where(F.col("fetched_at") <= ts_literal(as_of))
+    watchlist = read_table(spark, data_dir, "watchlist")
+    scoring.await_all([collect.start_collection(articles, watchlist, f"{base}/topic", f"{base}/collection")])
+    model = saved_model(spark, data_dir)
+
+    def start(available_now: bool) -> list[StreamingQuery]:
+        messages = read_published(spark, f"{base}/topic", max_files_per_trigger=1)
+        return scoring.start_scoring(messages, model, f"{base}/table", f"{base}/rejects", f"{base}/scoring", available_now)
+
+    scoring.stop_after_commit(start(available_now=False))
+    scoring.await_all(start(available_now=True))
+    return stored_overview(scoring.read_scored(spark, f"{base}/table"), as_of)
+
+
+def stored_overview(stored: DataFrame, as_of: datetime) -> DataFrame:
+    """Per symbol: all stored rows, and number, tone and latest publication of those published in the last 24 hours."""
+    recent = F.col("published_at") >= ts_literal(as_of - DAY)
+    tones = [F.count_if(recent & (F.col("sentiment") == tone)).alias(tone) for tone in ("positive", "neutral", "negative")]
+    return stored.groupBy("stock_symbol").agg(
+        F.count("*").alias("stored"),
+        F.count_if(recent).alias("total"),
+        *tones,
+        F.max(F.when(recent, F.col("published_at"))).alias("latest_published_at"),
+    )

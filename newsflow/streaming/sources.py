@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.sources.tables import TOPIC_SCHEMA
@@ -71,3 +72,10 @@ def read_news_topic(
     if path is None:
         raise ValueError("give either a topic path or Kafka bootstrap servers")
     return read_table_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
+
+
+def read_published(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Messages that the collection job published as lines under ``folder``, as the news topic; they have no offsets."""
+    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(folder)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in TOPIC_SCHEMA if f.name != "value"}
+    return lines.withColumn("value", F.col("value").cast("binary")).withColumns(absent).select(*TOPIC_SCHEMA.fieldNames())
