@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice, pairwise
 
 import numpy as np
@@ -31,7 +32,9 @@ from newsflow.llm.store import open_store
 from newsflow.llm.words import slices
 
 HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
-CACHED_WORDS = 1_000_000
+
+# Words that a worker process remembers; longer ones, such as unspaced paragraphs, are encoded each time.
+CACHED_WORDS, CACHED_CHARS = 700_000, 64
 READ_BYTES = 16 << 20
 
 INDEX_SCHEMA = "doc_id long, file string, offset long, n_bytes long, width int, tokens_before long"
@@ -42,6 +45,7 @@ READ_SCHEMA = "doc_id long, file string, tokens_before long, n_tokens long, ids_
 # A space before a newline would be taken for the newline's own mark.
 _JOINED_SPACES = re.compile(r"\s (?=\s|\Z)| \n")
 _ADJACENT = re.compile(r"\s\s|\s\Z")
+_PLAIN_WORD = re.compile(r"\n?\S+")
 
 
 def mask(crc: int) -> int:
@@ -96,8 +100,7 @@ class WordEncoder:
         Words without further white space are encoded as one text and parted
         where a token starts with either.
         """
-        plain = [w for w in words if len(w.split()) == 1 and not w[-1].isspace() and not w[1:2].isspace()]
-        plain = [w for w in plain if not w[0].isspace() or w[0] == "\n"]
+        plain = list(filter(_PLAIN_WORD.fullmatch, words))
         if plain:
             body = self._encode(["".join([w if w[0] == "\n" else " " + w for w in plain])])[0]
             starts = np.flatnonzero(self.after_space[np.frombuffer(body, self.dtype)]) * self.dtype.itemsize
@@ -110,10 +113,11 @@ class WordEncoder:
         """The ids of each text as bytes."""
         out, parts = [b""] * len(texts), {}
         for i, text in enumerate(texts):
-            if _JOINED_SPACES.search(text) or any(t in text for t in self.special):
+            adjacent = _ADJACENT.search(text)
+            if adjacent and _JOINED_SPACES.search(text) or any(t in text for t in self.special):
                 out[i] = self._encode([text])[0]
             else:
-                parts[i] = (text if _ADJACENT.search(text) else text.replace("\n", " \n")).split(" ")
+                parts[i] = (text if adjacent else text.replace("\n", " \n")).split(" ")
         first = self._encode([words[0] for words in parts.values()])
         found = set().union(*(words[1:] for words in parts.values()))
         if new := found.difference(self.words):
@@ -124,9 +128,18 @@ class WordEncoder:
             self._learn(new)
         for (i, words), ids in zip(parts.items(), first, strict=True):
             out[i] = ids + b"".join(map(self.words.__getitem__, words[1:]))
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.words[word]
         return out
 
 
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -146,7 +159,7 @@ def write_token_files(
             if out is None:
                 store.create_dir(path)
                 name, offset, before = f"{uuid.uuid4().hex}.records", 0, 0
-                encoder, out = WordEncoder(tokenizer_file), store.open_output_stream(f"{path}/{name}")
+                encoder, out = _encoder(tokenizer_file), store.open_output_stream(f"{path}/{name}")
                 end = np.array([end_id], encoder.dtype).tobytes()
             rows = []
             encoded = encoder.encode([text or "" for text in batch["text"].to_pylist()])
