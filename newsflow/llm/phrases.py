@@ -22,11 +22,12 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.store import keep
-from newsflow.llm.words import Words, mix, ngrams, slices, split_words
+from newsflow.llm.store import keep, release_shuffles
+from newsflow.llm.words import BATCH_BYTES, Words, mix, ngrams, slices, split_words
 
 WINDOW, SEED = 13, 5
 
@@ -34,6 +35,28 @@ WINDOW, SEED = 13, 5
 AUTOMATON_PHRASES, TASK_EXCERPTS = 50_000, 200_000
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which cross the network twice."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in slices(batches):
+        body = pa.array([packer.compress(text.encode()) for text in batch["text"].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], body], names=["doc_id", "key", "body"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with their texts again, a few megabytes of them at a time."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        texts, size, first = [], 0, 0
+        for i, body in enumerate(batch["body"], 1):
+            texts.append(unpacker.decompress(body.as_py()).decode())
+            size += len(texts[-1])
+            if size > BATCH_BYTES or i == batch.num_rows:
+                part = batch.slice(first, i - first)
+                yield part.set_column(part.schema.get_field_index("body"), "text", pa.array(texts, pa.string()))
+                texts, size, first = [], 0, i
+
+
 def _window_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The seed of every window, and the window's first word."""
     grams, first = ngrams(words, SEED)
@@ -63,7 +86,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text into runs of windows with the same recurring seed: their words' characters and their hashes."""
-    for batch in slices(batches):
+    for batch in _unpacked(batches):
         words = split_words(batch["text"])
         seeds, first = _window_seeds(words)
         hashes, _ = ngrams(words, WINDOW)
@@ -113,7 +136,7 @@ def _locate(excerpts: pa.Table, phrases: pa.Table) -> pa.Table:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words in each row's ranges; join the others by one space."""
-    for batch in slices(batches):
+    for batch in _unpacked(batches):
         words, n = split_words(batch["text"]), batch.num_rows
         starts = np.searchsorted(words.row, np.arange(n + 1))
         size = np.diff(starts)
@@ -158,22 +181,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     document for this: they don't remove words from each other.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # The key only has to tell most texts apart: texts that share one are looked at closer, and found different.
-    rows = rows.select("doc_id", F.hash("text").alias("key"), "text")
-    copies = rows.select("doc_id", F.xxhash64("text").alias("body"))
-    copies = copies.join(copies.groupBy("body").agg(F.min("doc_id").alias("first")), "body").select("doc_id", F.col("first").alias("copied"))
+    rows = rows.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    packed = rows.mapInArrow(_packed, "doc_id long, key long, body binary")
+    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first"))
+    copies = rows.select("doc_id", "key").join(firsts, "key").select("doc_id", F.col("first").alias("copied"))
     copies = copies.where("doc_id > copied").distinct()
 
-    seeds = rows.mapInArrow(_seeds, "key int, seed long").repartition("seed")
+    seeds = rows.mapInArrow(_seeds, "key long, seed long").repartition("seed")
     recurring = seeds.groupBy(F.col("seed").alias("again")).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     nominated = seeds.join(recurring, F.col("seed") == F.col("again")).groupBy("key").agg(F.collect_set("seed").alias("seeds"))
-    chosen = rows.join(nominated, "key").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").select("doc_id", "text", "seeds")
+    # Of equal texts, the first one alone is looked at.
+    nominated = nominated.join(firsts, "key").select("key", F.col("first").alias("doc_id"), "seeds")
+    chosen = packed.join(nominated, ["key", "doc_id"]).select("doc_id", "body", "seeds")
     excerpts = chosen.mapInArrow(_excerpts, "doc_id long, seed long, start int, words string, hashes array<long>")
     excerpts = keep(excerpts, "excerpts")
+    release_shuffles(docs.sparkSession)
 
     windows = F.expr(f"transform(hashes, (h, i) -> struct(h AS hash, substring(words, i + 1, {WINDOW}) AS phrase))")
-    phrases = excerpts.select("doc_id", "seed", F.inline(windows)).groupBy("hash", "seed", "phrase")
-    phrases = phrases.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Most excerpts of a passage are the same in all its documents, and are taken apart once.
+    distinct = excerpts.groupBy("seed", "words", "hashes").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    phrases = distinct.select("first", "last", "seed", F.inline(windows)).groupBy("hash", "seed", "phrase")
+    phrases = phrases.agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    phrases = keep(phrases, "phrases")
+    release_shuffles(docs.sparkSession)
 
     n_windows = excerpts.agg(F.sum(F.size("hashes"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("seed"), F.lit(n_windows // AUTOMATON_PHRASES + 1)).alias("shard")
@@ -190,6 +220,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     )
+    ranges = keep(ranges, "passage-ranges")
+    release_shuffles(docs.sparkSession)
     marks = ranges.join(copies, "doc_id", "full").select("doc_id", "ranges", F.col("copied").isNotNull().alias("copy"))
-    marked = rows.join(marks, "doc_id", "left").select("doc_id", "text", "ranges", F.coalesce("copy", F.lit(False)).alias("copy"))
+    marked = packed.join(marks, "doc_id", "left").select("doc_id", "body", "ranges", F.coalesce("copy", F.lit(False)).alias("copy"))
     return marked.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")

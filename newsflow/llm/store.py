@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.session import run_dir
 
@@ -21,6 +22,16 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of jobs whose results are kept.
+
+    Spark deletes them once its driver has collected the jobs as garbage, which
+    it may not do for a long time by itself.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and plain path of a shared folder, for use inside tasks."""
     uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri))
