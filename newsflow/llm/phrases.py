@@ -187,7 +187,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     copies = rows.select("doc_id", "key").join(firsts, "key").select("doc_id", F.col("first").alias("copied"))
     copies = copies.where("doc_id > copied").distinct()
 
-    seeds = rows.mapInArrow(_seeds, "key long, seed long").repartition("seed")
+    # The filter, which the join below would add to its own side, lets both uses share one shuffle.
+    seeds = rows.mapInArrow(_seeds, "key long, seed long").where("seed IS NOT NULL").repartition("seed")
     recurring = seeds.groupBy(F.col("seed").alias("again")).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     nominated = seeds.join(recurring, F.col("seed") == F.col("again")).groupBy("key").agg(F.collect_set("seed").alias("seeds"))
     # Of equal texts, the first one alone is looked at.

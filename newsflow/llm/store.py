@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import re
+import time
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,13 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let executors delete the shuffle files of jobs whose results are kept.
 
     Spark deletes them once its driver has collected the jobs as garbage, which
-    it may not do for a long time by itself.
+    it may not do for a long time by itself. Python's references to them end
+    first, and reach the JVM a moment later.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
