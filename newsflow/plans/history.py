@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.operators import dedup, kpis
+from newsflow.operators import dedup, kpis, stories
 from newsflow.operators.news import visible_at, with_times
 from newsflow.plans import REPORT_AS_OF
 from newsflow.session import child_dirs, run_dir, use_utc
@@ -148,6 +148,11 @@ def merge_daily_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(figures, DAILY_MERGE_SCHEMA)
 
 
+def story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories that several outlets carried, with the outlets in the order in which they published."""
+    return stories.story_spread(_news(spark, data_dir))
+
+
 def preview_stored_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the stored news, as a quick check that scoring has written to it."""
     return kpis.preview(read_table(spark, data_dir, "scored_news"))
