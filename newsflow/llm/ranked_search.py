@@ -2,9 +2,9 @@
 
 The index holds blocks of documents. A block's signature has a row of bits for
 each hash value, with one bit per document; a term is in a document only if the
-document's bit is set in all of the term's rows. So the rows say where terms may
-be, never where they aren't wrongly, and the weights of a query's terms, summed
-over these bitmaps, are an upper bound of each document's score. Terms that
+document's bit is set in all of the term's rows. So the rows may claim a term that
+isn't there, but never miss one, and the weights of a query's terms, summed over
+these bitmaps, are an upper bound of each document's score. Terms that
 occur more often have further entries, which keeps the bound close.
 
 Documents whose bound is below the best scores known are out; the others are
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm.store import keep
-from newsflow.llm.words import mix, slices, spans, split_words, text_bytes
+from newsflow.llm.words import mix, slices, split_words, text_bytes
 
 # Terms that occur so often at least have an entry of their own, up to just below the next number of occurrences.
 LEVELS = (1, 2, 4, 8)
