@@ -25,6 +25,9 @@ INGESTION_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Layout of a published_at value written into a news message.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
+# The first second of the year 10000.
+END_OF_TIME = 253_402_300_800
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,6 +64,12 @@ def epoch_to_iso(seconds: Column | str) -> Column:
     return F.date_format(F.timestamp_seconds(_col(seconds).cast("long")), MESSAGE_TIME_FORMAT)
 
 
+def from_epoch(seconds: Column | str) -> Column:
+    """Epoch seconds to a timestamp; null if missing, NaN or outside the years 1970 to 9999."""
+    c = _col(seconds)
+    return F.when((c >= 0) & (c < END_OF_TIME), F.timestamp_seconds(c))
+
+
 def ts_literal(t: datetime) -> Column:
     """A timestamp literal for a naive UTC ``datetime``."""
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")

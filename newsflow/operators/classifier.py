@@ -11,6 +11,7 @@ the model's own label list.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -196,6 +197,33 @@ def cross_validate(corpus: DataFrame, strengths: tuple[float, ...], folds: int)
     return right
 
 
+def judge_unseen(corpus: DataFrame, folds: int = HELD_OUT_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Each distinct (text, sentiment) with its rows ``n``, judged by a model that hasn't seen the text.
+
+    ``prediction`` is the most probable label, ``p_given`` the probability of
+    the given one (0 if the model doesn't know it) and ``is_suspect`` tells
+    whether they differ. All three are null where the other folds are empty.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds))
+    dealt = corpus.select("sentiment", "text", fold.alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = corpus.groupBy("text", "sentiment").agg(F.count(F.lit(1)).alias("n")).withColumn("fold", fold)
+    probability = F.coalesce(*(F.when(F.col("sentiment") == label, F.col(f"p_{label}")) for label in LABELS), F.lit(0.0))
+    judged = []
+    try:
+        for i in range(folds):
+            train, held = dealt.where(F.col("fold") != i).drop("fold"), distinct.where(F.col("fold") == i)
+            if train.isEmpty():
+                judged.append(held.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS DOUBLE) AS p_given"))
+                continue
+            [(_, model)] = fit_each(gathered(train), (0.0,))
+            judged.append(predict(model, held).select(*held.columns, "predicted", probability.alias("p_given")))
+    finally:
+        dealt.unpersist()
+    return reduce(DataFrame.unionByName, judged).select(
+        "text", "sentiment", "n", F.col("predicted").alias("prediction"), "p_given", (F.col("predicted") != F.col("sentiment")).alias("is_suspect")
+    )
+
+
 def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER, reg_param: float = 0.0) -> Pipeline:
     """The six-stage classifier pipeline, unfitted; ``reg_param`` is the strength of its L2 regularisation."""
     return Pipeline(

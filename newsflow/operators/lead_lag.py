@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import clean_comment
+from newsflow.functions.times import from_epoch
 from newsflow.operators.lexicon import lexicon_scores
 from newsflow.operators.news import with_symbol
 
@@ -14,9 +15,6 @@ MAX_LAG = 3
 # Pairs below which, and variation below which, a correlation says nothing.
 LEAST_PAIRS, LEAST_RANGE = 3, 1e-9
 
-# The first second of the year 10000.
-_END_OF_TIME = 253_402_300_800
-
 
 def news_tone(news: DataFrame) -> DataFrame:
     """Per symbol and UTC day: positive less negative rows, as a share of the labelled ones."""
@@ -26,18 +24,12 @@ def news_tone(news: DataFrame) -> DataFrame:
     return labelled.groupBy("stock_symbol", F.to_date("event_time").alias("day")).agg(share.alias("tone"))
 
 
-def comment_day() -> Column:
-    """The UTC day of a comment; null if its time is missing or out of range."""
-    seconds = F.col("timestamp_utc")
-    return F.when((seconds >= 0) & (seconds < _END_OF_TIME), F.to_date(F.timestamp_seconds(F.floor(seconds))))
-
-
 def forum_tone(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per symbol and UTC day: the mean lexicon score of comments; a repeated text is scored once a day."""
     texts = (
         with_symbol(comments)
         .where(F.col("comment_body").isNotNull())
-        .groupBy("stock_symbol", comment_day().alias("day"), clean_comment("comment_body").alias("cleaned"))
+        .groupBy("stock_symbol", F.to_date(from_epoch("timestamp_utc")).alias("day"), clean_comment("comment_body").alias("cleaned"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where("day IS NOT NULL")
     )

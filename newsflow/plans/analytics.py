@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.operators import alerts, kpis, series
+from newsflow.operators import alerts, kpis, series, trends
 from newsflow.operators.news import DAY, trailing, visible_at, with_times
 from newsflow.plans import REPORT_AS_OF
 from newsflow.session import use_utc
@@ -176,3 +176,8 @@ def source_sentiment_mix(spark: SparkSession, data_dir: str, as_of: datetime = R
     return kpis.source_sentiment_mix(news_at(spark, data_dir, as_of), as_of).select(
         "source", "rows", "positive_share", "neutral_share", "negative_share"
     )
+
+
+def trending_terms(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Per symbol: the five headline terms that stand out most in the last 24 hours against the days before."""
+    return trends.trending_terms(news_at(spark, data_dir, as_of), as_of)

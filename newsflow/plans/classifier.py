@@ -153,6 +153,11 @@ def tune_headline_classifier(spark: SparkSession, data_dir: str, strengths: tupl
     return spark.createDataFrame(figures, "reg_param double, n_scored long, accuracy double, is_best boolean")
 
 
+def audit_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training headlines with the label that a classifier gives them without having seen them, to find wrong labels."""
+    return clf.judge_unseen(corpus(spark, data_dir))
+
+
 def batch_score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every cleaned corpus row with the saved model."""
     model = saved_model(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsflow.operators import lead_lag, lexicon
+from newsflow.operators import lead_lag, lexicon, reaction
 from newsflow.operators.news import with_times
 from newsflow.session import use_utc
 from newsflow.sources.tables import read_comments_csv, read_table, table_path
@@ -49,3 +49,10 @@ def news_forum_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     news = lead_lag.news_tone(with_times(read_table(spark, data_dir, "scored_news")))
     forum = lead_lag.forum_tone(read_table(spark, data_dir, "forum_comments"), read_table(spark, data_dir, "lexicon"))
     return lead_lag.lead_lag(news, forum)
+
+
+def forum_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: how much the forum talks, and in what tone, in the day before and the day after each article."""
+    use_utc(spark)
+    news = with_times(read_table(spark, data_dir, "scored_news"))
+    return reaction.forum_reaction(news, read_table(spark, data_dir, "forum_comments"), read_table(spark, data_dir, "lexicon"))

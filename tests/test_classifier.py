@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
@@ -224,3 +226,33 @@ def test_coefficients_are_the_models(spark, sf001, trained):
     weights = [r for r in rows if r["kind"] == "coefficient"]
     assert len(weights) == (matrix != 0).sum() and len(rows) == len(weights) + 3
     assert all(matrix[r["label_index"], r["feature_index"]] == r["value"] for r in weights)
+
+
+def test_labels_are_audited_by_models_that_have_not_seen_them(spark):
+    # Headlines made up for the test: the first word decides the label, but for a few wrongly labelled ones.
+    words = {"positive": "gains", "negative": "losses", "neutral": "meets"}
+    rows = [(label, f"{word} {label}{i}") for label, word in words.items() for i in range(40)]
+    wrong = [("negative", "gains oddly"), ("neutral", "losses strangely")]
+    rows += wrong + rows[:5] + [("positive", ""), ("neutral", "gains positive1")]
+    got = {(r.sentiment, r.text): r for r in clf.judge_unseen(spark.createDataFrame(rows, "sentiment string, text string")).collect()}
+    assert {k: r.n for k, r in got.items()} == Counter(rows)
+    assert all(got[k].is_suspect and got[k].p_given < 0.5 for k in wrong)
+    assert all(r.is_suspect == (r.prediction != r.sentiment) and 0 <= r.p_given <= 1 for r in got.values())
+    assert got["neutral", "gains positive1"].prediction == got["positive", "gains positive1"].prediction == "positive"
+
+
+def test_audit_of_tiny_corpora(spark):
+    empty = spark.createDataFrame([], "sentiment string, text string")
+    assert clf.judge_unseen(empty).collect() == []
+    [only] = clf.judge_unseen(spark.createDataFrame([("positive", "up")] * 3, empty.schema)).collect()
+    assert (only.n, only.prediction, only.is_suspect) == (3, None, None)
+
+
+def test_audit_agrees_with_most_labels(spark, sf001):
+    rows = jobs.audit_training_labels(spark, sf001).collect()
+    assert sum(r.n for r in rows) == jobs.corpus(spark, sf001).count()
+    by_label = Counter()
+    for r in rows:
+        by_label[r.sentiment] += r.n
+    agreed = sum(r.n for r in rows if not r.is_suspect)
+    assert agreed / by_label.total() >= max(by_label.values()) / by_label.total() - 0.02
