@@ -12,7 +12,7 @@ from newsflow.llm.line_runs import drop_repeated_lines
 from newsflow.llm.packing import shard_by_bytes
 from newsflow.llm.phrases import drop_repeated_passages
 from newsflow.llm.pieces import decode_pieces, encode_pieces
-from newsflow.llm.quality import fit_quality, score_quality
+from newsflow.llm.quality import fit_quality, keep_views, score_quality
 from newsflow.llm.ranked_search import index_documents, search
 from newsflow.llm.secret_scan import scan_secrets
 from newsflow.llm.token_counts import count_tokens
@@ -37,8 +37,8 @@ def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, non-toxic text, and whether to keep it."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = score_quality(docs, fit_quality(docs, clean_labels(spark, data_dir)))
+    views = keep_views(read_table(spark, data_dir, "documents"))
+    scored = score_quality(views, fit_quality(views, clean_labels(spark, data_dir)))
     return scored.select("doc_id", "quality", (F.coalesce("quality", F.lit(1.0)) >= MIN_QUALITY).alias("keep"))
 
 

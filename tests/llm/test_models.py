@@ -3,10 +3,11 @@
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_leaks
-from newsflow.llm import hamming_search
+from newsflow.llm import hamming_search, quality
 from newsflow.llm.decontamination import align, find_leaks
 from newsflow.llm.hamming_search import nearest_codes, sign_code
 from newsflow.llm.quality import fit_quality, score_quality
@@ -97,3 +98,35 @@ def test_classifier_tells_held_out_documents_apart(spark):
     assert sum((r.quality > 0.5) == bool(r.truth) for r in scored) > 0.95 * len(scored)
     assert fit_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, label int")) is None
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_views_tell_each_other_labels(spark):
+    """Words tell half of the made-up documents apart, sources the other half; all unlabelled ones are judged."""
+    rng = random.Random(8)
+    rows, labels, truth = [], [], {}
+    for i in range(4000):
+        good, told_by_words = rng.random() < 0.5, i % 4 < 2
+        truth[i] = float(good)
+        words = (["calm", "clear"] if good else ["spam", "junk"]) if told_by_words else ["the", "of"]
+        source = "any" if told_by_words else ("books" if good else "adverts")
+        rows.append((i, " ".join(rng.choice(words) + str(rng.randrange(3)) for _ in range(20)), source, "en"))
+        if i % 2:
+            labels.append((i, int(good)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = []
+    exchange = quality._exchange
+
+    def watched(*args):
+        found.append(exchange(*args))
+        return found[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_exchange", watched)
+        for n in (5_000, 100):
+            assert fit_quality(docs, spark.createDataFrame(labels, "doc_id long, label int"), rounds=1, n_exchanged=n)
+    whole, few = ([r for r in told.collect()] for told in found)
+    assert all(r["_id"] % 2 == 0 for r in whole)
+    for view, told_by_words in ((quality.CONTENT, True), (quality.METADATA, False)):
+        own = [r for r in whole if r[f"{view}_label"] is not None and (r["_id"] % 4 < 2) == told_by_words]
+        assert len(own) > 900 and sum(r[f"{view}_label"] == truth[r["_id"]] for r in own) > 0.97 * len(own)
+        assert 50 < sum(r[f"{view}_label"] is not None for r in few) < 150
