@@ -22,12 +22,19 @@ from newsflow.llm.store import keep
 from newsflow.llm.words import mix, ngrams, slices, split_words
 
 SHINGLE_WORDS = 5
-RUNS, DEPTH = 12, 4
+DEPTH = 4
 
 # Texts in a group that is compared without a further split, and in each part of a group that can't be split.
 SMALL_GROUP, BLOCK = 100, 500
 
-_ORDERS = mix(np.arange(1, RUNS * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
+
+def runs_needed(threshold: float, recall: float) -> int:
+    """Runs after which a pair at the threshold has been missed with a probability of ``1 - recall`` at most.
+
+    The pair stays together in a run if it agrees on the n-gram chosen at each depth.
+    """
+    together = threshold**DEPTH
+    return 1 if together >= 1 else math.ceil(math.log(1 - recall) / math.log1p(-together))
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,22 +57,27 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values)[order], np.searchsorted(row[order], np.arange(len(texts)))
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paths(runs: int):
     """For every text and run, the groups it would enter at each depth."""
-    for batch in slices(batches):
-        values, starts = shingles(batch["text"])
-        out = np.empty((batch.num_rows, RUNS, DEPTH), np.uint64)
-        for run in range(RUNS):
-            path = np.full(batch.num_rows, run, np.uint64)
-            for depth in range(DEPTH):
-                order = _ORDERS[run * DEPTH + depth]
-                chosen = np.minimum.reduceat((values ^ order) * order, starts)
-                path = mix(path * np.uint64(DEPTH) + chosen + np.uint64(1))
-                out[:, run, depth] = path
-        paths = pa.ListArray.from_arrays(
-            np.arange(0, out.size + 1, RUNS * DEPTH, dtype=np.int32), pa.array(out.reshape(-1).view(np.int64))
-        )
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], paths], names=["doc_id", "key", "paths"])
+    orders = mix(np.arange(1, runs * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, starts = shingles(batch["text"])
+            out = np.empty((batch.num_rows, runs, DEPTH), np.uint64)
+            for run in range(runs):
+                path = np.full(batch.num_rows, run, np.uint64)
+                for depth in range(DEPTH):
+                    order = orders[run * DEPTH + depth]
+                    chosen = np.minimum.reduceat((values ^ order) * order, starts)
+                    path = mix(path * np.uint64(DEPTH) + chosen + np.uint64(1))
+                    out[:, run, depth] = path
+            lists = pa.ListArray.from_arrays(
+                np.arange(0, out.size + 1, runs * DEPTH, dtype=np.int32), pa.array(out.reshape(-1).view(np.int64))
+            )
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], lists], names=["doc_id", "key", "paths"])
+
+    return paths
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +90,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["key"], batch["groups"], grams], names=["key", "groups", "grams"])
 
 
-def _leaves(texts: DataFrame) -> DataFrame:
+def _leaves(texts: DataFrame, n_runs: int) -> DataFrame:
     """The group in which each text ends in each run, with its depth and size."""
-    runs = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1)))
+    runs = F.explode(F.sequence(F.lit(0), F.lit(n_runs - 1)))
     active = texts.select("key", "paths", runs.alias("run")).select(
         "key", "run", F.expr(f"slice(paths, run * {DEPTH} + 1, {DEPTH})").alias("path")
     )
@@ -126,7 +138,7 @@ def _compare(threshold: float):
             root = new
         # A pair that an earlier run has brought together was counted there.
         i, j = np.nonzero(alike)
-        groups, run = group["groups"].combine_chunks().flatten().to_numpy().reshape(n, RUNS), group["run"][0].as_py()
+        groups, run = group["groups"].combine_chunks().flatten().to_numpy().reshape(n, -1), group["run"][0].as_py()
         new_pair = ~((groups[i, :run] == groups[j, :run]) & (groups[i, :run] != 0)).any(1)
         links = np.bincount(i[new_pair], minlength=n)
         found = np.flatnonzero(alike.any(1))
@@ -147,14 +159,15 @@ def near_copies(
     with probability ``recall`` at least, a closer one more surely; what is
     found has been compared exactly.
     """
+    runs = runs_needed(threshold, recall)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    sketches = keep(rows.mapInArrow(_paths, "doc_id long, key long, paths array<long>"), "join-paths")
+    sketches = keep(rows.mapInArrow(_paths(runs), "doc_id long, key long, paths array<long>"), "join-paths")
     texts = sketches.groupBy("key").agg(F.first("paths").alias("paths"))
     miss = f"ln(greatest(1 - pow({threshold}, depth), 1e-9))"
     missed = F.expr(f"sum({miss}) OVER (PARTITION BY key ORDER BY run) - {miss}")
     groups = (
-        _leaves(texts)
+        _leaves(texts, runs)
         .withColumn("missed", missed)
         .where((F.col("missed") > math.log(1 - recall)) & (F.col("size") > 1))
         .groupBy("key")
@@ -165,7 +178,7 @@ def near_copies(
     sets = chosen.mapInArrow(_sets, "key long, groups map<int, struct<group: long, size: long>>, grams array<long>")
     parts = F.ceil(F.col("size") / BLOCK)
     placed = (
-        sets.select("key", "grams", F.expr(f"transform(sequence(0, {RUNS - 1}), r -> coalesce(groups[r].group, 0))").alias("all"), F.explode("groups").alias("run", "at"))
+        sets.select("key", "grams", F.expr(f"transform(sequence(0, {runs - 1}), r -> coalesce(groups[r].group, 0))").alias("all"), F.explode("groups").alias("run", "at"))
         .select("key", "grams", F.col("all").alias("groups"), "run", "at.*")
         .withColumn("part", F.pmod(F.xxhash64("key"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))

@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 
+from newsflow.llm import jaccard_join
 from newsflow.llm.jaccard_join import near_copies
 from newsflow.llm.line_runs import drop_repeated_lines
 from newsflow.llm.phrases import drop_repeated_passages
@@ -81,3 +82,15 @@ def test_a_line_of_enough_words_goes_alone(spark):
 
 def test_empty_tables(no_docs):
     assert near_copies(no_docs).count() == drop_repeated_passages(no_docs).count() == drop_repeated_lines(no_docs).count() == 0
+
+
+def test_runs_follow_the_threshold(spark, monkeypatch):
+    """Pairs of made-up texts at a similarity of 0.5, all in groups that are split as often as can be."""
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 0)
+    rows = []
+    for i in range(400):
+        shared = [f"w{i}x{k}" for k in range(34)]
+        rows += [(2 * i + side, " ".join([*shared, *(f"w{i}y{side}z{k}" for k in range(15))])) for side in (0, 1)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.5)
+    assert found.where("n_links = 1 AND class_id = doc_id - doc_id % 2").count() >= 0.97 * len(rows)
+    assert jaccard_join.runs_needed(0.8, 0.99) == 9 and jaccard_join.runs_needed(1.0, 0.99) == 1
