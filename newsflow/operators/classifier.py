@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StopWordsRemover, StringIndexer, Tokenizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,26 +163,40 @@ def gathered(train: DataFrame) -> DataFrame:
     return train.coalesce(1 + train.count() // ROWS_PER_TASK)
 
 
-def fit_each(train: DataFrame, strengths: tuple[float, ...]) -> Iterator[tuple[float, PipelineModel]]:
+def fit_each(
+    train: DataFrame, strengths: tuple[float, ...], num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER
+) -> Iterator[tuple[float, PipelineModel]]:
     """A model for each regularisation strength; they share the stages before the last, which are fitted once.
 
-    Terms that the training rows lack have no weight in any model, so they are
-    left out, and a step of the fit costs as much as the vocabulary is large.
+    Every step of a fit sends a gradient to the Spark driver. Terms that the
+    training rows lack have no weight in any model, so they are left out while
+    fitting, and a step costs as much as the vocabulary is large.
     """
-    *stages, last = pipeline().getStages()
+    *stages, last = pipeline(num_features, max_iter).getStages()
     features = Pipeline(stages=stages).fit(train)
     held = [i for i, n in enumerate(features.stages[-1].docFreq) if n] or [0]
     slicer = VectorSlicer(inputCol="features", outputCol="held_features", indices=held)
-    features = PipelineModel([*features.stages, slicer])
-    last = last.copy({last.featuresCol: "held_features"})
-    rows = features.transform(train).select("label", "held_features").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = slicer.transform(features.transform(train)).select("label", "held_features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for strength in strengths:
-            yield strength, PipelineModel([*features.stages, last.copy({last.regParam: strength}).fit(rows)])
+            fitted = last.copy({last.featuresCol: "held_features", last.regParam: strength}).fit(rows)
+            yield strength, PipelineModel([*features.stages, widen(fitted, held, num_features)])
     finally:
         rows.unpersist()
 
 
+def widen(model: LogisticRegressionModel, held: list[int], num_features: int) -> LogisticRegressionModel:
+    """A model of the features ``held`` as one of all features, of which the others have no weight."""
+    weights = np.zeros((model.coefficientMatrix.numRows, num_features))
+    weights[:, held] = model.coefficientMatrix.toArray()
+    matrix = DenseMatrix(*weights.shape, weights.ravel(order="F"))
+    sc = SparkSession.active().sparkContext
+    java = sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        model.uid, _py2java(sc, matrix).compressed(), _py2java(sc, model.interceptVector), model.numClasses, len(weights) > 1
+    )
+    return model._copyValues(LogisticRegressionModel(java)).setFeaturesCol("features")
+
+
 def cross_validate(corpus: DataFrame, strengths: tuple[float, ...], folds: int) -> dict[float, int]:
     """How many rows each regularisation strength gets right, each row judged by a model that hasn't seen its fold."""
     dealt = deal_folds(corpus, folds).persist(StorageLevel.MEMORY_AND_DISK)
@@ -242,7 +258,8 @@ def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER, reg_par
 
 def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER, reg_param: float = 0.0) -> PipelineModel:
     """Fit the pipeline on the training rows."""
-    return pipeline(num_features, max_iter, reg_param).fit(train)
+    [(_, model)] = fit_each(train, (reg_param,), num_features, max_iter)
+    return model
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -2,7 +2,9 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
 from newsflow.operators import classifier as clf
 from newsflow.plans import classifier as jobs
@@ -256,3 +258,20 @@ def test_audit_agrees_with_most_labels(spark, sf001):
         by_label[r.sentiment] += r.n
     agreed = sum(r.n for r in rows if not r.is_suspect)
     assert agreed / by_label.total() >= max(by_label.values()) / by_label.total() - 0.02
+
+
+def test_steps_of_a_fit_weigh_only_terms_that_occur(spark, monkeypatch):
+    # A tiny corpus made up for the test.
+    rows = [("positive", "profit rises"), ("negative", "profit falls"), ("neutral", "profit flat"), ("neutral", "outlook rises")] * 5
+    corpus = spark.createDataFrame(rows, "sentiment string, text string").coalesce(1)
+    widths, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: widths.append(len(df.first()[self.getFeaturesCol()])) or fit(self, df))
+    for labels in (3, 2, 1):
+        train = corpus.where(F.col("sentiment").isin(*["neutral", "positive", "negative"][:labels]))
+        model, plain = clf.fit(train), clf.pipeline().fit(train)
+        assert widths[-2] <= 5 < widths[-1]
+        assert model.stages[-1].numFeatures == clf.NUM_FEATURES and len(model.stages) == len(plain.stages)
+        unseen = spark.createDataFrame([(t,) for t in ("profit rises", "profit falls", "never seen", "")], "text string")
+        for got, want in zip(clf.predict(model, unseen).collect(), clf.predict(plain, unseen).collect(), strict=True):
+            assert got["predicted"] == want["predicted"]
+            assert list(got[2:]) == [p if p is None else pytest.approx(p, abs=1e-4) for p in want[2:]]
