@@ -21,7 +21,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from newsflow.session import child_dirs, read_text, write_text
 
@@ -73,10 +72,10 @@ class PartTable:
         rows = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/files").parquet(*paths)
         return rows.select(*self.schema.fieldNames())
 
-    def _write(self, rows: DataFrame, kind: str = "added") -> dict[str, int]:
-        """Write rows into new folders, one a part, that aren't in the table yet."""
-        write = f"write={kind}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.partitionBy(self.column).parquet(f"{self.path}/files/{write}")
+    def _write(self, rows: DataFrame, kind: str = "added", write: str | None = None) -> dict[str, int]:
+        """Write rows into new folders, one a part, that aren't in the table yet; an earlier ``write`` may be added to."""
+        write = write or f"write={kind}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.mode("append").partitionBy(self.column).parquet(f"{self.path}/files/{write}")
         folders = [f"{write}/{name}" for name in child_dirs(self.spark, f"{self.path}/files/{write}") if "=" in name]
         if not folders:
             return {}
@@ -111,22 +110,20 @@ class PartTable:
         """Put in rows with distinct keys, in place of held ones with the same key (null equals null).
 
         A row's part must follow from its key. Only the parts of the given rows
-        are read and written anew.
+        are read and written anew: the given rows first, then those that stay.
         """
-        rows = rows.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            number, folders = self._manifest()
-            given = {f"{self.column}={part}": n for part, n in rows.groupBy(self.column).count().collect()}
-            old = [f for f in folders if self.part_of(f) in given]
+        number, folders = self._manifest()
+        new = self._write(rows.select(*self.schema.fieldNames()).hint("rebalance", F.col(self.column)))
+        given, parts = sum(new.values()), {self.part_of(f) for f in new}
+        old = [f for f in folders if self.part_of(f) in parts]
+        if old:
             same = reduce(and_, (F.col(f"held.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key))
-            kept = self.read(old).alias("held").join(rows.select(*key).alias("new"), same, "left_anti")
-            new = self._write(kept.unionAll(rows).hint("rebalance", F.col(self.column)))
-        finally:
-            rows.unpersist()
+            kept = self.read(old).alias("held").join(self.read(list(new)).select(*key).alias("new"), same, "left_anti")
+            new = self._write(kept.hint("rebalance", F.col(self.column)), write=next(iter(new)).partition("/")[0])
         after = {f: n for f, n in folders.items() if f not in old} | new
         self._publish(number + 1, after)
         inserted = sum(after.values()) - sum(folders.values())
-        return MergeCounts(inserted, sum(given.values()) - inserted, sum(after.values()), len(set(map(self.part_of, after))), len(new))
+        return MergeCounts(inserted, given - inserted, sum(after.values()), len(set(map(self.part_of, after))), len(new))
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite parts that lie in more files than their size asks for.

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow.operators.dedup import ARTICLE_KEY, last_copies
 from newsflow.plans import history
@@ -115,3 +116,10 @@ def test_merging_again_changes_nothing_and_other_parts_stay(spark, sf001):
     assert (counts.inserted, counts.replaced) == (0, 3) and counts.parts_rewritten <= 3
     assert rows(table.read()) == before
     assert len(folders.keys() - table.folders().keys()) == counts.parts_rewritten
+
+
+def test_merge_replaces_rows_of_the_null_part(spark):
+    table = PartTable(spark, run_dir(spark, "parts_test"), T.StructType.fromDDL("id long, n long, part string"), "part")
+    for n in (1, 2):
+        counts = table.merge(spark.createDataFrame([(7, n, None)], table.schema), ("id",))
+    assert rows(table.read()) == norm([(7, 2, None)]) and (counts.inserted, counts.replaced) == (0, 1)
