@@ -17,9 +17,9 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.common import _py2java
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StopWordsRemover, StringIndexer, Tokenizer, VectorSlicer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StopWordsRemover, StringIndexer, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.ml.linalg import DenseMatrix, SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +31,8 @@ HELD_OUT_FOLDS = 5
 SPLIT_SEED = 42
 MAX_ITER = 100
 
-# Training rows that one task takes.
-ROWS_PER_TASK = 100_000
+# Training rows that a single task takes alone, and the most that each of several tasks takes.
+ROWS_OF_ONE_TASK, ROWS_PER_TASK = 100_000, 1_000_000
 
 
 def name_corpus_columns(df: DataFrame) -> DataFrame:
@@ -155,12 +155,19 @@ def deal_folds(corpus: DataFrame, folds: int, seed: int = SPLIT_SEED) -> DataFra
     return _repeated(dealt.withColumn("_n", F.floor((F.col("_all") + folds - 1 - turn) / folds)).drop("_all"), F.col("_n"))
 
 
-def gathered(train: DataFrame) -> DataFrame:
-    """Training rows in as few tasks as their number asks for.
+def fit_tasks(rows: int) -> tuple[int, int]:
+    """How many tasks share the training rows, and the depth of the tree that adds up their gradients.
 
-    Every step of a fit sums up one large gradient from each task.
+    What is left at the top of the tree goes to the Spark driver in every step
+    of a fit. With 28 tasks and depth 3, and four times as many tasks for each
+    further level, a single gradient is left, however many rows there are.
     """
-    return train.coalesce(1 + train.count() // ROWS_PER_TASK)
+    if rows <= ROWS_OF_ONE_TASK:
+        return 1, 2
+    tasks, depth = 28, 3
+    while rows > tasks * ROWS_PER_TASK:
+        tasks, depth = 4 * tasks, depth + 1
+    return tasks, depth
 
 
 def fit_each(
@@ -172,11 +179,14 @@ def fit_each(
     training rows lack have no weight in any model, so they are left out while
     fitting, and a step costs as much as the vocabulary is large.
     """
+    tasks, depth = fit_tasks(train.count())
+    train = train.coalesce(tasks)
     *stages, last = pipeline(num_features, max_iter).getStages()
+    last.setAggregationDepth(depth)
     features = Pipeline(stages=stages).fit(train)
-    held = [i for i, n in enumerate(features.stages[-1].docFreq) if n] or [0]
-    slicer = VectorSlicer(inputCol="features", outputCol="held_features", indices=held)
-    rows = slicer.transform(features.transform(train)).select("label", "held_features").persist(StorageLevel.MEMORY_AND_DISK)
+    held = np.flatnonzero(features.stages[-1].docFreq)
+    rows = features.transform(train).select("label", narrow("features", held).alias("held_features"))
+    rows = (rows.repartition(tasks) if tasks > 1 else rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for strength in strengths:
             fitted = last.copy({last.featuresCol: "held_features", last.regParam: strength}).fit(rows)
@@ -185,7 +195,16 @@ def fit_each(
         rows.unpersist()
 
 
-def widen(model: LogisticRegressionModel, held: list[int], num_features: int) -> LogisticRegressionModel:
+def narrow(features: str, held: np.ndarray) -> Column:
+    """Sparse vectors over the features ``held`` (ascending) alone; the others must be absent from every row.
+
+    A row costs as much as it has terms, not as the vocabulary is large.
+    """
+    width = max(1, len(held))
+    return F.udf(lambda v: SparseVector(width, np.searchsorted(held, v.indices), v.values), VectorUDT())(features)
+
+
+def widen(model: LogisticRegressionModel, held: np.ndarray, num_features: int) -> LogisticRegressionModel:
     """A model of the features ``held`` as one of all features, of which the others have no weight."""
     weights = np.zeros((model.coefficientMatrix.numRows, num_features))
     weights[:, held] = model.coefficientMatrix.toArray()
@@ -206,7 +225,7 @@ def cross_validate(corpus: DataFrame, strengths: tuple[float, ...], folds: int)
             train, held = dealt.where(F.col("fold") != fold).drop("fold"), dealt.where(F.col("fold") == fold)
             if held.isEmpty() or train.isEmpty():
                 continue
-            for strength, model in fit_each(gathered(train), strengths):
+            for strength, model in fit_each(train, strengths):
                 right[strength] += predict(model, held).where("predicted = sentiment").count()
     finally:
         dealt.unpersist()
@@ -231,7 +250,7 @@ def judge_unseen(corpus: DataFrame, folds: int = HELD_OUT_FOLDS, seed: int = SPL
             if train.isEmpty():
                 judged.append(held.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS DOUBLE) AS p_given"))
                 continue
-            [(_, model)] = fit_each(gathered(train), (0.0,))
+            [(_, model)] = fit_each(train, (0.0,))
             judged.append(predict(model, held).select(*held.columns, "predicted", probability.alias("p_given")))
     finally:
         dealt.unpersist()

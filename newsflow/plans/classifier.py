@@ -72,7 +72,7 @@ def fit_cached(train: DataFrame, **settings: float) -> PipelineModel:
     """Fit on rows that are read once."""
     train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return clf.fit(clf.gathered(train), **settings)
+        return clf.fit(train, **settings)
     finally:
         train.unpersist()
 

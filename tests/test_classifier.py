@@ -275,3 +275,27 @@ def test_steps_of_a_fit_weigh_only_terms_that_occur(spark, monkeypatch):
         for got, want in zip(clf.predict(model, unseen).collect(), clf.predict(plain, unseen).collect(), strict=True):
             assert got["predicted"] == want["predicted"]
             assert list(got[2:]) == [p if p is None else pytest.approx(p, abs=1e-4) for p in want[2:]]
+
+
+def test_a_step_of_a_fit_sends_one_gradient_however_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clf, "ROWS_OF_ONE_TASK", 10)
+    # Texts made up for the test.
+    rows = [("positive", "profit rises"), ("negative", "profit falls"), ("neutral", "profit flat"), ("neutral", "outlook rises")] * 30
+    corpus = spark.createDataFrame(rows, "sentiment string, text string")
+    sc = spark.sparkContext
+    plain = clf.pipeline(1_024, max_iter=3).fit(corpus)
+    for per_task, tasks in ((1_000, 28), (4, 112)):
+        monkeypatch.setattr(clf, "ROWS_PER_TASK", per_task)
+        group = f"one gradient, {tasks} tasks"
+        sc.setJobGroup(group, group)
+        try:
+            model = clf.fit(corpus, 1_024, max_iter=3)
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        tracker = sc.statusTracker()
+        jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+        stages = [[tracker.getStageInfo(i) for i in sorted(job.stageIds)] for job in jobs_run]
+        steps = [sums for job in stages if (sums := [s.numTasks for s in job if s and "RDDLossFunction" in s.name])]
+        assert steps and {(sums[0], sums[-1]) for sums in steps} == {(tasks, 1)}
+        for got, want in zip(clf.predict(model, corpus).collect(), clf.predict(plain, corpus).collect(), strict=True):
+            assert list(got[-3:]) == pytest.approx(list(want[-3:]), abs=1e-6)
